@@ -78,6 +78,7 @@ def decode_json(
     Output: ``keep`` columns, ``record_time`` (the topic timestamp), the five flat columns and
     ``corrupt``.  One row per input row; each payload is parsed exactly once.
     """
+    keep = [c for c in keep if c != "record_time"]
     parsed = parse_once(envelope, parse_flat_json(F.col("value"), mode), [*keep, F.col("timestamp").alias("record_time")])
     return parsed.select(*keep, "record_time", *flat_fields(F.col("_parsed")))
 

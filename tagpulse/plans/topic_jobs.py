@@ -7,7 +7,11 @@ returns a DataFrame.  The same compositions run on a live topic through ``tagpul
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from tagpulse.functions.time import utc_day
 from tagpulse.operators import filters, records, trends
+from tagpulse.operators.fill import carry_forward
+from tagpulse.operators.validate import validate, wire_format
 from tagpulse.plans.trending import (
     TRACKED_TAG,
     located_tag_tokens,
@@ -114,3 +118,30 @@ def filter_tag_contains_any(
 def tokenize_tag_squash(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per comma piece of every ``key:value`` tag field, squashed to ASCII alphanumerics."""
     return squash_tokens(landed_topic(spark, base_dir), keep=KEYS)
+
+
+def carry_forward_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``key:value``-decoded fields with each missing field inherited from the last earlier
+    record of the same topic partition that had it."""
+    posts = records.decode_kv(landed_topic(spark, base_dir), "segment", keep=KEYS)
+    return carry_forward(posts)
+
+
+def approx_distinct_tags(spark: SparkSession, base_dir: str, relative_error: float = 0.01) -> DataFrame:
+    """Estimated number of distinct run tokens per UTC day of record time (HyperLogLog++,
+    combined map-side, so one hot day costs one sketch per task)."""
+    tokens = run_tokens(landed_topic(spark, base_dir), keep=("record_time",))
+    return tokens.groupBy(utc_day(F.col("record_time")).alias("day")).agg(
+        F.approx_count_distinct("tag", relative_error).cast("long").alias("distinct_est")
+    )
+
+
+def split_wire_formats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wire format of every topic record: json, kv, tombstone or corrupt."""
+    return wire_format(landed_topic(spark, base_dir)).select(*KEYS, "format")
+
+
+def validate_flat_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every single-object JSON post checked against the flat wire format, with the first
+    failing check as ``reason``."""
+    return validate(landed_topic(spark, base_dir)).select(*KEYS, "valid", "reason")

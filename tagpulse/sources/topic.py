@@ -118,9 +118,11 @@ def landed_topic_stream(
 
 
 def to_topic_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Keyless topic records (key, value, topic) for encoded messages in ``value``."""
+    """Keyless topic records (key, value, topic) for encoded messages in ``value``; a
+    ``headers`` column, when present, is kept."""
+    extra = ["headers"] if "headers" in messages.columns else []
     return messages.select(
-        F.lit(None).cast("binary").alias("key"), F.col("value"), F.lit(topic).alias("topic")
+        F.lit(None).cast("binary").alias("key"), F.col("value"), F.lit(topic).alias("topic"), *extra
     )
 
 

@@ -1,0 +1,52 @@
+"""Stateful per-key streaming operators written with ``applyInPandasWithState``.
+
+Each key's rows of one micro-batch arrive as Arrow batches; they are ordered, processed with
+vectorized pandas code and the key's small state is stored in the checkpointed state store.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tagpulse.schemas import FLAT_COLUMNS as _FLAT
+
+
+# The per-group functions below refer only to pandas and their own arguments, so Spark ships
+# them to Python workers by value and workers need not have this package installed.
+
+
+def stream_carry_forward(
+    rows: DataFrame,
+    columns: Sequence[str] = _FLAT,
+    keys: Sequence[str] = ("topic", "partition"),
+    order: str = "offset",
+) -> DataFrame:
+    """Streaming form of ``operators.fill.carry_forward``: the last seen value of each column
+    per key is kept in state across micro-batches.  Output rows equal input rows with nulls
+    filled; use append mode."""
+    columns = list(columns)
+    state_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+    def fill(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = list(state.get) if state.exists else [None] * len(columns)
+        pdf = pd.concat(list(frames), ignore_index=True).sort_values([order], kind="stable", ignore_index=True)
+        for i, c in enumerate(columns):
+            series = pdf[c].astype(object).where(pdf[c].notna(), None)
+            filled = series.ffill()
+            if last[i] is not None:
+                filled = filled.where(filled.notna(), last[i])
+            pdf[c] = filled.where(filled.notna(), None)
+            seen = series.dropna()
+            if len(seen):
+                last[i] = seen.iloc[-1]
+        state.update(tuple(last))
+        yield pdf
+
+    return rows.groupBy(*keys).applyInPandasWithState(
+        fill, rows.schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
