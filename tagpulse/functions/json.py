@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Parser options that accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # JSON white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
@@ -22,7 +25,7 @@ def is_single_json_object(text: Column) -> Column:
     brackets: two concatenated objects then fail, and one object gives a one-element list.
     """
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    as_list = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<map<string,string>>")
+    as_list = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
     return F.coalesce(
         trimmed.endswith("}") & (F.size(as_list) == 1) & as_list.getItem(0).isNotNull(),
         F.lit(False),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.json import utf8_text
+from tagpulse.functions.json import STRICT_JSON, utf8_text
 from tagpulse.functions.tags import extract_hashtags, render_tag_list
 from tagpulse.functions.text import stringify_field, truncate_text
 from tagpulse.functions.time import utc_minute_label
@@ -29,7 +29,8 @@ ENVELOPE_KEYS = ("topic", "partition", "offset")
 
 
 def _json_options(mode: str) -> dict[str, str]:
-    return {"mode": mode, "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    # Strict JSON: Spark would otherwise also accept single-quoted strings and NaN.
+    return {"mode": mode, "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}
 
 
 # ---------------------------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.json import is_single_json_object
+from tagpulse.functions.json import STRICT_JSON, is_single_json_object
 from tagpulse.operators.records import parse_once
 from tagpulse.schemas import WIRE_NAMES
 
@@ -63,7 +63,7 @@ def validate(envelope: DataFrame) -> DataFrame:
     parsed = parse_once(
         candidates,
         F.struct(
-            F.from_json(F.col("value").cast("string"), _TYPED_SCHEMA).alias("fields"),
+            F.from_json(F.col("value").cast("string"), _TYPED_SCHEMA, STRICT_JSON).alias("fields"),
             F.json_object_keys(F.col("value").cast("string")).alias("keys"),
         ),
         [c for c in envelope.columns],
