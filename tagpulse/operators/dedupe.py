@@ -7,7 +7,7 @@ aggregates or bucketed windows so that one very frequent post never lands in a s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,11 +29,18 @@ def first_fetch_per_post(results: DataFrame) -> DataFrame:
     )
 
 
+def payload_digest(value: Column) -> Column:
+    """SHA-256 of the payload bytes (32 bytes): the grouping key for copies of one payload, so
+    shuffles and state carry 32 bytes per record instead of the whole payload."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def drop_resent(
     records: DataFrame,
     within_seconds: int = 24 * 3600,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 60,
     order: tuple[str, ...] = ("timestamp", "topic", "partition", "offset"),
+    key: str | None = None,
 ) -> DataFrame:
     """Drop records whose exact payload was already sent within ``within_seconds`` before.
 
@@ -41,21 +48,27 @@ def drop_resent(
     ``value`` and a timestamp at most ``within_seconds`` before its own; earlier rows count
     whether kept or dropped.  Null values are always kept; of identical duplicate rows one is kept.
 
-    The check only needs the closest earlier copy.  Copies are grouped by (value, time bucket):
-    inside a bucket the previous copy comes from a window, and for the first copy of a bucket
-    from the latest copy in earlier buckets, found on the small per-bucket summary.  A payload
-    re-sent very often is thus spread over many buckets instead of one task.
+    The check only needs the closest earlier copy.  Copies are grouped by (payload digest, time
+    bucket of ``bucket_seconds``): inside a bucket the previous copy comes from a window, and for
+    the first copy of a bucket from the latest copy in earlier buckets, found on a per-bucket
+    summary that is combined map-side.  A payload re-sent very often is thus spread over many
+    buckets instead of one task.  ``key`` names a precomputed digest column (rows with a null
+    key are always kept); by default the digest of ``value`` is used.
     """
+    columns = [c for c in records.columns if c != "_key"]
+    keyed = records if key else records.withColumn("_key", payload_digest(F.col("value")))
+    if key and key != "_key":
+        keyed = keyed.withColumnRenamed(key, "_key")
     micros = F.unix_micros(F.col(order[0]))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000))
-    keyed = records.where(F.col("value").isNotNull()).withColumn("_bucket", bucket).withColumn("_t", micros)
-    in_bucket = Window.partitionBy("value", "_bucket").orderBy(*[F.col(c) for c in ("_t", *order[1:])])
-    with_prev = keyed.withColumn("_prev", F.lag("_t").over(in_bucket))
-    summary = keyed.groupBy("value", "_bucket").agg(F.max("_t").alias("_last"))
-    earlier = Window.partitionBy("value").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("value", "_bucket", F.max("_last").over(earlier).alias("_carry"))
-    joined = with_prev.join(carry, ["value", "_bucket"], "left")
+    keyed = keyed.withColumn("_t", micros).withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    present = keyed.where(F.col("_key").isNotNull())
+    in_bucket = Window.partitionBy("_key", "_bucket").orderBy(*[F.col(c) for c in ("_t", *order[1:])])
+    with_prev = present.withColumn("_prev", F.lag("_t").over(in_bucket))
+    summary = present.groupBy("_key", "_bucket").agg(F.max("_t").alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_key", "_bucket", F.max("_last").over(earlier).alias("_carry"))
+    joined = with_prev.join(carry, ["_key", "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     resent = prev.isNotNull() & (F.col("_t") - prev <= F.lit(within_seconds * 1_000_000))
-    kept = joined.where(~resent).select(*records.columns)
-    return kept.unionByName(records.where(F.col("value").isNull()))
+    kept = joined.where(~resent).select(*columns)
+    return kept.unionByName(keyed.where(F.col("_key").isNull()).select(*columns))

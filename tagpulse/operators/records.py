@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse.functions.json import STRICT_JSON, utf8_text
 from tagpulse.functions.tags import extract_hashtags, render_tag_list
@@ -37,17 +38,23 @@ def _json_options(mode: str) -> dict[str, str]:
 # JSON flat posts
 
 
-def parse_flat_json(payload: Column, mode: str = "PERMISSIVE") -> Column:
+def _flat_schema(columns: Sequence[str]) -> T.StructType:
+    wanted = {wire for wire, col in FLAT_FIELDS if col in columns}
+    return T.StructType([f for f in FLAT_JSON_SCHEMA.fields if f.name in wanted or f.name == CORRUPT_FIELD])
+
+
+def parse_flat_json(payload: Column, mode: str = "PERMISSIVE", columns: Sequence[str] = FLAT_COLUMNS) -> Column:
     """Raw parse of payload bytes with the fixed flat schema (see ``flat_fields``).
 
-    The result is null for null, invalid UTF-8 or empty payloads, and carries the raw text in
-    ``_corrupt_record`` for anything that is not a JSON object.  ``mode='FAILFAST'`` raises on
-    malformed JSON instead.
+    Only the fields behind ``columns`` are converted; the rest of the object is still checked
+    to be JSON.  The result is null for null, invalid UTF-8 or empty payloads, and carries the
+    raw text in ``_corrupt_record`` for anything that is not a JSON object.  ``mode='FAILFAST'``
+    raises on malformed JSON instead.
     """
-    return F.from_json(utf8_text(payload), FLAT_JSON_SCHEMA, _json_options(mode))
+    return F.from_json(utf8_text(payload), _flat_schema(columns), _json_options(mode))
 
 
-def flat_fields(parsed: Column) -> list[Column]:
+def flat_fields(parsed: Column, columns: Sequence[str] = FLAT_COLUMNS) -> list[Column]:
     """The five flat columns and ``corrupt`` from a parsed struct.
 
     Each field is text: absent or JSON null gives null; another non-string value gives its
@@ -56,7 +63,7 @@ def flat_fields(parsed: Column) -> list[Column]:
     empty).
     """
     ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    fields = [F.when(ok, parsed.getField(wire)).alias(col) for wire, col in FLAT_FIELDS]
+    fields = [F.when(ok, parsed.getField(wire)).alias(col) for wire, col in FLAT_FIELDS if col in columns]
     return [*fields, (~ok).alias("corrupt")]
 
 
@@ -73,20 +80,23 @@ def decode_json(
     envelope: DataFrame,
     keep: Sequence[str] = ENVELOPE_KEYS,
     mode: str = "PERMISSIVE",
+    columns: Sequence[str] = FLAT_COLUMNS,
 ) -> DataFrame:
     """Decode topic payloads with the fixed five-field flat schema.
 
-    Output: ``keep`` columns, ``record_time`` (the topic timestamp), the five flat columns and
-    ``corrupt``.  One row per input row; each payload is parsed exactly once.
+    Output: ``keep`` columns, ``record_time`` (the topic timestamp), the flat ``columns`` (all
+    five by default) and ``corrupt``.  One row per input row; each payload is parsed exactly once.
     """
     keep = [c for c in keep if c != "record_time"]
-    parsed = parse_once(envelope, parse_flat_json(F.col("value"), mode), [*keep, F.col("timestamp").alias("record_time")])
-    return parsed.select(*keep, "record_time", *flat_fields(F.col("_parsed")))
+    parsed = parse_once(
+        envelope, parse_flat_json(F.col("value"), mode, columns), [*keep, F.col("timestamp").alias("record_time")]
+    )
+    return parsed.select(*keep, "record_time", *flat_fields(F.col("_parsed"), columns))
 
 
-def json_posts(envelope: DataFrame, keep: Sequence[str] = ENVELOPE_KEYS) -> DataFrame:
+def json_posts(envelope: DataFrame, keep: Sequence[str] = ENVELOPE_KEYS, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """Decoded JSON posts only: rows whose payload yields a post."""
-    return decode_json(envelope, keep).where(~F.col("corrupt")).drop("corrupt")
+    return decode_json(envelope, keep, columns=columns).where(~F.col("corrupt")).drop("corrupt")
 
 
 def encode_json(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

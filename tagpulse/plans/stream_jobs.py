@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagpulse.functions.tags import extract_hashtags, tag_runs
-from tagpulse.functions.time import utc_minute_label
+from tagpulse.functions.time import utc_day, utc_minute_label
 from tagpulse.operators.filters import search_hashtag, search_keyword
 from tagpulse.operators.records import decode_json, decode_kv, flatten_posts
 from tagpulse.operators.trends import explode_tokens, tag_counts, top_tags
@@ -118,8 +118,9 @@ def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5) -> Da
         F.col("created_ts").isNotNull()
         & (F.col("record_time") < F.col("created_ts") + F.expr("INTERVAL 24 HOURS"))
     )
-    tokens = explode_tokens(timely, tag_runs(F.col("hashtags")), keep=("created_ts",))
-    run_to_end(trends.start_daily_top_tags(tokens, "created_ts", out, checkpoint, k))
+    dated = timely.withColumn("day", utc_day(F.col("created_ts")))
+    tokens = explode_tokens(dated, tag_runs(F.col("hashtags")), keep=("day", "record_time"))
+    run_to_end(trends.start_daily_top_tags(tokens, out, checkpoint, k))
     return trends.daily_rankings(spark, out)
 
 

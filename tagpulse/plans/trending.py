@@ -17,6 +17,7 @@ from tagpulse.operators.filters import (
 from tagpulse.functions.time import utc_minute_label
 from tagpulse.operators.records import decode_kv, json_posts
 from tagpulse.operators.trends import explode_tokens, tag_counts, top_tags
+from tagpulse.schemas import FLAT_COLUMNS
 
 TRACKED_TAG = "Omicron"
 # Needles of the running consumer: the tracked tag in title case and lower case.
@@ -29,12 +30,14 @@ def located_tagged_posts(
     ignore_case: bool = False,
     missing: Iterable[str] = ("",),
     keep: Sequence[str] = (),
+    columns: Sequence[str] = FLAT_COLUMNS,
 ) -> DataFrame:
     """JSON posts that carry a tag list containing a needle and a non-missing location.
 
-    Output: ``keep`` columns, ``record_time`` and the five flat columns.
+    Output: ``keep`` columns, ``record_time`` and the flat ``columns`` (location and
+    hashtags are always decoded).
     """
-    posts = json_posts(envelope, keep)
+    posts = json_posts(envelope, keep, columns=tuple({*columns, "location", "hashtags"}))
     posts = filter_has_tags(posts)
     posts = filter_tag_contains(posts, needles, ignore_case)
     return filter_has_location(posts, missing)
@@ -50,7 +53,7 @@ def located_tag_tokens(
 
     ``by`` may name flat columns or ``minute`` (the record time's UTC minute).
     """
-    posts = located_tagged_posts(envelope, needles, ignore_case)
+    posts = located_tagged_posts(envelope, needles, ignore_case, columns=("location", "hashtags"))
     if "minute" in by:
         posts = posts.withColumn("minute", utc_minute_label(F.col("record_time")))
     return explode_tokens(posts, tag_runs(F.col("hashtags")), keep=by)
@@ -72,7 +75,7 @@ def trending_tags(
 
 def run_tokens(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Run tokens of every decoded JSON post with a tag list, no other filter."""
-    posts = json_posts(envelope, keep)
+    posts = json_posts(envelope, keep, columns=("hashtags",))
     return explode_tokens(posts.where(F.col("hashtags").isNotNull()), tag_runs(F.col("hashtags")), keep)
 
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tagpulse.operators.dedupe import drop_resent
+from tagpulse.operators.dedupe import drop_resent, payload_digest
 from tagpulse.streaming.runner import CATCH_UP, read_batch, write_batch
 
+# Per remembered payload: its digest and the time of its latest copy.
 STATE_SCHEMA = T.StructType(
-    [T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]
+    [T.StructField("_key", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]
 )
 
 
@@ -43,18 +44,26 @@ def start_drop_resent(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("_remembered", F.lit(False)).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = (
+            batch.withColumn("_remembered", F.lit(False))
+            .withColumn("_key", payload_digest(F.col("value")))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         state = read_batch(spark, state_root, batch_id - 1, STATE_SCHEMA) if batch_id else None
         rows = batch
         if state is not None:
             remembered = state.select(
-                *[F.col(c) if c in ("value", "timestamp") else F.lit(None).cast(records.schema[c].dataType).alias(c) for c in columns],
+                *[
+                    F.col(c) if c == "timestamp" else F.lit(None).cast(records.schema[c].dataType).alias(c)
+                    for c in columns
+                ],
                 F.lit(True).alias("_remembered"),
+                "_key",
             )
             rows = remembered.unionByName(batch)
-        kept = drop_resent(rows, within_seconds).where(~F.col("_remembered")).select(*columns)
+        kept = drop_resent(rows, within_seconds, key="_key").where(~F.col("_remembered")).select(*columns)
         write_batch(kept, kept_root, batch_id)
-        latest = rows.where(F.col("value").isNotNull()).groupBy("value").agg(F.max("timestamp").alias("timestamp"))
+        latest = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("timestamp").alias("timestamp"))
         horizon = rows.agg(F.max("timestamp")).first()[0]
         if horizon is not None:
             latest = latest.where(F.col("timestamp") >= F.lit(horizon) - F.expr(f"INTERVAL {within_seconds} SECONDS"))

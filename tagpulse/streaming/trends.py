@@ -113,39 +113,74 @@ def per_batch_rankings(spark: SparkSession, out: str) -> DataFrame:
 # Daily rankings by event time
 
 
+# Largest arrival time seen so far, in microseconds since the epoch.
+HORIZON_SCHEMA = T.StructType([T.StructField("horizon", T.LongType())])
+
+
 def start_daily_top_tags(
     tokens: DataFrame,
-    event_time: str,
     out: str,
     checkpoint: str,
     k: int = 5,
-    delay: str = "24 hours",
+    lateness_days: int = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Top ``k`` tokens per UTC day of ``event_time``.
-
-    Day windows are event-time windows with a watermark of ``delay``, so the state of a day is
-    dropped once no record can reach it any more.  Each batch re-ranks only the days it touched,
-    from their previous ranking plus the changed counts, and writes ``out/ranking/batch_id=N``.
+    """Top ``k`` tokens per ``day`` (a column of ``tokens``), from a stream whose rows also carry
+    their arrival time ``record_time``.
+
+    Counts per (day, tag) live in the state store.  Rows are expected to have passed the
+    lateness rule already (arrival less than ``lateness_days`` after creation), so day D can
+    only change while the arrival clock is before D + 1 + ``lateness_days`` days.  The largest
+    arrival time seen so far is the horizon; a day before it is closed.  Creation times are
+    not used as the watermark because posts can be dated ahead of their arrival, which would
+    close days that are still receiving records.
+
+    Each batch writes ``out/ranking/batch_id=N`` with the rankings of the open days and of the
+    days it touched, re-ranked from their previous top k plus the changed counts (counts only
+    grow), and ``out/horizon/batch_id=N``.  Work per batch is bounded by the open days.
     """
-    counts = (
-        tokens.withWatermark(event_time, delay)
-        .groupBy(F.window(event_time, "1 day").alias("w"), "tag")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(utc_day(F.col("w.start")).alias("day"), "tag", "n")
+    counts = tokens.groupBy("day", "tag").agg(
+        F.count(F.lit(1)).alias("n"), F.max("record_time").alias("last_arrival")
     )
-    ranking_root = os.path.join(out, "ranking")
+    ranking_root, counts_root, horizon_root = (os.path.join(out, p) for p in ("ranking", "counts", "horizon"))
+    counts_schema = T.StructType([*DAY_COUNT_SCHEMA.fields, T.StructField("last_arrival", T.TimestampType())])
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        write_batch(updated, os.path.join(out, "counts"), batch_id)
-        changed = read_batch(spark, os.path.join(out, "counts"), batch_id, DAY_COUNT_SCHEMA)
-        days = changed.select("day").distinct()
-        earlier = read_batches(spark, ranking_root, DAY_RANKING_SCHEMA).where(F.col("batch_id") < batch_id)
-        latest = earlier.join(days, "day").groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-        previous = earlier.join(latest, ["day", "batch_id"]).select("day", "tag", "n")
-        current = changed.unionByName(previous).groupBy("day", "tag").agg(F.max("n").alias("n"))
-        write_batch(top_tags_per_group(current, ("day",), k), ranking_root, batch_id)
+        write_batch(updated, counts_root, batch_id)
+        changed = read_batch(spark, counts_root, batch_id, counts_schema)
+        previous = read_batch(spark, ranking_root, batch_id - 1, DAY_RANKING_SCHEMA) if batch_id else None
+        old_horizon = read_batch(spark, horizon_root, batch_id - 1, HORIZON_SCHEMA) if batch_id else None
+        if batch_id and (previous is None or old_horizon is None):
+            previous, old_horizon = daily_rankings(spark, out), None
+        horizon_rows = changed.select(F.unix_micros("last_arrival").alias("horizon"))
+        if old_horizon is not None:
+            horizon_rows = horizon_rows.unionByName(old_horizon)
+        horizon = horizon_rows.agg(F.max("horizon")).first()[0]
+        write_batch(spark.createDataFrame([(horizon,)], HORIZON_SCHEMA), horizon_root, batch_id, files=1)
+
+        candidates = changed.select("day", "tag", "n")
+        if previous is not None:
+            touched = changed.select("day").distinct()
+            carried = previous.select("day", "tag", "n")
+            known = carried.select("day").distinct()
+            # A closed day touched again (an out-of-order arrival) starts from its last ranking.
+            reopened = touched.join(known, "day", "left_anti")
+            if batch_id and not reopened.isEmpty():
+                history = daily_rankings(spark, out).join(reopened, "day").select("day", "tag", "n")
+                carried = carried.unionByName(history)
+            candidates = candidates.unionByName(carried)
+        current = candidates.groupBy("day", "tag").agg(F.max("n").alias("n"))
+        ranked = top_tags_per_group(current, ("day",), k)
+        if horizon is not None:
+            closes = (F.unix_date(F.col("day")).cast("long") + 1 + lateness_days) * F.lit(86_400_000_000)
+            touched = changed.select("day").distinct().withColumn("_touched", F.lit(True))
+            ranked = (
+                ranked.join(touched, "day", "left")
+                .where((closes > F.lit(horizon)) | F.col("_touched").isNotNull())
+                .select(*DAY_RANKING_SCHEMA.fieldNames())
+            )
+        write_batch(ranked, ranking_root, batch_id)
 
     return _start(counts, "update", handle, checkpoint, trigger)
 

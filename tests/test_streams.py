@@ -89,3 +89,59 @@ def test_csv_staging_round_trip_is_exact(spark, scratch):
     # The second run finds nothing new, and the stray text file is not read.
     back = [tuple(r) for r in read_staged(spark, folder).collect()]
     assert sorted(back, key=repr) == sorted(rows, key=repr)
+
+
+def land_by_record_time(spark, data_dir, folder, parts=3):
+    """Topic records split into ``parts`` files by record time, as a live topic delivers them."""
+    records = spark.read.parquet(os.path.join(data_dir, "sf0.01", "topic_records.parquet"))
+    ordered = records.withColumn("_s", F.unix_micros("timestamp"))
+    cuts = ordered.approxQuantile("_s", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None, *cuts, None]
+    for i in range(parts):
+        part = ordered
+        if edges[i] is not None:
+            part = part.where(F.col("_s") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("_s") <= edges[i + 1])
+        land(part.drop("_s"), folder, f"part{i}")
+    return records
+
+
+def test_multi_batch_streams_match_single_batch(spark, data_dir, scratch):
+    from tagpulse.plans.stream_jobs import running_trending_tags_of
+    from tagpulse.plans.trending import located_tagged_posts
+    from tagpulse.functions.tags import tag_runs
+    from tagpulse.functions.time import utc_day
+    from tagpulse.operators.trends import explode_tokens
+
+    landing = os.path.join(scratch, "landing")
+    records = land_by_record_time(spark, data_dir, landing)
+
+    def daily(stream_df, name):
+        posts = located_tagged_posts(stream_df)
+        created = F.try_to_timestamp(F.concat(F.col("created_date"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm Z"))
+        timely = posts.withColumn("created_ts", F.when(F.col("created_date").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"), created)).where(
+            F.col("created_ts").isNotNull() & (F.col("record_time") < F.col("created_ts") + F.expr("INTERVAL 24 HOURS"))
+        )
+        dated = timely.withColumn("day", utc_day(F.col("created_ts")))
+        tokens = explode_tokens(dated, tag_runs(F.col("hashtags")), keep=("day", "record_time"))
+        out = os.path.join(scratch, name)
+        run_to_end(trends.start_daily_top_tags(tokens, out, os.path.join(scratch, name + "_ckpt")))
+        return sorted(map(tuple, trends.daily_rankings(spark, out).collect()))
+
+    multi = daily(stream_of(spark, landing), "multi")
+    single_dir = os.path.join(scratch, "single")
+    land(records, single_dir, "all")
+    single = daily(stream_of(spark, single_dir), "single")
+    assert multi == single and len(multi) > 0
+
+    many = running_trending_tags_of(spark, stream_of(spark, landing), job="multi_running").collect()
+    one = running_trending_tags_of(spark, stream_of(spark, single_dir), job="single_running").collect()
+    assert sorted(map(tuple, many)) == sorted(map(tuple, one))
+
+    hh_out = os.path.join(scratch, "hh")
+    run_to_end(trends.start_heavy_hitters(running_tokens(stream_of(spark, landing)), hh_out, os.path.join(scratch, "hh_ckpt"), capacity=30))
+    exact = {r["tag"]: r["count"] for r in running_tokens(records).groupBy("tag").count().collect()}
+    total = sum(exact.values())
+    for r in trends.heavy_hitter_final(spark, hh_out).collect():
+        assert exact[r["tag"]] <= r["n_est"] <= exact[r["tag"]] + total / 31
