@@ -332,6 +332,28 @@ DEDUPE_REFETCHED_POSTS = """
         FROM search_results GROUP BY id)
 """
 
+def _is_string(name: str) -> str:
+    return f"coalesce(json_type(json_extract(obj, '$.{name}')) = 'VARCHAR', false)"
+
+
+VALIDATE_FLAT_POSTS = f"""
+    SELECT topic, "partition", "offset", reason IS NULL AS valid, reason FROM (
+        SELECT topic, "partition", "offset",
+               CASE WHEN NOT ({' AND '.join(_is_string(n) for n in ('Created_date', 'Username', 'User_location', 'Hashtags', 'Text'))})
+                        THEN 'missing_field'
+                    WHEN NOT (regexp_matches(json_extract_string(obj, '$.Created_date'), '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}$')
+                              AND try_strptime(json_extract_string(obj, '$.Created_date'), '%Y-%m-%d %H:%M') IS NOT NULL)
+                        THEN 'bad_created_date'
+                    WHEN NOT regexp_matches(json_extract_string(obj, '$.Hashtags'), '^\\[\\]$|^\\[''[^'']*''(, ''[^'']*'')*\\]$')
+                        THEN 'bad_hashtags'
+                    WHEN length(json_extract_string(obj, '$.Text')) > 100 THEN 'long_text'
+                    WHEN len(list_filter(json_keys(obj), lambda k: k NOT IN ('Created_date', 'Username', 'User_location', 'Hashtags', 'Text'))) > 0
+                        THEN 'extra_field'
+               END AS reason
+        FROM (SELECT *, CASE WHEN json_type(jtxt) = 'OBJECT' THEN jtxt END AS obj FROM ({_VALID_JSON}))
+        WHERE obj IS NOT NULL)
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "decode_json": DECODE_JSON,
@@ -356,6 +378,7 @@ BY_JOB = {
     "ingest_topic_records": INGEST_TOPIC_RECORDS,
     "source_topic": SOURCE_TOPIC,
     "split_wire_formats": SPLIT_WIRE_FORMATS,
+    "validate_flat_posts": VALIDATE_FLAT_POSTS,
     "stream_dedupe_posts": STREAM_DEDUPE_POSTS,
     "decode_kv": DECODE_KV,
     "decode_kv_full": DECODE_KV_FULL,

@@ -64,9 +64,9 @@ def start_drop_resent(
         kept = drop_resent(rows, within_seconds, key="_key").where(~F.col("_remembered")).select(*columns)
         write_batch(kept, kept_root, batch_id)
         latest = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("timestamp").alias("timestamp"))
-        horizon = rows.agg(F.max("timestamp")).first()[0]
+        horizon = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
         if horizon is not None:
-            latest = latest.where(F.col("timestamp") >= F.lit(horizon) - F.expr(f"INTERVAL {within_seconds} SECONDS"))
+            latest = latest.where(F.unix_micros("timestamp") >= F.lit(horizon - within_seconds * 1_000_000))
         write_batch(latest, state_root, batch_id)
         batch.unpersist()
 
