@@ -127,9 +127,8 @@ def _pick(keys: Column, values: Column, key: str, last: bool) -> Column:
     return F.try_element_at(hits, F.lit(-1 if last else 1)).getField("v")
 
 
-def parse_kv(payload: Column, mode: str = "segment") -> Column:
-    """Raw ``key:value`` matches of payload bytes: a struct of key and value arrays (and, in
-    full mode, the text body), to be read with ``kv_fields``.
+def parse_kv(payload: Column, mode: str = "segment", columns: Sequence[str] = FLAT_COLUMNS) -> Column:
+    """Raw ``key:value`` matches of payload bytes, to be read with ``kv_fields``.
 
     ``mode='segment'`` reads like the running consumer: lines split at newlines, each line
     split at every colon; a line with two or more segments sets ``segment1`` to ``segment2``
@@ -139,43 +138,57 @@ def parse_kv(payload: Column, mode: str = "segment") -> Column:
     further colon kept, and ``Text`` takes the rest of the payload minus one trailing pair of
     newlines.
 
-    Null or invalid UTF-8 payloads, and keys never assigned, give null fields.
+    Only the keys behind ``columns`` are extracted.  With one or two keys each is one regex
+    scan; with more, two scans collect every key and value at once.  Null or invalid UTF-8
+    payloads, and keys never assigned, give null fields.
     """
+    if mode not in ("segment", "full"):
+        raise ValueError(f"unknown key:value mode {mode!r}; use 'segment' or 'full'")
     text = utf8_text(payload)
-    if mode == "segment":
-        pattern = F.lit(_KV_SEGMENT_PATTERN)
-        return F.struct(
-            F.regexp_extract_all(text, pattern, 1).alias("keys"),
-            F.regexp_extract_all(text, pattern, 2).alias("values"),
-        )
-    if mode == "full":
-        pattern = F.lit(_KV_LINE_PATTERN)
+    wanted = [(wire, col) for wire, col in FLAT_FIELDS if col in columns]
+    parts = []
+    if mode == "full" and any(col == "text" for _, col in wanted):
         body = F.try_element_at(F.regexp_extract_all(text, F.lit(_KV_TEXT_PATTERN), 1), F.lit(1))
-        return F.struct(
-            F.regexp_extract_all(text, pattern, 1).alias("keys"),
-            F.regexp_extract_all(text, pattern, 2).alias("values"),
-            F.regexp_replace(body, "\\n\\n\\z", "").alias("body"),
-        )
-    raise ValueError(f"unknown key:value mode {mode!r}; use 'segment' or 'full'")
-
-
-def kv_fields(parsed: Column, mode: str = "segment") -> list[Column]:
-    """The five flat columns from a ``parse_kv`` struct."""
-    keys, values = parsed.getField("keys"), parsed.getField("values")
-    if mode == "segment":
-        return [_pick(keys, values, wire, last=True).alias(col) for wire, col in FLAT_FIELDS]
-    fields = [_pick(keys, values, wire, last=False).alias(col) for wire, col in FLAT_FIELDS[:-1]]
-    return [*fields, parsed.getField("body").alias("text")]
+        parts.append(F.regexp_replace(body, "\\n\\n\\z", "").alias("body"))
+        wanted = [(w, c) for w, c in wanted if c != "text"]
+    if len(wanted) <= 2:
+        for wire, col in wanted:
+            pattern = f"(?md)^{wire}:([^:\\n]*)" if mode == "segment" else f"(?md)^{wire}:(.*)$"
+            found = F.regexp_extract_all(text, F.lit(pattern), 1)
+            parts.append(F.try_element_at(found, F.lit(-1 if mode == "segment" else 1)).alias(col))
+        return F.struct(*parts) if parts else F.struct(F.lit(None).alias("_none"))
+    pattern = F.lit(_KV_SEGMENT_PATTERN if mode == "segment" else _KV_LINE_PATTERN)
+    keys = F.regexp_extract_all(text, pattern, 1)
+    values = F.regexp_extract_all(text, pattern, 2)
+    return F.struct(keys.alias("keys"), values.alias("values"), *parts)
+
+
+def kv_fields(parsed: Column, mode: str = "segment", columns: Sequence[str] = FLAT_COLUMNS) -> list[Column]:
+    """The requested flat columns from a ``parse_kv`` struct (same ``mode`` and ``columns``)."""
+    wanted = [(wire, col) for wire, col in FLAT_FIELDS if col in columns]
+    scanned = [(w, c) for w, c in wanted if not (mode == "full" and c == "text")]
+    out = []
+    for wire, col in wanted:
+        if mode == "full" and col == "text":
+            out.append(parsed.getField("body").alias("text"))
+        elif len(scanned) <= 2:
+            out.append(parsed.getField(col).alias(col))
+        else:
+            keys, values = parsed.getField("keys"), parsed.getField("values")
+            out.append(_pick(keys, values, wire, last=(mode == "segment")).alias(col))
+    return out
 
 
 def decode_kv(
     envelope: DataFrame,
     mode: str = "segment",
     keep: Sequence[str] = ENVELOPE_KEYS,
+    columns: Sequence[str] = FLAT_COLUMNS,
 ) -> DataFrame:
-    """Decode ``key:value`` payloads into the five flat columns, one row per input row."""
-    parsed = parse_once(envelope, parse_kv(F.col("value"), mode), keep)
-    return parsed.select(*keep, *kv_fields(F.col("_parsed"), mode))
+    """Decode ``key:value`` payloads into the flat ``columns`` (all five by default), one row
+    per input row."""
+    parsed = parse_once(envelope, parse_kv(F.col("value"), mode, columns), keep)
+    return parsed.select(*keep, *kv_fields(F.col("_parsed"), mode, columns))
 
 
 def encode_kv(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

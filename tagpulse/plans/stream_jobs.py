@@ -87,8 +87,9 @@ def running_trending_tags_filled(spark: SparkSession, base_dir: str, k: int = 5)
     """
     root = work_dir(spark, "running_trending_tags_filled")
     filled_dir = os.path.join(root, "filled")
-    posts = decode_kv(landed_topic_stream(spark, base_dir), "segment", keep=KEYS)
-    run_to_end(sink_parquet(stream_carry_forward(posts), filled_dir, os.path.join(root, "fill_checkpoint")))
+    # Only the tag field feeds the ranking, so only it is decoded and carried forward.
+    posts = decode_kv(landed_topic_stream(spark, base_dir), "segment", keep=KEYS, columns=("hashtags",))
+    run_to_end(sink_parquet(stream_carry_forward(posts, columns=("hashtags",)), filled_dir, os.path.join(root, "fill_checkpoint")))
     filled = spark.readStream.schema(posts.schema).parquet(filled_dir)
     out = os.path.join(root, "out")
     tokens = running_tokens(None, RUNNING_NEEDLES, kv_posts=filled)

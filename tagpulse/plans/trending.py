@@ -87,7 +87,7 @@ def running_tokens(
 ) -> DataFrame:
     """Squash tokens of the running consumer: ``key:value`` posts (segment mode) whose tag
     field is longer than two code points and contains a needle; one row per occurrence."""
-    posts = kv_posts if kv_posts is not None else decode_kv(envelope, "segment", keep=())
+    posts = kv_posts if kv_posts is not None else decode_kv(envelope, "segment", keep=(), columns=("hashtags",))
     posts = filter_tags_longer_than(posts, 2)
     posts = filter_tag_contains(posts, needles, ignore_case)
     return explode_tokens(posts, tag_squash(F.col("hashtags")))
@@ -95,5 +95,5 @@ def running_tokens(
 
 def squash_tokens(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Squash tokens of every ``key:value``-decoded payload with a tag field, no other filter."""
-    posts = decode_kv(envelope, "segment", keep)
+    posts = decode_kv(envelope, "segment", keep, columns=("hashtags",))
     return explode_tokens(posts.where(F.col("hashtags").isNotNull()), tag_squash(F.col("hashtags")), keep)
