@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.functions.tags import NOT_TOKEN_CHAR_PATTERN, TOKEN_RUN_PATTERN
 from tagpulse.schemas import RANKING_SCHEMA
 from tagpulse.sources.tables import checkpoint_root
 
@@ -22,6 +23,26 @@ def explode_tokens(df: DataFrame, tokens: Column, keep: Sequence[str] = ()) -> D
     return df.select(*keep, F.explode(tokens).alias("tag"))
 
 
+def explode_runs(df: DataFrame, column: str = "hashtags", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per run token of ``column`` (see ``functions.tags.tag_runs``).
+
+    Runs are exploded first and lowercased as a plain column afterwards, which keeps the work
+    in generated code instead of a per-element lambda; the runs are ASCII, so the result is
+    the same.
+    """
+    runs = F.regexp_extract_all(F.col(column), F.lit(TOKEN_RUN_PATTERN), 0)
+    return df.select(*keep, F.explode(runs).alias("_run")).select(*keep, F.lower("_run").alias("tag"))
+
+
+def explode_squash(df: DataFrame, column: str = "hashtags", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per squash token of ``column`` (see ``functions.tags.tag_squash``): comma pieces,
+    exactly-empty ones dropped, lowercased, then stripped to ASCII letters and digits."""
+    pieces = F.array_remove(F.split(F.col(column), ","), "")
+    return df.select(*keep, F.explode(pieces).alias("_piece")).select(
+        *keep, F.regexp_replace(F.lower("_piece"), NOT_TOKEN_CHAR_PATTERN, "").alias("tag")
+    )
+
+
 def tag_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences per tag (and per ``by`` group): one row per distinct tag, ``n`` >= 1."""
     return tokens.groupBy(*by, "tag").agg(F.count(F.lit(1)).alias("n"))

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.tags import extract_hashtags, tag_runs
+from tagpulse.functions.tags import extract_hashtags
 from tagpulse.functions.time import utc_day, utc_minute_label
 from tagpulse.operators.filters import search_hashtag, search_keyword
 from tagpulse.operators.records import decode_json, decode_kv, flatten_posts
-from tagpulse.operators.trends import explode_tokens, tag_counts, top_tags
+from tagpulse.operators.trends import explode_runs, tag_counts, top_tags
 from tagpulse.plans.feed_jobs import feed_messages, ingested_posts, language_feed_of
 from tagpulse.plans.trending import (
     RUNNING_NEEDLES,
@@ -101,7 +101,7 @@ def per_batch_top_tags(spark: SparkSession, base_dir: str, k: int = 5, files_per
     """One top-``k`` ranking per micro-batch of newly arrived records: (batch_id, rank, tag, n)."""
     out, checkpoint = _dirs(spark, "per_batch_top_tags")
     posts = located_tagged_posts(landed_topic_stream(spark, base_dir, max_files=files_per_batch))
-    tokens = explode_tokens(posts, tag_runs(F.col("hashtags")))
+    tokens = explode_runs(posts, "hashtags")
     run_to_end(trends.start_per_batch_top_tags(tokens, out, checkpoint, k))
     return trends.per_batch_rankings(spark, out)
 
@@ -120,7 +120,7 @@ def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5) -> Da
         & (F.col("record_time") < F.col("created_ts") + F.expr("INTERVAL 24 HOURS"))
     )
     dated = timely.withColumn("day", utc_day(F.col("created_ts")))
-    tokens = explode_tokens(dated, tag_runs(F.col("hashtags")), keep=("day", "record_time"))
+    tokens = explode_runs(dated, "hashtags", keep=("day", "record_time"))
     run_to_end(trends.start_daily_top_tags(tokens, out, checkpoint, k))
     return trends.daily_rankings(spark, out)
 
@@ -157,7 +157,7 @@ def stage_located_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_staged_tags(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Top ``k`` run tokens across every staged CSV file."""
     staged = read_staged(spark, _staged(spark, base_dir, "rank_staged_tags"))
-    return top_tags(tag_counts(explode_tokens(staged, tag_runs(F.col("hashtags")))), k)
+    return top_tags(tag_counts(explode_runs(staged, "hashtags")), k)
 
 
 def source_csv_dir(spark: SparkSession, base_dir: str) -> DataFrame:

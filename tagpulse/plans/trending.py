@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.tags import tag_runs, tag_squash
 from tagpulse.operators.filters import (
     filter_has_location,
     filter_has_tags,
@@ -16,7 +15,7 @@ from tagpulse.operators.filters import (
 )
 from tagpulse.functions.time import utc_minute_label
 from tagpulse.operators.records import decode_kv, json_posts
-from tagpulse.operators.trends import explode_tokens, tag_counts, top_tags
+from tagpulse.operators.trends import explode_runs, explode_squash, tag_counts, top_tags
 from tagpulse.schemas import FLAT_COLUMNS
 
 TRACKED_TAG = "Omicron"
@@ -56,7 +55,7 @@ def located_tag_tokens(
     posts = located_tagged_posts(envelope, needles, ignore_case, columns=("location", "hashtags"))
     if "minute" in by:
         posts = posts.withColumn("minute", utc_minute_label(F.col("record_time")))
-    return explode_tokens(posts, tag_runs(F.col("hashtags")), keep=by)
+    return explode_runs(posts, "hashtags", keep=by)
 
 
 def trending_tags(
@@ -76,7 +75,7 @@ def trending_tags(
 def run_tokens(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Run tokens of every decoded JSON post with a tag list, no other filter."""
     posts = json_posts(envelope, keep, columns=("hashtags",))
-    return explode_tokens(posts.where(F.col("hashtags").isNotNull()), tag_runs(F.col("hashtags")), keep)
+    return explode_runs(posts.where(F.col("hashtags").isNotNull()), "hashtags", keep)
 
 
 def running_tokens(
@@ -90,10 +89,10 @@ def running_tokens(
     posts = kv_posts if kv_posts is not None else decode_kv(envelope, "segment", keep=(), columns=("hashtags",))
     posts = filter_tags_longer_than(posts, 2)
     posts = filter_tag_contains(posts, needles, ignore_case)
-    return explode_tokens(posts, tag_squash(F.col("hashtags")))
+    return explode_squash(posts, "hashtags")
 
 
 def squash_tokens(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Squash tokens of every ``key:value``-decoded payload with a tag field, no other filter."""
     posts = decode_kv(envelope, "segment", keep, columns=("hashtags",))
-    return explode_tokens(posts.where(F.col("hashtags").isNotNull()), tag_squash(F.col("hashtags")), keep)
+    return explode_squash(posts.where(F.col("hashtags").isNotNull()), "hashtags", keep)
