@@ -8,14 +8,18 @@ Spark code, so a shared mistake in an encoder and its decoder cannot cancel out.
 
 # --- shared pieces ------------------------------------------------------------------------------
 
-# Topic payloads as text: null for null or invalid UTF-8 values.
-_TOPIC_TEXT = """
+def _topic_text(source: str = "topic_records") -> str:
+    """Topic payloads as text: null for null or invalid UTF-8 values."""
+    return f"""
     SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType",
            CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt
-    FROM topic_records
+    FROM {source}
 """
 
 
+_TOPIC_TEXT = _topic_text()
+
+
 def _json_field(name: str) -> str:
     path = f"'$.{name}'"
     return (
@@ -24,14 +28,19 @@ def _json_field(name: str) -> str:
     )
 
 
-# Payload text when it is valid JSON (JSON functions are only applied to such text).
-_VALID_JSON = f"""
-    SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN txt END AS jtxt FROM ({_TOPIC_TEXT})
+def _valid_json(source: str = "topic_records") -> str:
+    """Payload text when it is valid JSON (JSON functions are only applied to such text)."""
+    return f"""
+    SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN txt END AS jtxt FROM ({_topic_text(source)})
 """
 
 
-# Every topic record decoded as a flat JSON post (fields null and corrupt true otherwise).
-DECODED_JSON_POSTS = f"""
+_VALID_JSON = _valid_json()
+
+
+def _decoded_json_posts(source: str = "topic_records") -> str:
+    """Every record of ``source`` decoded as a flat JSON post (fields null and corrupt true otherwise)."""
+    return f"""
     SELECT topic, "partition", "offset", "timestamp" AS record_time, value, txt,
            {_json_field('Created_date')} AS created_date,
            {_json_field('Username')} AS username,
@@ -39,17 +48,25 @@ DECODED_JSON_POSTS = f"""
            {_json_field('Hashtags')} AS hashtags,
            {_json_field('Text')} AS text,
            obj IS NULL AS corrupt
-    FROM (SELECT *, CASE WHEN json_type(jtxt) = 'OBJECT' THEN jtxt END AS obj FROM ({_VALID_JSON}))
+    FROM (SELECT *, CASE WHEN json_type(jtxt) = 'OBJECT' THEN jtxt END AS obj FROM ({_valid_json(source)}))
 """
 
-# Decoded JSON posts that carry a tag list containing 'Omicron' and a non-missing location.
-_LOCATED_OMICRON = f"""
-    SELECT * FROM ({DECODED_JSON_POSTS})
+
+DECODED_JSON_POSTS = _decoded_json_posts()
+
+
+def _located_omicron(source: str = "topic_records") -> str:
+    """Decoded JSON posts that carry a tag list containing 'Omicron' and a non-missing location."""
+    return f"""
+    SELECT * FROM ({_decoded_json_posts(source)})
     WHERE NOT corrupt AND hashtags IS NOT NULL AND hashtags <> '[]' AND contains(hashtags, 'Omicron')
       AND location IS NOT NULL AND location <> ''
 """
 
 
+_LOCATED_OMICRON = _located_omicron()
+
+
 def _run_tokens(source: str, keep: str = "") -> str:
     extra = f"{keep}, " if keep else ""
     return f"""
@@ -261,6 +278,8 @@ STREAM_DEDUPE_POSTS = """
     WHERE value IS NULL OR prev IS NULL OR "timestamp" - prev > INTERVAL 24 HOUR
 """
 
+TRENDING_TAGS_DEDUPED = _top(_run_tokens(_located_omicron(f"({STREAM_DEDUPE_POSTS})")))
+
 DECODE_KV = DECODED_KV_POSTS
 
 DECODE_KV_FULL = DECODED_KV_FULL
@@ -380,6 +399,7 @@ BY_JOB = {
     "split_wire_formats": SPLIT_WIRE_FORMATS,
     "validate_flat_posts": VALIDATE_FLAT_POSTS,
     "stream_dedupe_posts": STREAM_DEDUPE_POSTS,
+    "trending_tags_deduped": TRENDING_TAGS_DEDUPED,
     "decode_kv": DECODE_KV,
     "decode_kv_full": DECODE_KV_FULL,
     "filter_tag_contains_any": FILTER_TAG_CONTAINS_ANY,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tagpulse.functions.time import utc_day
 from tagpulse.operators import filters, records, trends
+from tagpulse.operators.dedupe import drop_resent
 from tagpulse.operators.fill import carry_forward
 from tagpulse.operators.validate import validate, wire_format
 from tagpulse.plans.trending import (
@@ -80,6 +81,12 @@ def trending_tags(spark: SparkSession, base_dir: str, needle: str = TRACKED_TAG,
     return trending_tags_of(landed_topic(spark, base_dir), (needle,), k)
 
 
+def trending_tags_deduped(spark: SparkSession, base_dir: str, needle: str = TRACKED_TAG, k: int = 5) -> DataFrame:
+    """``trending_tags`` after dropping records whose payload was already sent within the
+    previous 24 hours, so a post re-sent by a re-polling producer counts once per day."""
+    return trending_tags_of(drop_resent(landed_topic(spark, base_dir)), (needle,), k)
+
+
 def trending_tags_any_case(spark: SparkSession, base_dir: str, needle: str = TRACKED_TAG, k: int = 5) -> DataFrame:
     """``trending_tags`` with the needle matched ignoring case."""
     return trending_tags_of(landed_topic(spark, base_dir), (needle,), k, ignore_case=True)

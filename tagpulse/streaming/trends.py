@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tagpulse.functions.time import utc_day
 from tagpulse.operators.trends import tag_counts, top_tags, top_tags_per_group
 from tagpulse.schemas import RANKING_SCHEMA
 from tagpulse.streaming.runner import CATCH_UP, read_batch, read_batches, write_batch
