@@ -41,8 +41,10 @@ from tagpulse.streaming.stateful import stream_carry_forward
 KEYS = ("topic", "partition", "offset")
 
 
-def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    root = work_dir(spark, job)
+def _dirs(spark: SparkSession, job: str, work: str | None = None) -> tuple[str, str]:
+    """Output and checkpoint folders: under ``work`` when given (a rerun with the same folder
+    resumes from the checkpoint and adds only new records), else a fresh folder."""
+    root = work or work_dir(spark, job)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
@@ -50,15 +52,18 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 # Running counts and rankings
 
 
-def running_tag_counts_of(spark: SparkSession, envelope_stream: DataFrame, job: str = "running_tag_counts") -> DataFrame:
-    out, checkpoint = _dirs(spark, job)
+def running_tag_counts_of(
+    spark: SparkSession, envelope_stream: DataFrame, job: str = "running_tag_counts", work: str | None = None
+) -> DataFrame:
+    """Run the running counts over a stream of topic envelopes and return the final counts."""
+    out, checkpoint = _dirs(spark, job, work)
     run_to_end(trends.start_running_counts(squash_tokens(envelope_stream), out, checkpoint, k=None))
     return trends.final_counts(spark, out)
 
 
-def running_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def running_tag_counts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Running count of every squash token since the stream started (final state)."""
-    return running_tag_counts_of(spark, landed_topic_stream(spark, base_dir))
+    return running_tag_counts_of(spark, landed_topic_stream(spark, base_dir), work=work)
 
 
 def running_trending_tags_of(
@@ -67,25 +72,26 @@ def running_trending_tags_of(
     needles=RUNNING_NEEDLES,
     k: int = 5,
     job: str = "running_trending_tags",
+    work: str | None = None,
 ) -> DataFrame:
     """Run the running top ``k`` over a stream of topic envelopes and return the final ranking."""
-    out, checkpoint = _dirs(spark, job)
+    out, checkpoint = _dirs(spark, job, work)
     run_to_end(trends.start_running_counts(running_tokens(envelope_stream, needles), out, checkpoint, k=k))
     return trends.final_ranking(spark, out)
 
 
-def running_trending_tags(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+def running_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None) -> DataFrame:
     """Running top ``k`` squash tokens of ``key:value`` posts tagged Omicron/omicron."""
-    return running_trending_tags_of(spark, landed_topic_stream(spark, base_dir), RUNNING_NEEDLES, k)
+    return running_trending_tags_of(spark, landed_topic_stream(spark, base_dir), RUNNING_NEEDLES, k, work=work)
 
 
-def running_trending_tags_filled(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+def running_trending_tags_filled(spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None) -> DataFrame:
     """``running_trending_tags`` with missing fields inherited from the partition's last record.
 
     Two checkpointed queries: the first fills fields per partition from state and lands the
     filled records; the second runs the running ranking over what the first landed.
     """
-    root = work_dir(spark, "running_trending_tags_filled")
+    root = work or work_dir(spark, "running_trending_tags_filled")
     filled_dir = os.path.join(root, "filled")
     # Only the tag field feeds the ranking, so only it is decoded and carried forward.
     posts = decode_kv(landed_topic_stream(spark, base_dir), "segment", keep=KEYS, columns=("hashtags",))
@@ -97,19 +103,19 @@ def running_trending_tags_filled(spark: SparkSession, base_dir: str, k: int = 5)
     return trends.final_ranking(spark, out)
 
 
-def per_batch_top_tags(spark: SparkSession, base_dir: str, k: int = 5, files_per_batch: int | None = None) -> DataFrame:
+def per_batch_top_tags(spark: SparkSession, base_dir: str, k: int = 5, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """One top-``k`` ranking per micro-batch of newly arrived records: (batch_id, rank, tag, n)."""
-    out, checkpoint = _dirs(spark, "per_batch_top_tags")
+    out, checkpoint = _dirs(spark, "per_batch_top_tags", work)
     posts = located_tagged_posts(landed_topic_stream(spark, base_dir, max_files=files_per_batch))
     tokens = explode_runs(posts, "hashtags")
     run_to_end(trends.start_per_batch_top_tags(tokens, out, checkpoint, k))
     return trends.per_batch_rankings(spark, out)
 
 
-def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None) -> DataFrame:
     """Top ``k`` tokens per UTC creation day among located Omicron posts; records arriving
     24 hours or more after their creation minute are late and ignored."""
-    out, checkpoint = _dirs(spark, "windowed_trending_tags")
+    out, checkpoint = _dirs(spark, "windowed_trending_tags", work)
     posts = located_tagged_posts(landed_topic_stream(spark, base_dir))
     created = F.when(
         F.col("created_date").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"),
@@ -125,9 +131,9 @@ def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     return trends.daily_rankings(spark, out)
 
 
-def approx_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, capacity: int = 2000) -> DataFrame:
+def approx_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, capacity: int = 2000, work: str | None = None) -> DataFrame:
     """Estimated running top ``k`` squash tokens from a bounded Misra-Gries summary."""
-    out, checkpoint = _dirs(spark, "approx_trending_tags")
+    out, checkpoint = _dirs(spark, "approx_trending_tags", work)
     tokens = running_tokens(landed_topic_stream(spark, base_dir), RUNNING_NEEDLES)
     run_to_end(trends.start_heavy_hitters(tokens, out, checkpoint, capacity, k))
     return trends.heavy_hitter_final(spark, out)
@@ -143,15 +149,15 @@ def stage_located_tags_to(spark: SparkSession, base_dir: str, folder: str, check
     run_to_end(stage_rows(staged, folder, checkpoint, trigger=CATCH_UP))
 
 
-def _staged(spark: SparkSession, base_dir: str, job: str) -> str:
-    out, checkpoint = _dirs(spark, job)
+def _staged(spark: SparkSession, base_dir: str, job: str, work: str | None = None) -> str:
+    out, checkpoint = _dirs(spark, job, work)
     stage_located_tags_to(spark, base_dir, out, checkpoint)
     return out
 
 
-def stage_located_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+def stage_located_tags(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Located Omicron posts streamed into headerless CSV staging files; returns the staged rows."""
-    return read_staged(spark, _staged(spark, base_dir, "stage_located_tags"))
+    return read_staged(spark, _staged(spark, base_dir, "stage_located_tags", work))
 
 
 def rank_staged_tags(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -175,10 +181,9 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_topic(
-    spark: SparkSession, base_dir: str, topic: str = "posts", start: str = "earliest", fail_on_loss: bool = False
-) -> DataFrame:
+    spark: SparkSession, base_dir: str, topic: str = "posts", start: str = "earliest", fail_on_loss: bool = False, work: str | None = None) -> DataFrame:
     """Records of one topic read as a stream from ``start``, landed with checkpointed offsets."""
-    out, checkpoint = _dirs(spark, "source_topic")
+    out, checkpoint = _dirs(spark, "source_topic", work)
     records = read_topic(
         spark, topic, location=table_path(base_dir, "topic_records"), start=start, fail_on_loss=fail_on_loss, stream=True
     )
@@ -186,10 +191,10 @@ def source_topic(
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
 
 
-def ingest_topic_records(spark: SparkSession, base_dir: str, topic: str = "posts") -> DataFrame:
+def ingest_topic_records(spark: SparkSession, base_dir: str, topic: str = "posts", work: str | None = None) -> DataFrame:
     """Live-topic records decoded and landed with their record time; undecodable payloads keep
     their raw bytes."""
-    out, checkpoint = _dirs(spark, "ingest_topic_records")
+    out, checkpoint = _dirs(spark, "ingest_topic_records", work)
     records = read_topic(spark, topic, location=table_path(base_dir, "topic_records"), stream=True)
     decoded = decode_json(records.withColumn("raw_value", F.col("value")), keep=("partition", "offset", "raw_value"))
     landed = decoded.select(
@@ -208,9 +213,9 @@ def ingest_topic_records(spark: SparkSession, base_dir: str, topic: str = "posts
     return spark.read.schema(landed.schema).parquet(out)
 
 
-def decoded_posts_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def decoded_posts_feed(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Every topic record decoded, with the creation day and the record time, untruncated."""
-    out, checkpoint = _dirs(spark, "decoded_posts_feed")
+    out, checkpoint = _dirs(spark, "decoded_posts_feed", work)
     decoded = decode_json(landed_topic_stream(spark, base_dir), keep=KEYS)
     feed = decoded.select(
         *KEYS,
@@ -226,9 +231,9 @@ def decoded_posts_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(feed.schema).parquet(out)
 
 
-def stream_dedupe_posts(spark: SparkSession, base_dir: str, within_hours: int = 24) -> DataFrame:
+def stream_dedupe_posts(spark: SparkSession, base_dir: str, within_hours: int = 24, work: str | None = None) -> DataFrame:
     """Topic records minus re-sends of a payload seen within the previous ``within_hours``."""
-    out, checkpoint = _dirs(spark, "stream_dedupe_posts")
+    out, checkpoint = _dirs(spark, "stream_dedupe_posts", work)
     run_to_end(start_drop_resent(landed_topic_stream(spark, base_dir), out, checkpoint, within_hours * 3600))
     return read_batches(spark, os.path.join(out, "kept"), ENVELOPE_SCHEMA).drop("batch_id")
 
@@ -237,26 +242,26 @@ def stream_dedupe_posts(spark: SparkSession, base_dir: str, within_hours: int =
 # Feed ingestion and publishing
 
 
-def language_feed(spark: SparkSession, base_dir: str, lang: str = "en") -> DataFrame:
+def language_feed(spark: SparkSession, base_dir: str, lang: str = "en", work: str | None = None) -> DataFrame:
     """``(text, 1)`` for every English-author feed post with a text key, streamed."""
-    out, checkpoint = _dirs(spark, "language_feed")
+    out, checkpoint = _dirs(spark, "language_feed", work)
     pairs = language_feed_of(landed_feed_stream(spark, base_dir), lang)
     run_to_end(sink_parquet(pairs, out, checkpoint))
     return spark.read.schema(pairs.schema).parquet(out)
 
 
-def source_raw_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def source_raw_posts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Every landed feed line, streamed and landed unchanged with its source file."""
-    out, checkpoint = _dirs(spark, "source_raw_posts")
+    out, checkpoint = _dirs(spark, "source_raw_posts", work)
     lines = landed_feed_stream(spark, base_dir).select("source_file", "value")
     run_to_end(sink_parquet(lines, out, checkpoint))
     return spark.read.schema(lines.schema).parquet(out)
 
 
-def ingest_raw_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_raw_posts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Feed lines landed as parsed posts, with non-object lines routed to a quarantine table;
     returns both tables together."""
-    out, checkpoint = _dirs(spark, "ingest_raw_posts")
+    out, checkpoint = _dirs(spark, "ingest_raw_posts", work)
     posts = ingested_posts(landed_feed_stream(spark, base_dir))
     routes = {"posts": F.col("corrupt").isNull(), "quarantine": F.col("corrupt").isNotNull()}
     run_to_end(start_routed(posts, routes, out, checkpoint))
@@ -268,10 +273,10 @@ def _published(spark: SparkSession, out: str, schema) -> DataFrame:
     return read_batches(spark, os.path.join(out, "published"), schema).drop("batch_id")
 
 
-def publish_feed_posts(spark: SparkSession, base_dir: str, topic: str = "posts") -> DataFrame:
+def publish_feed_posts(spark: SparkSession, base_dir: str, topic: str = "posts", work: str | None = None) -> DataFrame:
     """Feed posts tagged 'omicron' (any case) published as flat JSON messages; returns the
     published flat rows."""
-    out, checkpoint = _dirs(spark, "publish_feed_posts")
+    out, checkpoint = _dirs(spark, "publish_feed_posts", work)
     flat = feed_messages(landed_feed_stream(spark, base_dir))
     run_to_end(start_publish(flat, "line_id", topic, out, checkpoint, "json"))
     return _published(spark, out, flat.schema)
@@ -282,8 +287,12 @@ def _search_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.readStream.schema(schema).option("pathGlobFilter", "search_results.parquet").parquet(base_dir)
 
 
-def publish_posts_of(spark: SparkSession, base_dir: str, wire_format: str, topic: str = "posts") -> tuple[DataFrame, str]:
-    out, checkpoint = _dirs(spark, f"publish_posts_{wire_format}")
+def publish_posts_of(
+    spark: SparkSession, base_dir: str, wire_format: str, topic: str = "posts", work: str | None = None
+) -> tuple[DataFrame, str]:
+    """Publish selected search results in ``wire_format``; returns the published rows and the
+    output folder."""
+    out, checkpoint = _dirs(spark, f"publish_posts_{wire_format}", work)
     results = _search_stream(spark, base_dir).withColumn("tags", extract_hashtags(F.col("entities")))
     chosen = search_hashtag(results, "#omicron") if wire_format == "json" else search_keyword(results, "omicron")
     flat = flatten_posts(chosen, keep=("fetch_id",))

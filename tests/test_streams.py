@@ -145,3 +145,15 @@ def test_multi_batch_streams_match_single_batch(spark, data_dir, scratch):
     total = sum(exact.values())
     for r in trends.heavy_hitter_final(spark, hh_out).collect():
         assert exact[r["tag"]] <= r["n_est"] <= exact[r["tag"]] + total / 31
+
+
+def test_source_topic_latest_and_resume(spark, data_dir, scratch):
+    from tagpulse.plans import stream_jobs
+
+    base = os.path.join(data_dir, "sf0.001")
+    assert stream_jobs.source_topic(spark, base, start="latest").count() == 0
+    first = stream_jobs.source_topic(spark, base, work=os.path.join(scratch, "w")).count()
+    # The same work folder resumes from its checkpoint: nothing is read twice.
+    again = stream_jobs.source_topic(spark, base, work=os.path.join(scratch, "w")).count()
+    expected = spark.read.parquet(os.path.join(base, "topic_records.parquet")).where("topic = 'posts'").count()
+    assert first == again == expected
