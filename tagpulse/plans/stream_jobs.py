@@ -2,9 +2,10 @@
 
 Each job reads its table as a file stream (the stand-in for a live topic or landing folder),
 runs a checkpointed query until every available record is processed, and returns what the
-query wrote.  Checkpoints and outputs go to a fresh folder under the session's checkpoint
-directory, so a job's state survives executor loss and a rerun with the same folders resumes
-instead of recounting.
+query wrote.  Checkpoints and outputs go to the ``work`` folder when one is given, so a rerun
+with the same folder resumes from its checkpoint and processes only new records; otherwise
+each run gets a fresh folder under the session's checkpoint directory.  Either way the state
+lives in checkpointed storage and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from tagpulse.sources.tables import table_path, work_dir
 from tagpulse.sources.topic import landed_topic_stream, read_topic
 from tagpulse.streaming import trends
 from tagpulse.streaming.runner import CATCH_UP, read_batches, run_to_end, sink_parquet
-from tagpulse.streaming.sinks import start_publish, start_routed
 from tagpulse.streaming.dedupe import start_drop_resent
+from tagpulse.streaming.sinks import start_publish, start_routed
 from tagpulse.streaming.stateful import stream_carry_forward
 
 KEYS = ("topic", "partition", "offset")
@@ -181,7 +182,13 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_topic(
-    spark: SparkSession, base_dir: str, topic: str = "posts", start: str = "earliest", fail_on_loss: bool = False, work: str | None = None) -> DataFrame:
+    spark: SparkSession,
+    base_dir: str,
+    topic: str = "posts",
+    start: str = "earliest",
+    fail_on_loss: bool = False,
+    work: str | None = None,
+) -> DataFrame:
     """Records of one topic read as a stream from ``start``, landed with checkpointed offsets."""
     out, checkpoint = _dirs(spark, "source_topic", work)
     records = read_topic(
