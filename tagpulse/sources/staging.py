@@ -60,7 +60,7 @@ def stage_rows(rows: DataFrame, folder: str, checkpoint: str, trigger: dict | No
         .options(**WRITE_OPTIONS)
         .option("path", folder)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "60 seconds"}))
+        .trigger(**(trigger or {"processingTime": "60 seconds"}))  # staging runs once a minute by default
         .start()
     )
 

@@ -18,6 +18,26 @@ from pyspark.sql.streaming import StreamingQuery
 CATCH_UP = {"availableNow": True}
 
 
+def every(seconds: float) -> dict:
+    """Trigger that starts a micro-batch every ``seconds`` (for example 60 for staging files)."""
+    return {"processingTime": f"{seconds} seconds"}
+
+
+def sink_console(
+    stream: DataFrame, checkpoint: str, mode: str = "update", trigger: dict | None = None, rows: int = 1000
+) -> StreamingQuery:
+    """Print each micro-batch's rows untruncated, for watching a stream by hand."""
+    return (
+        stream.writeStream.format("console")
+        .outputMode(mode)
+        .option("truncate", "false")
+        .option("numRows", str(rows))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or every(5)))
+        .start()
+    )
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Block until ``query`` stops; a failed query raises its error here."""
     query.awaitTermination()

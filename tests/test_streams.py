@@ -157,3 +157,13 @@ def test_source_topic_latest_and_resume(spark, data_dir, scratch):
     again = stream_jobs.source_topic(spark, base, work=os.path.join(scratch, "w")).count()
     expected = spark.read.parquet(os.path.join(base, "topic_records.parquet")).where("topic = 'posts'").count()
     assert first == again == expected
+
+
+def test_console_sink_runs_every_row(spark, scratch):
+    from tagpulse.streaming.runner import sink_console
+
+    source = os.path.join(scratch, "src")
+    spark.createDataFrame([("a" * 60,), ("b",)], "text string").write.parquet(source)
+    stream = spark.readStream.schema("text string").parquet(source)
+    query = run_to_end(sink_console(stream, os.path.join(scratch, "ckpt"), mode="append", trigger=CATCH_UP))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
