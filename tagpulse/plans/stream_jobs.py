@@ -86,16 +86,21 @@ def running_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, work:
     return running_trending_tags_of(spark, landed_topic_stream(spark, base_dir), RUNNING_NEEDLES, k, work=work)
 
 
-def running_trending_tags_filled(spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None) -> DataFrame:
+def running_trending_tags_filled(
+    spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None, files_per_batch: int = 1
+) -> DataFrame:
     """``running_trending_tags`` with missing fields inherited from the partition's last record.
 
     Two checkpointed queries: the first fills fields per partition from state and lands the
-    filled records; the second runs the running ranking over what the first landed.
+    filled records; the second runs the running ranking over what the first landed.  The fill
+    orders each partition's rows of a micro-batch in one task, so micro-batches are capped
+    (``files_per_batch`` landed files; ``maxOffsetsPerTrigger`` on a broker).
     """
     root = work or work_dir(spark, "running_trending_tags_filled")
     filled_dir = os.path.join(root, "filled")
     # Only the tag field feeds the ranking, so only it is decoded and carried forward.
-    posts = decode_kv(landed_topic_stream(spark, base_dir), "segment", keep=KEYS, columns=("hashtags",))
+    source = landed_topic_stream(spark, base_dir, max_files=files_per_batch)
+    posts = decode_kv(source, "segment", keep=KEYS, columns=("hashtags",))
     run_to_end(sink_parquet(stream_carry_forward(posts, columns=("hashtags",)), filled_dir, os.path.join(root, "fill_checkpoint")))
     filled = spark.readStream.schema(posts.schema).parquet(filled_dir)
     out = os.path.join(root, "out")
