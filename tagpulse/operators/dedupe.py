@@ -59,16 +59,24 @@ def drop_resent(
     keyed = records if key else records.withColumn("_key", payload_digest(F.col("value")))
     if key and key != "_key":
         keyed = keyed.withColumnRenamed(key, "_key")
+    # A row without a payload is always kept.  It is keyed by its own position, so such rows
+    # never gather in one group (only identical duplicate rows share a key).
+    own_key = payload_digest(F.encode(F.concat_ws("\u0000", F.lit("no payload"), *[F.col(c).cast("string") for c in order]), "UTF-8"))
     micros = F.unix_micros(F.col(order[0]))
-    keyed = keyed.withColumn("_t", micros).withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
-    present = keyed.where(F.col("_key").isNotNull())
+    keyed = (
+        keyed.withColumn("_always", F.col("_key").isNull())
+        .withColumn("_key", F.coalesce(F.col("_key"), own_key))
+        .withColumn("_t", micros)
+        .withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    )
     in_bucket = Window.partitionBy("_key", "_bucket").orderBy(*[F.col(c) for c in ("_t", *order[1:])])
-    with_prev = present.withColumn("_prev", F.lag("_t").over(in_bucket))
-    summary = present.groupBy("_key", "_bucket").agg(F.max("_t").alias("_last"))
+    with_prev = keyed.withColumn("_prev", F.lag("_t").over(in_bucket))
+    # The per-bucket summary reads only the key columns again and is combined map-side, so a
+    # payload copied millions of times in one bucket still sends one row per task.
+    summary = keyed.groupBy("_key", "_bucket").agg(F.max("_t").alias("_last"))
     earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select("_key", "_bucket", F.max("_last").over(earlier).alias("_carry"))
     joined = with_prev.join(carry, ["_key", "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    resent = prev.isNotNull() & (F.col("_t") - prev <= F.lit(within_seconds * 1_000_000))
-    kept = joined.where(~resent).select(*columns)
-    return kept.unionByName(keyed.where(F.col("_key").isNull()).select(*columns))
+    resent = ~F.col("_always") & prev.isNotNull() & (F.col("_t") - prev <= F.lit(within_seconds * 1_000_000))
+    return joined.where(~resent).select(*columns)
