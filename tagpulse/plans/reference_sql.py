@@ -373,6 +373,26 @@ VALIDATE_FLAT_POSTS = f"""
         WHERE obj IS NOT NULL)
 """
 
+HOURLY_TAG_VELOCITY = f"""
+    SELECT tag, strftime(make_timestamp(h * 3600000000), '%Y-%m-%d %H:00') AS hour, n,
+           CAST(CASE WHEN lag(h) OVER w = h - 1 THEN lag(n) OVER w ELSE 0 END AS BIGINT) AS previous_n,
+           CAST(n - CASE WHEN lag(h) OVER w = h - 1 THEN lag(n) OVER w ELSE 0 END AS BIGINT) AS change
+    FROM (
+        SELECT tag, CAST(floor(epoch_us(record_time) / 3600000000) AS BIGINT) AS h, CAST(count(*) AS BIGINT) AS n
+        FROM ({_run_tokens(DECODED_JSON_POSTS, "record_time")}) GROUP BY ALL)
+    WINDOW w AS (PARTITION BY tag ORDER BY h)
+"""
+
+REFETCH_LOCATION_CHANGES = """
+    SELECT id, n_fetches, n_locations, first_location, last_location FROM (
+        SELECT id, CAST(count(*) AS BIGINT) AS n_fetches,
+               CAST(count(DISTINCT coalesce("user"."location", chr(0))) AS BIGINT) AS n_locations,
+               arg_min({'v': "user"."location"}, {'t': fetched_at, 'f': fetch_id}).v AS first_location,
+               arg_max({'v': "user"."location"}, {'t': fetched_at, 'f': fetch_id}).v AS last_location
+        FROM search_results GROUP BY id)
+    WHERE n_locations > 1
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "decode_json": DECODE_JSON,
@@ -421,4 +441,6 @@ BY_JOB = {
     "json_round_trip": JSON_ROUND_TRIP,
     "kv_round_trip": KV_ROUND_TRIP,
     "dedupe_refetched_posts": DEDUPE_REFETCHED_POSTS,
+    "hourly_tag_velocity": HOURLY_TAG_VELOCITY,
+    "refetch_location_changes": REFETCH_LOCATION_CHANGES,
 }

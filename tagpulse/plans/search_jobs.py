@@ -104,3 +104,25 @@ def kv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_refetched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per post: its first fetch and how many times it was fetched."""
     return first_fetch_per_post(_results(spark, base_dir))
+
+
+def refetch_location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts whose author location differs between fetches: the number of fetches and of
+    distinct locations (a missing location counts as one), and the locations seen at the first
+    and the last fetch (ordered by fetch time, then fetch id)."""
+    results = _results(spark, base_dir)
+    location = F.col("user.location")
+    order = F.struct("fetched_at", "fetch_id")
+    summary = results.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count_distinct(F.coalesce(location, F.lit("\u0000"))).alias("n_locations"),
+        F.min_by(F.struct(location.alias("v")), order).alias("_first"),
+        F.max_by(F.struct(location.alias("v")), order).alias("_last"),
+    )
+    return summary.where(F.col("n_locations") > 1).select(
+        "id",
+        "n_fetches",
+        "n_locations",
+        F.col("_first.v").alias("first_location"),
+        F.col("_last.v").alias("last_location"),
+    )

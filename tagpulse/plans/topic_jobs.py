@@ -6,9 +6,9 @@ returns a DataFrame.  The same compositions run on a live topic through ``tagpul
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tagpulse.functions.time import utc_day
+from tagpulse.functions.time import utc_day, utc_minute_label
 from tagpulse.operators import filters, records, trends
 from tagpulse.operators.dedupe import drop_resent
 from tagpulse.operators.fill import carry_forward
@@ -152,3 +152,29 @@ def validate_flat_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every single-object JSON post checked against the flat wire format, with the first
     failing check as ``reason``."""
     return validate(landed_topic(spark, base_dir)).select(*KEYS, "valid", "reason")
+
+
+def utc_hour_label(hours_since_epoch):
+    """``yyyy-MM-dd HH:00`` for an hour number counted from the epoch."""
+    return F.concat(F.substring(utc_minute_label(F.timestamp_seconds(hours_since_epoch * 3600)), 1, 13), F.lit(":00"))
+
+
+def hourly_tag_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run-token counts per UTC hour of record time, with the count of the hour before and the
+    change, so rising tags stand out.
+
+    Counts are combined map-side per (tag, hour); the window then orders each tag's hours,
+    at most one row per hour, so even the tracked tag is a small group.
+    """
+    tokens = run_tokens(landed_topic(spark, base_dir), keep=("record_time",))
+    hour_start = F.floor(F.unix_micros(F.col("record_time")) / F.lit(3_600_000_000))
+    counts = tokens.groupBy("tag", hour_start.alias("_hour")).agg(F.count(F.lit(1)).alias("n"))
+    by_tag = Window.partitionBy("tag").orderBy("_hour")
+    previous_n = F.when(F.lag("_hour").over(by_tag) == F.col("_hour") - 1, F.lag("n").over(by_tag)).otherwise(F.lit(0))
+    return counts.select(
+        "tag",
+        utc_hour_label(F.col("_hour")).alias("hour"),
+        "n",
+        previous_n.cast("long").alias("previous_n"),
+        (F.col("n") - previous_n).cast("long").alias("change"),
+    )
