@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tagpulse", description="Run one tagpulse job.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("base_dir", help="folder holding the landed tables")
-    parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--out", help="write the result here as parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master for a local run, for example local[8]")
     parser.add_argument("--work", help="checkpoint and output folder of a streaming job (resumes when reused)")
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {"work": args.work} if args.work and "work" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.base_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)  # refuses an existing folder rather than replacing it
     else:
         result.show(args.show, truncate=False)
     return 0

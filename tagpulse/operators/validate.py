@@ -39,11 +39,12 @@ def wire_format(envelope: DataFrame) -> DataFrame:
 
 def route_wire_formats(envelope: DataFrame, out: str) -> None:
     """Write JSON records, ``key:value`` records and the corrupt records (with their envelope)
-    to ``out/json``, ``out/kv`` and ``out/quarantine``; the rows are formatted once."""
+    to ``out/json``, ``out/kv`` and ``out/quarantine``; the rows are formatted once.  The
+    folders must not exist yet, so a rerun can neither duplicate nor replace earlier output."""
     formatted = wire_format(envelope).persist()
     for name in ("json", "kv"):
-        formatted.where(F.col("format") == name).drop("format").write.mode("append").parquet(os.path.join(out, name))
-    formatted.where(F.col("format") == "corrupt").write.mode("append").parquet(os.path.join(out, "quarantine"))
+        formatted.where(F.col("format") == name).drop("format").write.parquet(os.path.join(out, name))
+    formatted.where(F.col("format") == "corrupt").write.parquet(os.path.join(out, "quarantine"))
     formatted.unpersist()
 
 
@@ -92,10 +93,10 @@ def validate(envelope: DataFrame) -> DataFrame:
 
 def route_validated(envelope: DataFrame, out: str) -> None:
     """Write valid posts to ``out/clean`` and invalid ones, with reason and envelope, to
-    ``out/quarantine``."""
+    ``out/quarantine``.  The folders must not exist yet."""
     checked = validate(envelope).persist()
-    checked.where("valid").drop("reason", "valid").write.mode("append").parquet(os.path.join(out, "clean"))
-    checked.where("NOT valid").write.mode("append").parquet(os.path.join(out, "quarantine"))
+    checked.where("valid").drop("reason", "valid").write.parquet(os.path.join(out, "clean"))
+    checked.where("NOT valid").write.parquet(os.path.join(out, "quarantine"))
     checked.unpersist()
 
 

@@ -1,7 +1,9 @@
 """Running checkpointed streaming queries and keeping idempotent per-batch outputs.
 
-``foreachBatch`` may replay a micro-batch after a failure, so every per-batch output is
-written to its own ``batch_id=N`` folder with overwrite: a replay replaces, never appends.
+``foreachBatch`` may replay a micro-batch after a failure.  Every per-batch output goes to
+its own ``batch_id=N`` folder, and a folder that a completed write already holds (marked by
+``_SUCCESS``) is kept as it is: the replayed batch has the same input and state, so its output
+would be the same.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -48,11 +50,22 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished write left its ``_SUCCESS`` marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, files: int | None = None) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=N``, replacing any earlier attempt."""
+    """Write one micro-batch's rows to ``root/batch_id=N`` once; a replay finds the completed
+    folder and leaves it unchanged."""
+    path = batch_path(root, batch_id)
+    if is_complete(df.sparkSession, path):
+        return
     if files:
         df = df.coalesce(files)
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    df.write.mode("append").parquet(path)
 
 
 def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
