@@ -58,8 +58,8 @@ def rank_tags(counts: DataFrame, count_col: str = "n") -> DataFrame:
 
     A global ``row_number`` would pull every tag into one task.  Instead the counts are
     range-partitioned and sorted in rank order, numbered inside each partition, and shifted
-    by the sizes of the partitions before them; only one row per partition goes to the driver's
-    plan as a broadcast.  The numbered rows are checkpointed so both passes see the same layout.
+    by the sizes of the partitions before them; only a table of one row per partition is
+    broadcast.  The numbered rows are checkpointed so both passes see the same layout.
     """
     checkpoint_root(counts.sparkSession)
     order = rank_order(count_col)
