@@ -31,7 +31,7 @@ from tagpulse.plans.trending import (
 from tagpulse.schemas import ENVELOPE_SCHEMA
 from tagpulse.sources.feed import landed_feed_stream
 from tagpulse.sources.staging import read_staged, stage_rows
-from tagpulse.sources.tables import table_path, work_dir
+from tagpulse.sources.tables import stream_table, table_path, work_dir
 from tagpulse.sources.topic import landed_topic_stream, read_topic
 from tagpulse.streaming import trends
 from tagpulse.streaming.runner import CATCH_UP, read_batches, run_to_end, sink_parquet
@@ -296,7 +296,7 @@ def publish_feed_posts(spark: SparkSession, base_dir: str, topic: str = "posts",
 
 def _search_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base_dir, "search_results")).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", "search_results.parquet").parquet(base_dir)
+    return stream_table(spark, base_dir, "search_results", schema)
 
 
 def publish_posts_of(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.schemas import ENVELOPE_SCHEMA
-from tagpulse.sources.tables import table_path
+from tagpulse.sources.tables import is_directory, stream_table, table_path
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA]
 
@@ -85,6 +85,8 @@ def read_topic(
         raise ValueError("start must be 'earliest' or 'latest'")
     if stream:
         folder, name = _landed_dir_and_filter(location)
+        if name and is_directory(spark, location):
+            folder, name = location, None
         reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if name:
             reader = reader.option("pathGlobFilter", name)
@@ -111,10 +113,7 @@ def landed_topic_stream(
     spark: SparkSession, base_dir: str, table: str = "topic_records", max_files: int | None = None
 ) -> DataFrame:
     """Every landed topic record (all topics), as a file stream."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(base_dir)
+    return stream_table(spark, base_dir, table, ENVELOPE_SCHEMA, max_files)
 
 
 def to_topic_records(messages: DataFrame, topic: str) -> DataFrame:

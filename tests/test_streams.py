@@ -167,3 +167,28 @@ def test_console_sink_runs_every_row(spark, scratch):
     stream = spark.readStream.schema("text string").parquet(source)
     query = run_to_end(sink_console(stream, os.path.join(scratch, "ckpt"), mode="append", trigger=CATCH_UP))
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_filled_ranking_over_several_batches(spark, data_dir, scratch):
+    """Fields carried across micro-batches give the same ranking as one pass in offset order."""
+    import duckdb
+
+    from tagpulse.plans.reference_sql import RUNNING_TRENDING_TAGS_FILLED
+    from tagpulse.plans.stream_jobs import running_trending_tags_filled
+
+    table = os.path.join(data_dir, "sf0.01", "topic_records.parquet")
+    records = spark.read.parquet(table)
+    cuts = records.approxQuantile("offset", [1 / 3, 2 / 3], 0.0)
+    landing = os.path.join(scratch, "landing")
+    edges = [None, *cuts, None]
+    for i in range(3):
+        part = records
+        if edges[i] is not None:
+            part = part.where(F.col("offset") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("offset") <= edges[i + 1])
+        part.coalesce(1).write.mode("append").parquet(os.path.join(landing, "topic_records.parquet"))
+    got = running_trending_tags_filled(spark, landing, work=os.path.join(scratch, "work"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet('{table}')")
+    assert sorted(map(tuple, got.collect())) == sorted(con.execute(RUNNING_TRENDING_TAGS_FILLED).fetchall())
