@@ -192,3 +192,28 @@ def test_filled_ranking_over_several_batches(spark, data_dir, scratch):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet('{table}')")
     assert sorted(map(tuple, got.collect())) == sorted(con.execute(RUNNING_TRENDING_TAGS_FILLED).fetchall())
+
+
+def test_published_messages_match_published_rows(spark, data_dir, scratch):
+    from tagpulse.operators.records import decode_json, decode_kv
+    from tagpulse.plans.stream_jobs import publish_posts_of
+    from tagpulse.streaming.runner import read_batches
+    from pyspark.sql import types as T
+
+    base = os.path.join(data_dir, "sf0.001")
+    schema = T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name in ("key", "value", "topic")])
+    for wire in ("json", "kv"):
+        rows, out = publish_posts_of(spark, base, wire, work=os.path.join(scratch, wire))
+        records = read_batches(spark, os.path.join(out, "records"), schema)
+        assert records.where("key IS NOT NULL OR topic <> 'posts'").count() == 0
+        envelope = records.select(
+            *[F.col(f.name) if f.name in ("key", "value", "topic") else F.lit(None).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA]
+        )
+        decoded = decode_json(envelope, keep=()) if wire == "json" else decode_kv(envelope, "full", keep=())
+        flat = ["created_date", "username", "location", "hashtags", "text"]
+        got = sorted(map(tuple, decoded.select(*flat).collect()))
+        want = rows.select(*flat)
+        if wire == "kv":
+            # Only a location holding a newline differs: full mode keeps its first line.
+            want = want.withColumn("location", F.split("location", "\n").getItem(0))
+        assert got == sorted(map(tuple, want.collect()))
