@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
 
 Each constant computes one job's result from the landed tables registered as views under
-their own names (``topic_records``, ``search_results``).  The tests run them with DuckDB and
+their own names (``topic_records``, ``search_results``).  Timestamps come out as UTC wall-clock
+values without a zone, the form Spark returns them in with a UTC session.  The tests run them with DuckDB and
 compare with the Spark jobs; they are written from the job definitions independently of the
 Spark code, so a shared mistake in an encoder and its decoder cannot cancel out.
 """
@@ -172,7 +173,7 @@ _TAGGED_OMICRON = "len(list_filter(entities.hashtags, lambda h: lower(h.\"text\"
 # --- one constant per job -----------------------------------------------------------------------
 
 DECODE_JSON = f"""
-    SELECT topic, "partition", "offset", record_time, created_date, username, location, hashtags, text, corrupt
+    SELECT topic, "partition", "offset", timezone('UTC', record_time) AS record_time, created_date, username, location, hashtags, text, corrupt
     FROM ({DECODED_JSON_POSTS})
 """
 
@@ -244,12 +245,12 @@ WINDOWED_TRENDING_TAGS = _top_per(
 DECODED_POSTS_FEED = f"""
     SELECT topic, "partition", "offset", created_date,
            try_strptime(substring(created_date, 1, 10), '%Y-%m-%d')::DATE AS created_day,
-           username, location, hashtags, text, record_time
+           username, location, hashtags, text, timezone('UTC', record_time) AS record_time
     FROM ({DECODED_JSON_POSTS})
 """
 
 INGEST_TOPIC_RECORDS = f"""
-    SELECT "partition", "offset", record_time, NOT corrupt AS decoded,
+    SELECT "partition", "offset", timezone('UTC', record_time) AS record_time, NOT corrupt AS decoded,
            created_date, username, location, hashtags, text,
            CASE WHEN corrupt THEN value END AS raw
     FROM ({DECODED_JSON_POSTS})
@@ -257,7 +258,7 @@ INGEST_TOPIC_RECORDS = f"""
 """
 
 SOURCE_TOPIC = """
-    SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+    SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
     FROM topic_records WHERE topic = 'posts'
 """
 
@@ -272,7 +273,7 @@ SPLIT_WIRE_FORMATS = f"""
 """
 
 STREAM_DEDUPE_POSTS = """
-    SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM (
+    SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType" FROM (
         SELECT *, lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", topic, "partition", "offset") AS prev
         FROM topic_records)
     WHERE value IS NULL OR prev IS NULL OR "timestamp" - prev > INTERVAL 24 HOUR
@@ -341,7 +342,7 @@ KV_ROUND_TRIP = f"""
 """
 
 DEDUPE_REFETCHED_POSTS = """
-    SELECT id, first.fetch_id AS fetch_id, first.fetched_at AS fetched_at, first.query AS query,
+    SELECT id, first.fetch_id AS fetch_id, timezone('UTC', first.fetched_at) AS fetched_at, first.query AS query,
            first."location" AS "location", n_fetches
     FROM (
         SELECT id,
