@@ -149,10 +149,18 @@ def approx_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, capacit
 # CSV staging
 
 
-def stage_located_tags_to(spark: SparkSession, base_dir: str, folder: str, checkpoint: str) -> None:
+def stage_located_tags_to(
+    spark: SparkSession, base_dir: str, folder: str, checkpoint: str, trigger: dict | None = None
+) -> None:
+    """Stage located Omicron posts into CSV files in ``folder``.
+
+    The job catches up with every record available now and stops.  A long-running
+    deployment starts ``sources.staging.stage_rows`` with its default trigger of one
+    micro-batch a minute (``streaming.runner.every(60)``) instead.
+    """
     posts = located_tagged_posts(landed_topic_stream(spark, base_dir))
     staged = posts.select("location", "hashtags", utc_minute_label(F.col("record_time")).alias("minute"))
-    run_to_end(stage_rows(staged, folder, checkpoint, trigger=CATCH_UP))
+    run_to_end(stage_rows(staged, folder, checkpoint, trigger=trigger or CATCH_UP))
 
 
 def _staged(spark: SparkSession, base_dir: str, job: str, work: str | None = None) -> str:
