@@ -217,3 +217,16 @@ def test_published_messages_match_published_rows(spark, data_dir, scratch):
             # Only a location holding a newline differs: full mode keeps its first line.
             want = want.withColumn("location", F.split("location", "\n").getItem(0))
         assert got == sorted(map(tuple, want.collect()))
+
+
+def test_staging_on_a_fixed_interval(spark, scratch):
+    from tagpulse.streaming.runner import every
+
+    source = os.path.join(scratch, "src")
+    spark.createDataFrame([("Lima", "['Omicron']", "2024-01-01 10:07")], "location string, hashtags string, minute string").write.parquet(source)
+    stream = spark.readStream.schema("location string, hashtags string, minute string").parquet(source)
+    folder = os.path.join(scratch, "staged")
+    query = stage_rows(stream, folder, os.path.join(scratch, "ckpt"), trigger=every(1))
+    query.processAllAvailable()
+    query.stop()
+    assert [tuple(r) for r in read_staged(spark, folder).collect()] == [("Lima", "['Omicron']", "2024-01-01 10:07")]
