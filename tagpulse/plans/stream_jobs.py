@@ -37,7 +37,7 @@ from tagpulse.streaming import trends
 from tagpulse.streaming.runner import CATCH_UP, read_batches, run_to_end, sink_parquet
 from tagpulse.streaming.dedupe import start_drop_resent
 from tagpulse.streaming.sinks import start_publish, start_routed
-from tagpulse.streaming.stateful import stream_carry_forward
+from tagpulse.streaming.fill import filled_stream, start_carry_forward
 
 KEYS = ("topic", "partition", "offset")
 
@@ -87,22 +87,21 @@ def running_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, work:
 
 
 def running_trending_tags_filled(
-    spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, base_dir: str, k: int = 5, work: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """``running_trending_tags`` with missing fields inherited from the partition's last record.
 
-    Two checkpointed queries: the first fills fields per partition from state and lands the
-    filled records; the second runs the running ranking over what the first landed.  The fill
-    orders each partition's rows of a micro-batch in one task, so micro-batches are capped
-    (``files_per_batch`` landed files; ``maxOffsetsPerTrigger`` on a broker).
+    Two checkpointed queries: the first fills fields per partition, seeded from the last values
+    of earlier micro-batches, and lands the filled records once per batch; the second runs the
+    running ranking over what the first landed.
     """
     root = work or work_dir(spark, "running_trending_tags_filled")
-    filled_dir = os.path.join(root, "filled")
+    fill_out = os.path.join(root, "fill")
     # Only the tag field feeds the ranking, so only it is decoded and carried forward.
     source = landed_topic_stream(spark, base_dir, max_files=files_per_batch)
     posts = decode_kv(source, "segment", keep=KEYS, columns=("hashtags",))
-    run_to_end(sink_parquet(stream_carry_forward(posts, columns=("hashtags",)), filled_dir, os.path.join(root, "fill_checkpoint")))
-    filled = spark.readStream.schema(posts.schema).parquet(filled_dir)
+    run_to_end(start_carry_forward(posts, fill_out, os.path.join(root, "fill_checkpoint"), columns=("hashtags",)))
+    filled = filled_stream(spark, fill_out, posts.schema)
     out = os.path.join(root, "out")
     tokens = running_tokens(None, RUNNING_NEEDLES, kv_posts=filled)
     run_to_end(trends.start_running_counts(tokens, out, os.path.join(root, "rank_checkpoint"), k=k))

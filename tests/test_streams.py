@@ -188,7 +188,9 @@ def test_filled_ranking_over_several_batches(spark, data_dir, scratch):
         if edges[i + 1] is not None:
             part = part.where(F.col("offset") <= edges[i + 1])
         part.coalesce(1).write.mode("append").parquet(os.path.join(landing, "topic_records.parquet"))
-    got = running_trending_tags_filled(spark, landing, work=os.path.join(scratch, "work"))
+    got = running_trending_tags_filled(spark, landing, work=os.path.join(scratch, "work"), files_per_batch=1)
+    fill_batches = os.listdir(os.path.join(scratch, "work", "fill", "last"))
+    assert len([b for b in fill_batches if b.startswith("batch_id=")]) == 3
     con = duckdb.connect()
     con.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet('{table}')")
     assert sorted(map(tuple, got.collect())) == sorted(con.execute(RUNNING_TRENDING_TAGS_FILLED).fetchall())
