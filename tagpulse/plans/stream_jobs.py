@@ -111,7 +111,9 @@ def running_trending_tags_filled(
 def per_batch_top_tags(spark: SparkSession, base_dir: str, k: int = 5, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """One top-``k`` ranking per micro-batch of newly arrived records: (batch_id, rank, tag, n)."""
     out, checkpoint = _dirs(spark, "per_batch_top_tags", work)
-    posts = located_tagged_posts(landed_topic_stream(spark, base_dir, max_files=files_per_batch))
+    posts = located_tagged_posts(
+        landed_topic_stream(spark, base_dir, max_files=files_per_batch), columns=("location", "hashtags")
+    )
     tokens = explode_runs(posts, "hashtags")
     run_to_end(trends.start_per_batch_top_tags(tokens, out, checkpoint, k))
     return trends.per_batch_rankings(spark, out)
@@ -121,7 +123,7 @@ def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, work:
     """Top ``k`` tokens per UTC creation day among located Omicron posts; records arriving
     24 hours or more after their creation minute are late and ignored."""
     out, checkpoint = _dirs(spark, "windowed_trending_tags", work)
-    posts = located_tagged_posts(landed_topic_stream(spark, base_dir))
+    posts = located_tagged_posts(landed_topic_stream(spark, base_dir), columns=("created_date", "location", "hashtags"))
     created = F.when(
         F.col("created_date").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"),
         F.try_to_timestamp(F.concat(F.col("created_date"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm Z")),
@@ -157,7 +159,7 @@ def stage_located_tags_to(
     deployment starts ``sources.staging.stage_rows`` with its default trigger of one
     micro-batch a minute (``streaming.runner.every(60)``) instead.
     """
-    posts = located_tagged_posts(landed_topic_stream(spark, base_dir))
+    posts = located_tagged_posts(landed_topic_stream(spark, base_dir), columns=("location", "hashtags"))
     staged = posts.select("location", "hashtags", utc_minute_label(F.col("record_time")).alias("minute"))
     run_to_end(stage_rows(staged, folder, checkpoint, trigger=trigger or CATCH_UP))
 
