@@ -104,6 +104,7 @@ def test_normalize_timestamp(spark):
 
 
 def test_json_decode_marks_undecodable_payloads(spark):
+    # Made-up payloads for the test, corrupted on purpose: cut-off JSON, invalid UTF-8 and so on.
     payloads = [
         '{"Created_date": "2024-01-01 10:07", "Username": "u", "User_location": null, "Hashtags": ["a", "b"], "Text": 5}',
         "Created_date:2024-01-01 10:07\nUsername:u\n\n",
@@ -124,6 +125,7 @@ def test_json_decode_marks_undecodable_payloads(spark):
 
 
 def test_json_round_trip_keeps_every_character(spark):
+    # Made-up text for the test.
     text = 'é "quoted" line\nnext \\ back \U0001F600 東京'
     flat = spark.createDataFrame([("2024-01-01 10:07", "u", "  padded, x ", "['a']", text)], "created_date string, username string, location string, hashtags string, text string")
     value = records.encode_json(flat)
@@ -133,6 +135,7 @@ def test_json_round_trip_keeps_every_character(spark):
 
 
 def test_kv_segment_and_full_modes(spark):
+    # Made-up key:value posts for the test; the second hides a tag line inside its text.
     sample = "Created_date:2024-01-01 10:07\nUsername:user_8\nUser_location:Lima\nHashtags:['Spark', 'Big_Data']\nText:RT @user_2: hello\n\n"
     override = "Created_date:2024-01-01 10:07\nUsername:u\nUser_location:Lima\nHashtags:['Real']\nText:first line\nHashtags:spark\n\n"
     env = envelope(spark, [sample, override, None, '{"Hashtags": "x"}'])

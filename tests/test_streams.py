@@ -70,6 +70,7 @@ def test_running_counts_equal_batch_counts_over_restarts(spark, data_dir, scratc
 
 
 def test_csv_staging_round_trip_is_exact(spark, scratch):
+    # Made-up staging rows for the test, with the awkward values CSV must survive.
     rows = [
         ("  padded  ", "['a', 'b']", "2024-01-01 10:07"),
         ("comma, city", 'say "hi"', "2024-01-01 10:08"),
