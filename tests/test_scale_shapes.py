@@ -39,3 +39,33 @@ def test_distributed_rank_matches_global_order(spark):
     ranked = [(r["rank"], r["tag"], r["n"]) for r in rank_tags(counts).collect()]
     expected = sorted(((r["tag"], r["n"]) for r in counts.collect()), key=lambda x: (x[1], x[0]), reverse=True)
     assert sorted(ranked) == [(i + 1, t, n) for i, (t, n) in enumerate(expected)]
+
+
+def executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, data_dir):
+    from tests.jobs import job
+
+    plan = executed_plan(job("top_tags_per_location")(spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "partial_count" in plan
+
+
+def test_global_rank_has_no_single_partition_window(spark, data_dir):
+    from tests.jobs import job
+
+    plan = executed_plan(job("rank_tags")(spark, os.path.join(data_dir, "sf0.001")))
+    # No row_number over all tags; the only single-partition step is the per-partition offsets table.
+    assert "row_number" not in plan
+    assert "HashAggregate(keys=[_part" in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_search_jobs_read_only_needed_columns(spark, data_dir):
+    from tests.jobs import job
+
+    plan = executed_plan(job("search_keyword")(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ReadSchema: struct<id:bigint,text:string>" in plan or "ReadSchema: struct<fetch_id:bigint,id:bigint,text:string>" in plan
