@@ -1,10 +1,15 @@
 """Dropping re-sent payloads from a topic stream.
 
 Each micro-batch is deduplicated with the bucketed batch rule (``operators.dedupe.drop_resent``)
-against its own rows plus a state table holding, for every payload seen within the window, the
-time of its latest copy.  The state is pruned by a record-time watermark (the latest record
-time minus the window), so it holds one window of traffic at most, and is written per batch id
-so a replayed batch reads the same state again.
+against its own rows plus the copies remembered from earlier micro-batches.
+
+The memory is incremental: every micro-batch writes only its own summary, one row per payload
+it holds (the digest and the latest copy's timestamp, topic, partition and offset), plus a
+one-row clock holding the largest record time seen so far.  A micro-batch reads the summaries
+of earlier batches whose copies are no older than the clock minus the window (a record-time
+watermark), keeps only the payloads it holds itself, and never rewrites what earlier batches
+wrote.  So each micro-batch writes in proportion to its own size, not to the window, and a
+replayed batch reads exactly the same memory again.
 """
 
 from __future__ import annotations
@@ -18,12 +23,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.operators.dedupe import drop_resent, payload_digest
-from tagpulse.streaming.runner import CATCH_UP, read_batch, write_batch
+from tagpulse.streaming.runner import CATCH_UP, read_batch, read_batches, write_batch
 
-# Per remembered payload: its digest and the time of its latest copy.
-STATE_SCHEMA = T.StructType(
-    [T.StructField("_key", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]
+# Per payload and micro-batch: its digest and the position of its latest copy in that batch.
+SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("_key", T.BinaryType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
 )
+# Largest record time seen up to and including a micro-batch, in microseconds.
+CLOCK_SCHEMA = T.StructType([T.StructField("horizon", T.LongType())])
 
 
 def start_drop_resent(
@@ -37,10 +50,12 @@ def start_drop_resent(
     before them; kept rows go to ``out/kept/batch_id=N``.
 
     Within a micro-batch the rule is exact.  Across micro-batches a copy is compared with the
-    latest earlier copy remembered in state.
+    latest copy of each earlier micro-batch that is still inside the record-time watermark.
     """
     columns = records.columns
-    kept_root, state_root = os.path.join(out, "kept"), os.path.join(out, "state")
+    kept_root = os.path.join(out, "kept")
+    seen_root, clock_root = os.path.join(out, "state", "seen"), os.path.join(out, "state", "clock")
+    window_micros = within_seconds * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -49,12 +64,20 @@ def start_drop_resent(
             .withColumn("_key", payload_digest(F.col("value")))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        state = read_batch(spark, state_root, batch_id - 1, STATE_SCHEMA) if batch_id else None
+        clock = read_batch(spark, clock_root, batch_id - 1, CLOCK_SCHEMA) if batch_id else None
+        previous = clock.first() if clock is not None else None
+        previous = previous[0] if previous is not None else None
         rows = batch
-        if state is not None:
-            remembered = state.select(
+        if batch_id:
+            seen = read_batches(spark, seen_root, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+            if previous is not None:
+                # A literal bound, so it reaches the parquet scan as a pushed filter.
+                seen = seen.where(F.col("timestamp") >= F.timestamp_micros(F.lit(previous - window_micros)))
+            # Only payloads this batch holds matter; AQE broadcasts the key side when it is small.
+            seen = seen.join(batch.select("_key").where(F.col("_key").isNotNull()), "_key", "left_semi")
+            remembered = seen.select(
                 *[
-                    F.col(c) if c == "timestamp" else F.lit(None).cast(records.schema[c].dataType).alias(c)
+                    F.col(c) if c in SEEN_SCHEMA.fieldNames() else F.lit(None).cast(records.schema[c].dataType).alias(c)
                     for c in columns
                 ],
                 F.lit(True).alias("_remembered"),
@@ -63,11 +86,13 @@ def start_drop_resent(
             rows = remembered.unionByName(batch)
         kept = drop_resent(rows, within_seconds, key="_key").where(~F.col("_remembered")).select(*columns)
         write_batch(kept, kept_root, batch_id)
-        latest = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("timestamp").alias("timestamp"))
-        horizon = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        if horizon is not None:
-            latest = latest.where(F.unix_micros("timestamp") >= F.lit(horizon - within_seconds * 1_000_000))
-        write_batch(latest, state_root, batch_id)
+        latest = F.max(F.struct("timestamp", "topic", "partition", "offset")).alias("_latest")
+        summary = batch.where(F.col("_key").isNotNull()).groupBy("_key").agg(latest).select("_key", "_latest.*")
+        write_batch(summary, seen_root, batch_id)
+        horizon = batch.agg(F.max(F.unix_micros("timestamp")).alias("horizon"))
+        if clock is not None:
+            horizon = horizon.unionByName(clock).agg(F.max("horizon").alias("horizon"))
+        write_batch(horizon, clock_root, batch_id, files=1)
         batch.unpersist()
 
     return (

@@ -233,3 +233,79 @@ def test_staging_on_a_fixed_interval(spark, scratch):
     query.processAllAvailable()
     query.stop()
     assert [tuple(r) for r in read_staged(spark, folder).collect()] == [("Lima", "['Omicron']", "2024-01-01 10:07")]
+
+
+def resent_model(rows, within):
+    """Plain-Python statement of the re-send rule: order by (timestamp, topic, partition,
+    offset); drop a row when any earlier row has the same non-null value at most ``within``
+    before it."""
+    order = sorted(rows, key=lambda r: (r[5], r[2], r[3], r[4]))
+    kept = []
+    for i, row in enumerate(order):
+        earlier = order[:i]
+        if row[1] is None or not any(o[1] == row[1] and row[5] - within <= o[5] <= row[5] for o in earlier):
+            kept.append(row)
+    return kept
+
+
+def test_stream_dedupe_over_several_batches_matches_the_rule(spark, scratch):
+    from tagpulse.streaming.dedupe import start_drop_resent
+    from tagpulse.streaming.runner import read_batches
+
+    t0 = dt.datetime(2024, 1, 1)
+    hour = dt.timedelta(hours=1)
+
+    def row(value, at, offset, partition=0):
+        return (None, value, "posts", partition, offset, at, 0)
+
+    # Made-up payloads, one landed file per micro-batch in record-time order.
+    batches = [
+        [
+            row(b"a", t0, 0),
+            row(b"a", t0 + hour, 1),
+            row(None, t0 + 2 * hour, 2),
+            row(None, t0 + 2 * hour, 2),
+            row(b"b", t0 + 3 * hour, 0, partition=1),
+            row(b"c", t0 + 4 * hour, 3),
+            row(b"c", t0 + 4 * hour, 3),
+        ],
+        [
+            row(b"c", t0 + 20 * hour, 4),
+            row(b"a", t0 + 25 * hour, 5),
+            row(b"b", t0 + 27 * hour + dt.timedelta(seconds=1), 1, partition=1),
+        ],
+        [
+            row(b"d", t0 + 50 * hour, 9),
+            row(b"c", t0 + 50 * hour, 8),
+            row(b"a", t0 + 49 * hour, 6),
+            row(b"d", t0 + 50 * hour, 7),
+            row(None, t0 + 51 * hour, 10),
+        ],
+    ]
+    landing = os.path.join(scratch, "landing")
+    for i, rows in enumerate(batches):
+        land(spark.createDataFrame(rows, ENVELOPE_SCHEMA), landing, f"b{i}")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_to_end(start_drop_resent(stream_of(spark, landing), out, ckpt))
+    got = [tuple(r) for r in read_batches(spark, os.path.join(out, "kept"), ENVELOPE_SCHEMA).drop("batch_id").collect()]
+    want = resent_model([r for rows in batches for r in rows], 24 * hour)
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert [r[1] for r in sorted(want, key=lambda r: (r[5], r[4]))] == [b"a", None, None, b"b", b"c", b"b", b"d", b"c", None]
+    # Each micro-batch wrote only its own summary.
+    seen = spark.read.parquet(os.path.join(out, "state", "seen"))
+    assert sorted(r["batch_id"] for r in seen.groupBy("batch_id").count().collect()) == [0, 1, 2]
+
+
+def test_stream_dedupe_by_record_time_equals_batch_dedupe(spark, data_dir, scratch):
+    from tagpulse.operators.dedupe import drop_resent
+    from tagpulse.streaming.dedupe import start_drop_resent
+    from tagpulse.streaming.runner import read_batches
+
+    landing = os.path.join(scratch, "landing")
+    records = land_by_record_time(spark, data_dir, landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_to_end(start_drop_resent(stream_of(spark, landing), out, ckpt))
+    got = read_batches(spark, os.path.join(out, "kept"), ENVELOPE_SCHEMA).drop("batch_id")
+    want = drop_resent(records)
+    assert got.count() == want.count() < records.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
