@@ -5,11 +5,12 @@ against its own rows plus the copies remembered from earlier micro-batches.
 
 The memory is incremental: every micro-batch writes only its own summary, one row per payload
 it holds (the digest and the latest copy's timestamp, topic, partition and offset), plus a
-one-row clock holding the largest record time seen so far.  A micro-batch reads the summaries
-of earlier batches whose copies are no older than the clock minus the window (a record-time
-watermark), keeps only the payloads it holds itself, and never rewrites what earlier batches
-wrote.  So each micro-batch writes in proportion to its own size, not to the window, and a
-replayed batch reads exactly the same memory again.
+small clock listing the micro-batches whose latest record time is still inside the window of
+the largest record time seen (a record-time watermark).  A micro-batch reads only the summaries
+of those live batches, drops copies older than the watermark, keeps only the payloads it holds
+itself, and never rewrites what earlier batches wrote.  So each micro-batch writes in
+proportion to its own size, reads one window of summaries, and lists no folder of batches that
+have left the window; a replayed batch reads exactly the same memory again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.operators.dedupe import drop_resent, payload_digest
-from tagpulse.streaming.runner import CATCH_UP, read_batch, read_batches, write_batch
+from tagpulse.streaming.runner import CATCH_UP, batch_path, read_batch, read_batches, write_batch
 
 # Per payload and micro-batch: its digest and the position of its latest copy in that batch.
 SEEN_SCHEMA = T.StructType(
@@ -35,8 +36,9 @@ SEEN_SCHEMA = T.StructType(
         T.StructField("offset", T.LongType()),
     ]
 )
-# Largest record time seen up to and including a micro-batch, in microseconds.
-CLOCK_SCHEMA = T.StructType([T.StructField("horizon", T.LongType())])
+# Micro-batches still inside the window after a batch: each one's latest record time in
+# microseconds.  One row per trigger within the window, whatever the data volume.
+CLOCK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("last", T.LongType())])
 
 
 def start_drop_resent(
@@ -65,14 +67,18 @@ def start_drop_resent(
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         clock = read_batch(spark, clock_root, batch_id - 1, CLOCK_SCHEMA) if batch_id else None
-        previous = clock.first() if clock is not None else None
-        previous = previous[0] if previous is not None else None
+        live = [(r["batch_id"], r["last"]) for r in clock.collect()] if clock is not None else []
         rows = batch
-        if batch_id:
-            seen = read_batches(spark, seen_root, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
-            if previous is not None:
-                # A literal bound, so it reaches the parquet scan as a pushed filter.
-                seen = seen.where(F.col("timestamp") >= F.timestamp_micros(F.lit(previous - window_micros)))
+        seen = None
+        if live:
+            horizon = max(last for _, last in live)
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(*[batch_path(seen_root, b) for b, _ in live])
+            # A literal bound, so it reaches the parquet scan as a pushed filter.
+            seen = seen.where(F.col("timestamp") >= F.timestamp_micros(F.lit(horizon - window_micros)))
+        elif batch_id and clock is None:
+            # No clock for the previous batch: fall back to every earlier summary.
+            seen = read_batches(spark, seen_root, SEEN_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
+        if seen is not None:
             # Only payloads this batch holds matter; AQE broadcasts the key side when it is small.
             seen = seen.join(batch.select("_key").where(F.col("_key").isNotNull()), "_key", "left_semi")
             remembered = seen.select(
@@ -89,10 +95,13 @@ def start_drop_resent(
         latest = F.max(F.struct("timestamp", "topic", "partition", "offset")).alias("_latest")
         summary = batch.where(F.col("_key").isNotNull()).groupBy("_key").agg(latest).select("_key", "_latest.*")
         write_batch(summary, seen_root, batch_id)
-        horizon = batch.agg(F.max(F.unix_micros("timestamp")).alias("horizon"))
-        if clock is not None:
-            horizon = horizon.unionByName(clock).agg(F.max("horizon").alias("horizon"))
-        write_batch(horizon, clock_root, batch_id, files=1)
+        last = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        if last is not None:
+            live = [*live, (batch_id, last)]
+        if live:
+            horizon = max(x for _, x in live)
+            live = [(b, x) for b, x in live if x >= horizon - window_micros]
+        write_batch(spark.createDataFrame(live, CLOCK_SCHEMA), clock_root, batch_id, files=1)
         batch.unpersist()
 
     return (

@@ -294,6 +294,9 @@ def test_stream_dedupe_over_several_batches_matches_the_rule(spark, scratch):
     # Each micro-batch wrote only its own summary.
     seen = spark.read.parquet(os.path.join(out, "state", "seen"))
     assert sorted(r["batch_id"] for r in seen.groupBy("batch_id").count().collect()) == [0, 1, 2]
+    # After the last batch (latest record at hour 51) only batches ending within 24 hours stay live.
+    clock = spark.read.parquet(os.path.join(out, "state", "clock", "batch_id=2"))
+    assert sorted(r["batch_id"] for r in clock.collect()) == [1, 2]
 
 
 def test_stream_dedupe_by_record_time_equals_batch_dedupe(spark, data_dir, scratch):
