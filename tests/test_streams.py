@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tagpulse.operators.records import encode_kv
@@ -92,9 +94,9 @@ def test_csv_staging_round_trip_is_exact(spark, scratch):
     assert sorted(back, key=repr) == sorted(rows, key=repr)
 
 
-def land_by_record_time(spark, data_dir, folder, parts=3):
+def land_by_record_time(spark, data_dir, folder, parts=3, tables="sf0.01"):
     """Topic records split into ``parts`` files by record time, as a live topic delivers them."""
-    records = spark.read.parquet(os.path.join(data_dir, "sf0.01", "topic_records.parquet"))
+    records = spark.read.parquet(os.path.join(data_dir, tables, "topic_records.parquet"))
     ordered = records.withColumn("_s", F.unix_micros("timestamp"))
     cuts = ordered.approxQuantile("_s", [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *cuts, None]
@@ -299,13 +301,14 @@ def test_stream_dedupe_over_several_batches_matches_the_rule(spark, scratch):
     assert sorted(r["batch_id"] for r in clock.collect()) == [1, 2]
 
 
-def test_stream_dedupe_by_record_time_equals_batch_dedupe(spark, data_dir, scratch):
+@pytest.mark.parametrize("tables, parts", [("sf0.01", 3), ("odd", 4)])
+def test_stream_dedupe_by_record_time_equals_batch_dedupe(spark, data_dir, scratch, tables, parts):
     from tagpulse.operators.dedupe import drop_resent
     from tagpulse.streaming.dedupe import start_drop_resent
     from tagpulse.streaming.runner import read_batches
 
     landing = os.path.join(scratch, "landing")
-    records = land_by_record_time(spark, data_dir, landing)
+    records = land_by_record_time(spark, data_dir, landing, parts, tables)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_to_end(start_drop_resent(stream_of(spark, landing), out, ckpt))
     got = read_batches(spark, os.path.join(out, "kept"), ENVELOPE_SCHEMA).drop("batch_id")
