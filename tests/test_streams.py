@@ -283,22 +283,31 @@ def test_stream_dedupe_over_several_batches_matches_the_rule(spark, scratch):
             row(b"d", t0 + 50 * hour, 7),
             row(None, t0 + 51 * hour, 10),
         ],
+        # Landed after a restart: d exactly 24 hours after its last copy, c 25 hours after.
+        [
+            row(b"d", t0 + 74 * hour, 11),
+            row(b"c", t0 + 75 * hour, 12),
+        ],
     ]
     landing = os.path.join(scratch, "landing")
-    for i, rows in enumerate(batches):
+    for i, rows in enumerate(batches[:3]):
         land(spark.createDataFrame(rows, ENVELOPE_SCHEMA), landing, f"b{i}")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_to_end(start_drop_resent(stream_of(spark, landing), out, ckpt))
+    # After batch 2 (latest record at hour 51) only batches ending within 24 hours stay live.
+    clock = spark.read.parquet(os.path.join(out, "state", "clock", "batch_id=2"))
+    assert sorted(r["batch_id"] for r in clock.collect()) == [1, 2]
+    land(spark.createDataFrame(batches[3], ENVELOPE_SCHEMA), landing, "b3")
+    run_to_end(start_drop_resent(stream_of(spark, landing), out, ckpt))
     got = [tuple(r) for r in read_batches(spark, os.path.join(out, "kept"), ENVELOPE_SCHEMA).drop("batch_id").collect()]
     want = resent_model([r for rows in batches for r in rows], 24 * hour)
     assert sorted(got, key=repr) == sorted(want, key=repr)
-    assert [r[1] for r in sorted(want, key=lambda r: (r[5], r[4]))] == [b"a", None, None, b"b", b"c", b"b", b"d", b"c", None]
+    assert [r[1] for r in sorted(want, key=lambda r: (r[5], r[4]))] == [b"a", None, None, b"b", b"c", b"b", b"d", b"c", None, b"c"]
     # Each micro-batch wrote only its own summary.
     seen = spark.read.parquet(os.path.join(out, "state", "seen"))
-    assert sorted(r["batch_id"] for r in seen.groupBy("batch_id").count().collect()) == [0, 1, 2]
-    # After the last batch (latest record at hour 51) only batches ending within 24 hours stay live.
-    clock = spark.read.parquet(os.path.join(out, "state", "clock", "batch_id=2"))
-    assert sorted(r["batch_id"] for r in clock.collect()) == [1, 2]
+    assert sorted(r["batch_id"] for r in seen.groupBy("batch_id").count().collect()) == [0, 1, 2, 3]
+    clock = spark.read.parquet(os.path.join(out, "state", "clock", "batch_id=3"))
+    assert sorted(r["batch_id"] for r in clock.collect()) == [2, 3]
 
 
 @pytest.mark.parametrize("tables, parts", [("sf0.01", 3), ("odd", 4)])
