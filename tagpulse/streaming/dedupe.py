@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +41,15 @@ SEEN_SCHEMA = T.StructType(
 CLOCK_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("last", T.LongType())])
 
 
+def live_summaries(spark: SparkSession, seen_root: str, live: list[tuple[int, int]], window_micros: int) -> DataFrame:
+    """Payload summaries of the ``live`` micro-batches (pairs of batch id and latest record time)
+    whose copies are no older than the latest record time minus the window."""
+    horizon = max(last for _, last in live)
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(*[batch_path(seen_root, b) for b, _ in live])
+    # A literal bound, so it reaches the parquet scan as a pushed filter.
+    return seen.where(F.col("timestamp") >= F.timestamp_micros(F.lit(horizon - window_micros)))
+
+
 def start_drop_resent(
     records: DataFrame,
     out: str,
@@ -71,10 +80,7 @@ def start_drop_resent(
         rows = batch
         seen = None
         if live:
-            horizon = max(last for _, last in live)
-            seen = spark.read.schema(SEEN_SCHEMA).parquet(*[batch_path(seen_root, b) for b, _ in live])
-            # A literal bound, so it reaches the parquet scan as a pushed filter.
-            seen = seen.where(F.col("timestamp") >= F.timestamp_micros(F.lit(horizon - window_micros)))
+            seen = live_summaries(spark, seen_root, live, window_micros)
         elif batch_id and clock is None:
             # No clock for the previous batch: fall back to every earlier summary.
             seen = read_batches(spark, seen_root, SEEN_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")

@@ -69,3 +69,24 @@ def test_search_jobs_read_only_needed_columns(spark, data_dir):
 
     plan = executed_plan(job("search_keyword")(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<id:bigint,text:string>" in plan or "ReadSchema: struct<fetch_id:bigint,id:bigint,text:string>" in plan
+
+
+def test_dedupe_memory_reads_only_live_batches_within_the_window(spark, scratch):
+    import datetime as dt
+
+    from tagpulse.streaming.dedupe import SEEN_SCHEMA, live_summaries
+    from tagpulse.streaming.runner import batch_path
+
+    root = os.path.join(scratch, "seen")
+    day = dt.datetime(2024, 1, 1)
+    for b in range(4):
+        rows = [(bytes([b]), day + dt.timedelta(hours=12 * b), "posts", 0, b)]
+        spark.createDataFrame(rows, SEEN_SCHEMA).write.parquet(batch_path(root, b))
+    hour = 3_600_000_000
+    start = int(day.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    # Batches 2 and 3 are live; the latest record is at hour 36, so the window starts at hour 12.
+    seen = live_summaries(spark, root, [(2, start + 24 * hour), (3, start + 36 * hour)], 24 * hour)
+    folders = {os.path.basename(os.path.dirname(f)) for f in seen.inputFiles()}
+    assert folders == {"batch_id=2", "batch_id=3"}
+    assert "GreaterThanOrEqual(timestamp" in seen._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["offset"] for r in seen.collect()) == [2, 3]
