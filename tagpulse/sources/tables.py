@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +46,19 @@ def stream_table(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage that every executor sees.  Only a local-mode
-    session without the setting gets a fresh local folder, which is then recorded as the
-    session's checkpoint directory.
+    Without the setting, the folder is ``/tmp/tagpulse`` on Hadoop's default file system, whatever
+    the master is, and is then recorded as the session's checkpoint directory.  A cluster whose
+    default file system is each machine's own disk has no shared folder to fall back on, so there
+    the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        jvm = sc._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if fs.getScheme() == "file" and not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tagpulse-")
+        root = jvm.org.apache.hadoop.fs.Path("/tmp/tagpulse").makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
