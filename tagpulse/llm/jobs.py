@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, packing
+from tagpulse.llm import grammar, packing, secret_scan
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
@@ -25,3 +25,25 @@ def token_grammars(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 2,048 tokens."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"), default_tokenizer())
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets per document: counts by pattern, all spans, and a digest of the pattern spans.
+
+    A span reads ``kind:start:end``; spans are joined by commas, in order of start and kind.
+    """
+    scanned = secret_scan.scan_secrets(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    patterns = ["assign", "access", "hex"]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        *[count(k) for k in patterns],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(patterns))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -27,6 +28,7 @@ class WordIds(dict):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
+        self.bpe = self.tokenizer.model.tokenize
         self.fast = self._splits_like_parts()
         byte_level = self.tokenizer.pre_tokenizer
         letters = [chr(c) for c in range(0xC0, 0x100) if chr(c) not in "×÷"]
@@ -53,15 +55,16 @@ class WordIds(dict):
         if len(self) >= self.limit:
             self.clear()
         if self.fast and "<|" not in piece and _PLAIN.fullmatch(piece):
-            parts = _PARTS.findall(piece.lower())
-            if parts == [piece]:
-                ids = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.spelling))]
-                value = b"".join([i.to_bytes(4, "little") for i in ids])
-            else:
+            low = piece.lower()
+            parts = _PARTS.findall(low)
+            if len(parts) > 1:
                 value = b"".join([self[p] for p in parts])
+            elif low != piece and low in self:
+                value = self[low]
+            else:
+                value = array("I", [t.id for t in self.bpe(low.translate(self.spelling))]).tobytes()
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            value = b"".join([i.to_bytes(4, "little") for i in ids])
+            value = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) <= 64:
             self[piece] = value
         return value
