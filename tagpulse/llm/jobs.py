@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, packing, secret_scan
+from tagpulse.llm import grammar, packing, secret_scan, vector_dedup, vector_search
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
@@ -47,3 +47,14 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(patterns))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest embeddings to every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return vector_search.search(vectors, F.col("vec_id") % 100 == 0)
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links of at least 0.93 cosine between equally labelled embeddings, with one row kept per component."""
+    return vector_dedup.link_vectors(read_table(spark, base_dir, "embeddings"))
