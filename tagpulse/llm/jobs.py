@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, packing, secret_scan, vector_dedup, vector_search
+from tagpulse.llm import grammar, packing, passages, secret_scan, vector_dedup, vector_search, words
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
@@ -58,3 +58,22 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links of at least 0.93 cosine between equally labelled embeddings, with one row kept per component."""
     return vector_dedup.link_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words per document, and how many go because an earlier document holds the same 50 words in a row."""
+    documents = read_table(spark, base_dir, "documents")
+    text = words.words(F.col("text"))
+    whole = documents.select(
+        "doc_id",
+        F.md5("text").alias("text_md5"),
+        F.size(text).cast("long").alias("n_words"),
+        F.sha2(F.array_join(text, " "), 256).alias("whole_sha256"),
+    )
+    cut = passages.shortened_documents(documents).select("doc_id", "text_md5", "n_removed", F.sha2("kept", 256).alias("cut_sha256"))
+    return whole.join(cut, ["doc_id", "text_md5"], "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"),
+    )
