@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, packing, passages, secret_scan, vector_dedup, vector_search, words
+from tagpulse.llm import grammar, minhash, packing, passages, secret_scan, vector_dedup, vector_search, words
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
@@ -77,3 +77,9 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each document belongs to, and which document stands for it."""
+    groups = minhash.duplicate_groups(read_table(spark, base_dir, "documents"))
+    return groups.select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
