@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, minhash, packing, passages, secret_scan, vector_dedup, vector_search, words
+from tagpulse.llm import grammar, minhash, packing, passages, quality, secret_scan, vector_dedup, vector_search, words
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
@@ -83,3 +83,14 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to, and which document stands for it."""
     groups = minhash.duplicate_groups(read_table(spark, base_dir, "documents"))
     return groups.select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of the documents labelled as good and not toxic."""
+    return labels.where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of each document under its language's model of trusted text, and whether it passes."""
+    labels = read_table(spark, base_dir, "labels")
+    return quality.score_quality(read_table(spark, base_dir, "documents"), trusted_documents(labels))
