@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, minhash, packing, passages, quality, secret_scan, vector_dedup, vector_search, words
+from tagpulse.llm import grammar, minhash, mixing, packing, passages, quality, secret_scan, vector_dedup, vector_search, words
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
@@ -94,3 +94,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of each document under its language's model of trusted text, and whether it passes."""
     labels = read_table(spark, base_dir, "labels")
     return quality.score_quality(read_table(spark, base_dir, "documents"), trusted_documents(labels))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in a mix of the sources, each weighted by the square root of its size."""
+    return mixing.mix_sources(read_table(spark, base_dir, "documents").select("doc_id", "source"))
