@@ -130,11 +130,8 @@ def duplicate_groups(
     members = stored(buckets.join(leaders, ["band", "key"]), "buckets")
     known = firsts.select("doc_id", "text_md5", "signature")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """Of ``pairs(doc_id, leader)``, those whose texts are similar enough."""
-        sides = [known.select(F.col("doc_id").alias(c), F.col("signature").alias(f"{c}_signature")) for c in ("doc_id", "leader")]
-        near = pairs.join(sides[0], "doc_id").join(sides[1], "leader").mapInArrow(promising, "doc_id long, leader long")
-        near = stored(near, f"{name}-near")
+    def verified(near: DataFrame, name: str) -> DataFrame:
+        """Of the stored ``near(doc_id, leader)``, the pairs whose texts are similar enough."""
         # Each leader's text comes first in its group and is held while the others pass by.
         sizes = near.groupBy("leader").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("groups"))
         own = sizes.select("leader", F.col("leader").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
@@ -145,10 +142,11 @@ def duplicate_groups(
         read = read.repartition("leader", "group").sortWithinPartitions("leader", "group", "is_member")
         return stored(read.select("leader", "group", "doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(compared, "a long, b long"), name)
 
+    registers = bands * rows
+    # Seven standard deviations below the threshold: an estimate that no similar pair falls under.
+    least = threshold - 7 * (threshold * (1 - threshold) / registers) ** 0.5
+
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Seven standard deviations below the threshold: an estimate that no similar pair falls under.
-        registers = bands * rows
-        least = threshold - 7 * (threshold * (1 - threshold) / registers) ** 0.5
         for batch in batches:
             left, right = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, registers)
@@ -172,16 +170,52 @@ def duplicate_groups(
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
     # First each document meets the smallest of each bucket, so a group of copies costs one comparison each.
-    links = verified(members.where("doc_id <> leader").select("doc_id", "leader").distinct(), "links")
+    pairs = members.where("doc_id <> leader").select("doc_id", "leader").distinct()
+    sides = [known.select(F.col("doc_id").alias(c), F.col("signature").alias(f"{c}_signature")) for c in ("doc_id", "leader")]
+    near = pairs.join(sides[0], "doc_id").join(sides[1], "leader").mapInArrow(promising, "doc_id long, leader long")
+    links = verified(stored(near, "near"), "links")
     groups = connected_components(links)
-    # Then those that a bucket still holds in separate groups meet each other.
-    placed = members.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    placed = placed.select("band", "key", "leader", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed_buckets = placed.where("doc_id <> leader").groupBy("band", "key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = stored(placed.where("doc_id <> leader").join(mixed_buckets.select("band", "key"), ["band", "key"]), "rest")
-    other = rest.select("band", "key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    pairs = rest.join(other, ["band", "key"]).where("other < doc_id AND component <> other_component")
-    late = verified(pairs.select("doc_id", F.col("other").alias("leader")).distinct(), "late-links")
+    # Then those that a bucket still holds in separate groups meet each other, by signature within the
+    # bucket's tasks.  Crowded buckets are dealt out in pairs of parts.
+    placed = members.where("doc_id <> leader").join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    placed = placed.select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    parted = placed.groupBy("band", "key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / group_rows).cast("int").alias("parts")
+    )
+    rest = placed.join(parted.where("x < y").select("band", "key", "parts"), ["band", "key"])
+    rest = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rest = rest.withColumn("bucket", F.xxhash64("band", "key", F.least("part", "other"), F.greatest("part", "other")))
+    rest = rest.join(known, "doc_id").select("bucket", "doc_id", "component", "signature")
+
+    def within_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, []
+
+        def close_pairs() -> pa.RecordBatch:
+            ids, components = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
+            signatures = np.frombuffer(b"".join(row[2] for row in held), "<u2").reshape(len(held), -1)
+            names, sizes = np.unique(components, return_counts=True)
+            largest, found = names[sizes.argmax()], []
+            # Members of the largest component are already linked, so only the others look around.
+            for i in np.flatnonzero(components != largest).tolist():
+                apart = (components != components[i]) & ((components == largest) | (np.arange(len(ids)) < i))
+                apart = ids[apart][(signatures[apart] == signatures[i]).mean(1) >= least]
+                found.append(np.stack([np.maximum(apart, ids[i]), np.minimum(apart, ids[i])]))
+            pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["doc_id", "leader"])
+
+        for batch in batches:
+            for key, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if key != bucket:
+                    if len(held) > 1:
+                        yield close_pairs()
+                    bucket, held = key, []
+                held.append(row)
+        if len(held) > 1:
+            yield close_pairs()
+
+    near = rest.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(within_buckets, "doc_id long, leader long")
+    late = verified(stored(near.distinct(), "late-near"), "late-links")
     groups = connected_components(links.unionByName(late))
 
     by_text = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
