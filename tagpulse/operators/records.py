@@ -40,30 +40,31 @@ def _json_options(mode: str) -> dict[str, str]:
 
 def _flat_schema(columns: Sequence[str]) -> T.StructType:
     wanted = {wire for wire, col in FLAT_FIELDS if col in columns}
-    return T.StructType([f for f in FLAT_JSON_SCHEMA.fields if f.name in wanted or f.name == CORRUPT_FIELD])
+    return T.StructType([f for f in FLAT_JSON_SCHEMA.fields if f.name in wanted])
 
 
 def parse_flat_json(payload: Column, mode: str = "PERMISSIVE", columns: Sequence[str] = FLAT_COLUMNS) -> Column:
     """Raw parse of payload bytes with the fixed flat schema (see ``flat_fields``).
 
     Only the fields behind ``columns`` are converted; the rest of the object is still checked
-    to be JSON.  The result is null for null, invalid UTF-8 or empty payloads, and carries the
-    raw text in ``_corrupt_record`` for anything that is not a JSON object.  ``mode='FAILFAST'``
-    raises on malformed JSON instead.
+    to be JSON.  The payload is parsed as the items of a list, which shows text after the first
+    object: exactly one JSON object gives a list of one post, anything else null or another list.
+    ``mode='FAILFAST'`` raises on malformed JSON instead.
     """
-    return F.from_json(utf8_text(payload), _flat_schema(columns), _json_options(mode))
+    listed = F.concat(F.lit("["), utf8_text(payload), F.lit("]"))
+    return F.from_json(listed, T.ArrayType(_flat_schema(columns)), {"mode": mode, **STRICT_JSON})
 
 
 def flat_fields(parsed: Column, columns: Sequence[str] = FLAT_COLUMNS) -> list[Column]:
-    """The five flat columns and ``corrupt`` from a parsed struct.
+    """The five flat columns and ``corrupt`` from ``parse_flat_json``.
 
     Each field is text: absent or JSON null gives null; another non-string value gives its
     compact JSON text.  ``corrupt`` is true, with all fields null, when the payload is null,
-    not valid UTF-8, or not a JSON object (``key:value`` text, cut-off JSON, arrays, ``null``,
+    not valid UTF-8, or not exactly one JSON object (``key:value`` text, cut-off JSON, arrays, ``null``,
     empty).
     """
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    fields = [F.when(ok, parsed.getField(wire)).alias(col) for wire, col in FLAT_FIELDS if col in columns]
+    ok = F.coalesce((F.size(parsed) == 1) & parsed.getItem(0).isNotNull(), F.lit(False))
+    fields = [F.when(ok, parsed.getItem(0).getField(wire)).alias(col) for wire, col in FLAT_FIELDS if col in columns]
     return [*fields, (~ok).alias("corrupt")]
 
 

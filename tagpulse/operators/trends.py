@@ -105,7 +105,3 @@ def top_tags_per_group(counts: DataFrame, by: Sequence[str], k: int = 5, count_c
     window = Window.partitionBy(*by).orderBy(*rank_order(count_col))
     ranked = counts.withColumn("rank", F.row_number().over(window).cast("int"))
     return ranked.where(F.col("rank") <= k).select(*by, "rank", "tag", count_col)
-
-
-def empty_ranking(spark) -> DataFrame:
-    return spark.createDataFrame([], RANKING_SCHEMA)

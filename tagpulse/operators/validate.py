@@ -18,8 +18,9 @@ from tagpulse.schemas import WIRE_NAMES
 
 KV_LINE = f"(?md)^({'|'.join(WIRE_NAMES)}):"
 # One or more single-quoted items (no single quote inside) joined by ', ', or an empty list.
-RENDERED_TAGS = r"^\[\]$|^\['[^']*'(, '[^']*')*\]$"
-MINUTE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
+# Possessive, so that a list of any length is matched without backtracking.
+RENDERED_TAGS = r"^\[(?:'[^']*+'(?:, '[^']*+')*+)?\]\z"
+MINUTE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
 TEXT_LIMIT = 100
 
 

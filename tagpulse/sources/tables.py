@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# A file stream otherwise ignores files dated over a week before the newest one it has read.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+
+# Bytes of files in one micro-batch, so that a first run over a long backlog does not take it whole.
+BATCH_BYTES = 16 * 2**30
+
+
+def file_stream_options(max_files: int | None = None) -> dict[str, str]:
+    """Options of every file stream: read each landed file, in micro-batches of bounded size."""
+    size = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    return {**KEEP_OLD_FILES, **size}
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -26,6 +39,21 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def write_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` as parquet so that ``path`` appears only once it is whole.
+
+    The rows go to a hidden folder beside it, which is then renamed; if another run was faster,
+    its folder stands.
+    """
+    folder, name = os.path.split(path.rstrip("/"))
+    hidden = os.path.join(folder, f"_{name}-{uuid.uuid4().hex}")
+    df.write.parquet(hidden)
+    to_path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(to_path(path)) and not fs.rename(to_path(hidden), to_path(path)):
+        raise OSError(f"cannot move finished rows to {path}")
+
+
 def stream_table(
     spark: SparkSession, base_dir: str, name: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
@@ -35,9 +63,7 @@ def stream_table(
     stream can only watch through its parent folder and a name filter.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.schema(schema).options(**file_stream_options(max_files))
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.schemas import ENVELOPE_SCHEMA
-from tagpulse.sources.tables import is_directory, stream_table, table_path
+from tagpulse.sources.tables import file_stream_options, is_directory, stream_table, table_path, write_folder
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA]
 
@@ -39,15 +39,15 @@ def _landed_dir_and_filter(location: str) -> tuple[str, str | None]:
     return location, None
 
 
-def _end_offsets(spark: SparkSession, location: str, topic: str) -> dict[int, int]:
-    """Latest offset per partition of ``topic`` in landed envelopes (one row per partition)."""
-    rows = (
-        spark.read.parquet(location)
-        .where(F.col("topic") == topic)
-        .groupBy("partition")
-        .agg(F.max("offset").alias("end"))
-        .collect()
-    )
+def _end_offsets(spark: SparkSession, location: str, topic: str, kept: str | None = None) -> dict[int, int]:
+    """Latest offset per partition of ``topic`` in landed envelopes (one row per partition), or those
+    that an earlier start wrote to the folder ``kept``."""
+    ends = spark.read.parquet(location).where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("end"))
+    if kept:
+        if not is_directory(spark, kept):
+            write_folder(ends.coalesce(1), kept)
+        ends = spark.read.schema("partition int, end long").parquet(kept)
+    rows = ends.collect()
     return {r["partition"]: r["end"] for r in rows}
 
 
@@ -61,11 +61,14 @@ def read_topic(
     fail_on_loss: bool = False,
     stream: bool = False,
     max_per_trigger: int | None = None,
+    start_offsets: str | None = None,
 ) -> DataFrame:
     """Records of one topic as envelope rows, from a broker or from landed envelope files.
 
     ``start='latest'`` skips every record already present: on a broker it starts at the end
     offsets; on landed files it keeps only offsets above each partition's current end.
+    Keep those ends with the stream's checkpoint by naming a folder there in ``start_offsets``: a
+    restart then goes on from the first start, and records that landed in between are read.
     Gaps in offsets never fail the job unless ``fail_on_loss`` is set (broker only).
     """
     if servers:
@@ -75,9 +78,9 @@ def read_topic(
             if max_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
             return reader.load()
-        opts["endingOffsets"] = "latest"
         if start == "latest":
-            return spark.read.format("kafka").options(**opts).load().where(F.lit(False))
+            raise ValueError("a batch read of a broker has nothing after its latest offsets; use start='earliest' or a stream")
+        opts["endingOffsets"] = "latest"
         return spark.read.format("kafka").options(**opts).load()
     if not location:
         raise ValueError("give either servers (a broker) or location (landed envelopes)")
@@ -87,17 +90,15 @@ def read_topic(
         folder, name = _landed_dir_and_filter(location)
         if name and is_directory(spark, location):
             folder, name = location, None
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**file_stream_options(max_per_trigger))
         if name:
             reader = reader.option("pathGlobFilter", name)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         records = reader.parquet(folder)
     else:
         records = spark.read.parquet(location).select(*ENVELOPE_COLUMNS)
     records = records.where(F.col("topic") == topic)
     if start == "latest":
-        ends = _end_offsets(spark, location, topic)
+        ends = _end_offsets(spark, location, topic, start_offsets)
         if ends:
             end_map = F.create_map(*[x for p, e in ends.items() for x in (F.lit(p), F.lit(e))])
             records = records.where(F.col("offset") > F.coalesce(end_map[F.col("partition")], F.lit(-1)))

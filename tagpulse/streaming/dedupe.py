@@ -61,7 +61,7 @@ def start_drop_resent(
     before them; kept rows go to ``out/kept/batch_id=N``.
 
     Within a micro-batch the rule is exact.  Across micro-batches a copy is compared with the
-    latest copy of each earlier micro-batch that is still inside the record-time watermark.
+    first and last copy in each minute of the earlier ones still inside the record-time watermark.
     """
     columns = records.columns
     kept_root = os.path.join(out, "kept")
@@ -98,8 +98,11 @@ def start_drop_resent(
             rows = remembered.unionByName(batch)
         kept = drop_resent(rows, within_seconds, key="_key").where(~F.col("_remembered")).select(*columns)
         write_batch(kept, kept_root, batch_id)
-        latest = F.max(F.struct("timestamp", "topic", "partition", "offset")).alias("_latest")
-        summary = batch.where(F.col("_key").isNotNull()).groupBy("_key").agg(latest).select("_key", "_latest.*")
+        # The first and last copy of each minute tell whether any copy lies within the window before a row.
+        place = F.struct("timestamp", "topic", "partition", "offset")
+        minutes = batch.where(F.col("_key").isNotNull()).groupBy("_key", F.date_trunc("minute", "timestamp"))
+        summary = minutes.agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        summary = summary.select("_key", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("_end")).select("_key", "_end.*")
         write_batch(summary, seen_root, batch_id)
         last = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
         if last is not None:

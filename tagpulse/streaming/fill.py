@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.operators.fill import carry_forward
 from tagpulse.schemas import FLAT_COLUMNS
+from tagpulse.sources.tables import file_stream_options
 from tagpulse.streaming.runner import CATCH_UP, read_batch, write_batch
 
 # Order value of the seed row: before every real offset.
@@ -79,4 +80,4 @@ def start_carry_forward(
 
 def filled_stream(spark, out: str, schema: T.StructType) -> DataFrame:
     """The rows ``start_carry_forward`` filled, read as a stream of its batch folders."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(out, "filled"))
+    return spark.readStream.schema(schema).options(**file_stream_options()).option("recursiveFileLookup", "true").parquet(os.path.join(out, "filled"))

@@ -1,9 +1,9 @@
 """Running checkpointed streaming queries and keeping idempotent per-batch outputs.
 
 ``foreachBatch`` may replay a micro-batch after a failure.  Every per-batch output goes to
-its own ``batch_id=N`` folder, and a folder that a completed write already holds (marked by
-``_SUCCESS``) is kept as it is: the replayed batch has the same input and state, so its output
-would be the same.  Nothing is ever deleted.
+its own ``batch_id=N`` folder, which appears only once it is whole.  A replay that finds it leaves it
+as it is: the replayed batch has the same input and state, so its output would be the same.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tagpulse.sources.tables import is_directory, write_folder
+
 # Run until every record available at start is processed, then stop.
 CATCH_UP = {"availableNow": True}
 
@@ -26,9 +27,9 @@ def every(seconds: float) -> dict:
 
 
 def sink_console(
-    stream: DataFrame, checkpoint: str, mode: str = "update", trigger: dict | None = None, rows: int = 1000
+    stream: DataFrame, checkpoint: str, mode: str = "update", trigger: dict | None = None, rows: int = 2**31 - 1
 ) -> StreamingQuery:
-    """Print each micro-batch's rows untruncated, for watching a stream by hand."""
+    """Print each micro-batch's rows untruncated, for watching a stream by hand: all, or the first ``rows``."""
     return (
         stream.writeStream.format("console")
         .outputMode(mode)
@@ -50,29 +51,25 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a finished write left its ``_SUCCESS`` marker in ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int, files: int | None = None) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=N`` once; a replay finds the completed
-    folder and leaves it unchanged."""
+    """Write one micro-batch's rows to ``root/batch_id=N`` once; a replay finds the folder and
+    leaves it unchanged."""
     path = batch_path(root, batch_id)
-    if is_complete(df.sparkSession, path):
-        return
-    if files:
-        df = df.coalesce(files)
-    df.write.mode("append").parquet(path)
+    if not is_directory(df.sparkSession, path):
+        write_folder(df.coalesce(files) if files else df, path)
+
+
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
     """Rows written for one batch, or None when that batch wrote nothing."""
     try:
         return spark.read.schema(schema).parquet(batch_path(root, batch_id))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return None
 
 
@@ -81,16 +78,12 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return spark.createDataFrame([], full)
 
 
-def latest_per_key(batches: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """For each key, the columns from the highest ``batch_id`` that wrote it."""
-    latest = F.max_by(F.struct(*columns), F.col("batch_id")).alias("_latest")
-    return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
-
-
 def sink_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to parquet files through the exactly-once file sink."""
     return (
