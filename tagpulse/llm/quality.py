@@ -1,9 +1,9 @@
 """Text quality by a character language model: interpolated modified Kneser-Ney over four-grams.
 
-Each language has its own model, trained on all of its trusted text.  The counts stay sharded: joins
+Each language has its own model, trained on all of its trusted text but a held-out fifth.  The counts stay sharded: joins
 of four-grams with their counts and contexts give every four-gram of the corpus its log-probability,
 and a document's perplexity follows from those.  A document is rejected when its perplexity exceeds
-a high quantile of the trusted documents of its language.
+a high quantile of trusted documents of its language that the model was not trained on.
 
 A four-gram is one 64-bit integer of four UTF-16 units, the last in the lowest bits, so its shorter
 endings are masks and its context is a shift.  Three zero units stand before each text.
@@ -24,6 +24,9 @@ from tagpulse.sources.tables import work_dir
 
 ORDER = 4
 
+# Values of the ``trusted`` column.
+TRAINED, HELD_OUT = 1, 2
+
 
 def four_grams(text: str | None) -> np.ndarray:
     """One packed four-gram per UTF-16 unit of ``text``, ending there."""
@@ -43,7 +46,7 @@ def _ending(gram: Column, order: int) -> Column:
 
 
 def count_four_grams(documents: DataFrame) -> DataFrame:
-    """``lang``, ``gram`` and ``n``, its count in trusted text, for every four-gram of ``documents(lang, trusted, text)``."""
+    """``lang``, ``gram`` and ``n``, its count in the text trained on, for every four-gram of ``documents(lang, trusted, text)``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +55,7 @@ def count_four_grams(documents: DataFrame) -> DataFrame:
                 held.setdefault((lang.as_py(), trusted.as_py()), []).append(four_grams(text.as_py()))
             for (lang, trusted), parts in held.items():
                 grams, n = _distinct(np.concatenate(parts))
-                columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n if trusted else 0 * n)]
+                columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n if trusted == TRAINED else 0 * n)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     found = documents.select("lang", "trusted", "text").mapInArrow(counted, "lang string, gram long, n long")
@@ -129,7 +132,7 @@ def _scored_by_lookup(documents: DataFrame, model: pa.Table) -> DataFrame:
             kept = [batch.column(c) for c in ("doc_id", "lang", "trusted")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(means, pa.float64())], names=["doc_id", "lang", "trusted", "mean"])
 
-    return documents.mapInArrow(scored, "doc_id long, lang string, trusted boolean, mean double")
+    return documents.mapInArrow(scored, "doc_id long, lang string, trusted int, mean double")
 
 
 def _scored_by_join(documents: DataFrame, model: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def _scored_by_join(documents: DataFrame, model: DataFrame) -> DataFrame:
                 same = [pa.array([v.as_py()] * len(grams), v.type) for v in (doc_id, lang, trusted)]
                 yield pa.RecordBatch.from_arrays([*same, pa.array(grams), pa.array(n)], names=["doc_id", "lang", "trusted", "gram", "times"])
 
-    rows = documents.mapInArrow(listed, "doc_id long, lang string, trusted boolean, gram long, times long")
+    rows = documents.mapInArrow(listed, "doc_id long, lang string, trusted int, gram long, times long")
     mean = F.try_divide(F.sum(F.col("times") * F.col("logp")), F.sum(F.when(F.col("logp").isNotNull(), F.col("times"))))
     return rows.join(model, ["lang", "gram"], "left").groupBy("doc_id", "lang", "trusted").agg(mean.alias("mean"))
 
@@ -154,17 +157,19 @@ def score_quality(
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, its ``limit`` and ``kept`` for ``documents(doc_id, text, lang)``.
 
-    ``trusted_ids(doc_id)`` names the documents to train on; ``limit`` is the ``quantile`` of their
-    perplexity within a language.  Up to ``lookup_grams`` four-grams the model goes to every task;
+    ``trusted_ids(doc_id)`` names trusted documents.  A fifth of them, drawn by hash, is held out from
+    training; ``limit`` is the ``quantile`` of its perplexity within a language.  Up to ``lookup_grams`` four-grams the model goes to every task;
     a larger one is joined in shards, with equal results.  A null language counts as one of its own.
-    Without evidence a document is kept: when it has no text, or its language no trusted text.
+    Without evidence a document is kept: when it has no text, or its language no trusted text to train on and to hold out.
     """
     spark = documents.sparkSession
-    ids = trusted_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
+    ids = trusted_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct().withColumn(
+        "trusted", F.when(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0, HELD_OUT).otherwise(TRAINED)
+    )
     if ids.count() <= broadcast_ids:
         ids = F.broadcast(ids)
     docs = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.col("text").cast("string"))
-    docs = docs.join(ids, "doc_id", "left").select("doc_id", "lang", F.coalesce("trusted", F.lit(False)).alias("trusted"), "text")
+    docs = docs.join(ids, "doc_id", "left").select("doc_id", "lang", F.coalesce("trusted", F.lit(0)).alias("trusted"), "text")
     root = work_dir(spark, "quality")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -176,7 +181,7 @@ def score_quality(
     small = model.count() <= lookup_grams
     scored = stored(_scored_by_lookup(docs, model.toArrow()) if small else _scored_by_join(docs, model), "scores")
     scored = scored.select("doc_id", "lang", "trusted", F.exp(-F.col("mean")).alias("perplexity"))
-    limits = scored.where("trusted").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 100_000).alias("limit"))
+    limits = scored.where(F.col("trusted") == HELD_OUT).groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 100_000).alias("limit"))
     within = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     return scored.join(limits, "lang", "left").select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "perplexity", "limit", within.alias("kept"))
 

@@ -29,10 +29,10 @@ class CharacterClass(NamedTuple):
     threshold: float
 
 
-# Random hex comes close to 4 bits and random base 64 to 4.8 bits in windows of these lengths; words stay well below.
+# In windows of these lengths random hex has about 3.5 bits and random base 64 about 4.5; words joined without spaces stay below the limits.
 CLASSES = (
     CharacterClass("random_hex", "0123456789abcdefABCDEF", 24, 3.1),
-    CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 32, 4.3),
+    CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 32, 4.0),
 )
 
 # Strings that look random but are public: UUIDs, checksums named as such, and documentation keys.
