@@ -213,12 +213,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     table = spark.read.schema(BLOCK).parquet(path)
-    # One row per shard, and so per task of the write.
     sizes = table.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     rows = table.mapInArrow(documents, "shard int, doc_id long, at long, n_tokens long, ids binary")
-    return rows.join(offsets, "shard").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    # One row per task of the write, so its size is bounded and the ids need not move.
+    return rows.join(F.broadcast(offsets), "shard").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def read_range(spark: SparkSession, path: str, shard: int, start: int, stop: int) -> np.ndarray:
