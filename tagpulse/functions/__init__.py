@@ -3,9 +3,9 @@
 from tagpulse.functions.json import (
     is_single_json_object,
     utf8_text,
-    variant_is_string,
-    variant_string,
-    variant_text,
+    member_is_null,
+    member_string,
+    member_text,
 )
 from tagpulse.functions.tags import (
     contains_any,
@@ -41,8 +41,8 @@ __all__ = [
     "utc_minute_label",
     "utc_second_label",
     "utf8_text",
-    "variant_is_string",
-    "variant_string",
-    "variant_text",
+    "member_is_null",
+    "member_string",
+    "member_text",
     "whole_word_pattern",
 ]

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.json import member_string
 from tagpulse.functions.tags import contains_any, has_tag
 from tagpulse.functions.text import contains_word
 
@@ -73,9 +74,7 @@ def filter_user_lang(raw: DataFrame, lang: str = "en") -> DataFrame:
     ``user.lang`` must exist and be the string ``lang``; case and white space count.
     The post's own language is not consulted.
     """
-    declared = F.try_variant_get(F.col("user.lang"), "$", "string")
-    is_string = F.schema_of_variant(F.col("user.lang")) == F.lit("STRING")
-    return raw.where(F.coalesce(is_string & (declared == F.lit(lang)), F.lit(False)))
+    return raw.where(member_string(F.col("user_lang")) == F.lit(lang))
 
 
 def filter_has_text(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagpulse.functions.json import STRICT_JSON, utf8_text
+from tagpulse.functions.json import STRICT_JSON, mark_kinds, member_string, member_text, utf8_text
 from tagpulse.functions.tags import extract_hashtags, render_tag_list
 from tagpulse.functions.text import stringify_field, truncate_text
 from tagpulse.functions.time import utc_minute_label
@@ -22,18 +22,13 @@ from tagpulse.schemas import (
     FLAT_COLUMNS,
     FLAT_FIELDS,
     FLAT_JSON_SCHEMA,
-    RAW_POST_SCHEMA,
+    RAW_POST_MEMBERS,
     WIRE_NAMES,
 )
 
 ENVELOPE_KEYS = ("topic", "partition", "offset")
 
 
-def _json_options(mode: str) -> dict[str, str]:
-    # Strict JSON: Spark would otherwise also accept single-quoted strings and NaN.
-    return {"mode": mode, "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}
-
-
 # ---------------------------------------------------------------------------------------------
 # JSON flat posts
 
@@ -243,34 +238,51 @@ def project_tag_location(posts: DataFrame, keep: Sequence[str] = ENVELOPE_KEYS)
 # Raw nested posts from the feed
 
 
-def parse_raw_post(line: Column, mode: str = "PERMISSIVE") -> Column:
-    """Raw parse of a feed line with ``RAW_POST_SCHEMA``; read it with ``raw_post_fields``."""
-    return F.from_json(line, RAW_POST_SCHEMA, _json_options(mode))
-
-
-def raw_post_fields(parsed: Column) -> list[Column]:
-    """Members of a parsed raw post plus ``corrupt``.
-
-    A line is judged by the JSON object it starts with; text after that object is ignored.
-    Blank, cut-off and non-object lines are corrupt, with every member null.
-    """
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-    members = [
-        F.when(ok, parsed.getField(f.name)).alias(f.name) for f in RAW_POST_SCHEMA if f.name != CORRUPT_FIELD
-    ]
-    return [*members, (~ok).alias("corrupt")]
+# Marked members of the nested objects of a raw post.
+_USER = "`'screen_name` string, `'location` string, `'lang` string"
+_ENTITIES = "`'hashtags` array<struct<`'text`: string>>"
+_DELETE = "`'status` struct<`'id`: string>"
 
 
 def decode_raw_posts(lines: DataFrame, keep: Sequence[str] = ("line_id", "value")) -> DataFrame:
-    """Parse raw post lines into nested columns, one row per line, with a ``corrupt`` flag.
-
-    ``text``, ``user.lang``, ``delete`` and ``limit`` stay VARIANT so callers can tell an
-    absent member from a JSON null.  Each line is parsed once.
-    """
-    parsed = parse_once(lines, parse_raw_post(F.col("value")), keep)
-    return parsed.select(*keep, *raw_post_fields(F.col("_parsed")))
+    """Parse raw post lines (``value``) into columns, one row per line.
 
+    A line is judged by the JSON object it starts with; text after that object is ignored.  Blank,
+    cut-off and non-object lines are ``corrupt``, with every other column null.  A member of an
+    unexpected type never spoils its post: it is read as text, or as null where it has no such form.
 
-def raw_hashtags(entities: Column) -> Column:
-    """``entities.hashtags[].text`` in order, case and repeats kept; null when absent."""
-    return entities.getField("hashtags").getField("text")
+    ``text``, ``user_lang``, ``delete`` and ``limit`` are marked members, null only when absent; read
+    them with ``member_string``, ``member_text`` and ``member_is_null``.  ``id`` and ``deleted_id`` are
+    integers, ``created_at`` is a string, ``hashtags`` lists ``entities.hashtags[].text``
+    in order, with null for a tag that is no string.
+    """
+    names = [*(f"'{name}" for name in RAW_POST_MEMBERS), CORRUPT_FIELD]
+    top = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}
+    parsed = parse_once(lines, F.from_json(mark_kinds(F.col("value")), top, options), keep)
+    post = F.col("_parsed")
+    ok = F.coalesce(post.isNotNull() & post.getField(CORRUPT_FIELD).isNull(), F.lit(False))
+    members = {name: F.when(ok, post.getField(f"'{name}")) for name in RAW_POST_MEMBERS}
+    nested = F.struct(
+        (~ok).alias("corrupt"),
+        *[member.alias(name) for name, member in members.items()],
+        F.from_json(members["user"], _USER).alias("author"),
+        F.from_json(members["entities"], _ENTITIES).getField("'hashtags").getField("'text").alias("tags"),
+        F.from_json(members["delete"], _DELETE).getField("'status").getField("'id").alias("deleted"),
+    )
+    row = parse_once(parsed, nested, keep, "_post").select(*keep, "_post.*")
+    return row.select(
+        *keep,
+        member_text(F.col("id")).try_cast("long").alias("id"),
+        member_string(F.col("created_at")).alias("created_at"),
+        "text",
+        member_text(F.col("author").getField("'screen_name")).alias("screen_name"),
+        member_text(F.col("author").getField("'location")).alias("location"),
+        F.col("author").getField("'lang").alias("user_lang"),
+        F.transform("tags", member_string).alias("hashtags"),
+        member_text(F.col("lang")).alias("lang"),
+        "delete",
+        "limit",
+        member_text(F.col("deleted")).try_cast("long").alias("deleted_id"),
+        "corrupt",
+    )

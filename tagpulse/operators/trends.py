@@ -105,3 +105,23 @@ def top_tags_per_group(counts: DataFrame, by: Sequence[str], k: int = 5, count_c
     window = Window.partitionBy(*by).orderBy(*rank_order(count_col))
     ranked = counts.withColumn("rank", F.row_number().over(window).cast("int"))
     return ranked.where(F.col("rank") <= k).select(*by, "rank", "tag", count_col)
+
+
+def related_tags(tagged: DataFrame) -> DataFrame:
+    """Pairs of different tags that share a post, with the posts of each tag and of both.
+
+    ``tagged`` has a post ``id`` and its ``tags``; an id may repeat.  Tags are compared in lower case,
+    and empty and null tags add nothing.  ``overlap`` is the share of posts with either tag that have both.
+    Repeats are dropped before a post's tags are gathered, so a post fetched very often is no large group.
+    """
+    single = tagged.select("id", F.explode("tags").alias("tag")).select("id", F.lower("tag").alias("tag"))
+    single = single.where("tag <> ''").distinct()
+    posts = single.groupBy("tag").agg(F.count("*").alias("n"))
+    together = single.groupBy("id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    firsts = together.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = firsts.select("tag_a", F.explode(later).alias("tag_b")).groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_both"))
+    for side in ("a", "b"):
+        pairs = pairs.join(posts.select(F.col("tag").alias(f"tag_{side}"), F.col("n").alias(f"n_{side}")), f"tag_{side}")
+    overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return pairs.select("tag_a", "tag_b", "n_both", "n_a", "n_b", overlap.alias("overlap"))

@@ -7,13 +7,14 @@ tombstones and junk, and routes each kind to its decoder or to a quarantine tabl
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagpulse.functions.json import STRICT_JSON, is_single_json_object
-from tagpulse.operators.records import parse_once
+from tagpulse.operators.records import ENVELOPE_KEYS, decode_json, decode_kv, parse_once
 from tagpulse.schemas import WIRE_NAMES
 
 KV_LINE = f"(?md)^({'|'.join(WIRE_NAMES)}):"
@@ -38,15 +39,33 @@ def wire_format(envelope: DataFrame) -> DataFrame:
     )
 
 
-def route_wire_formats(envelope: DataFrame, out: str) -> None:
-    """Write JSON records, ``key:value`` records and the corrupt records (with their envelope)
-    to ``out/json``, ``out/kv`` and ``out/quarantine``; the rows are formatted once.  The
-    folders must not exist yet, so a rerun can neither duplicate nor replace earlier output."""
+def route_wire_formats(envelope: DataFrame, out: str) -> DataFrame:
+    """Write each record to the table of its format and return every record's key and ``format``.
+
+    ``out/json`` and ``out/kv`` hold the decoded posts, ``out/tombstone`` the keys of deleted ones, and
+    ``out/quarantine`` the corrupt records with their envelope.  The folders must not exist yet, so a rerun
+    can neither duplicate nor replace earlier output.
+    """
     formatted = wire_format(envelope).persist()
-    for name in ("json", "kv"):
-        formatted.where(F.col("format") == name).drop("format").write.parquet(os.path.join(out, name))
-    formatted.where(F.col("format") == "corrupt").write.parquet(os.path.join(out, "quarantine"))
+    keys = [*ENVELOPE_KEYS, "timestamp"]
+
+    def of(name: str) -> DataFrame:
+        return formatted.where(F.col("format") == name)
+
+    tables = {
+        "json": decode_json(of("json")).drop("corrupt"),
+        "kv": decode_kv(of("kv"), "full", keep=keys),
+        "tombstone": of("tombstone").select(keys),
+        "quarantine": of("corrupt"),
+    }
+    spark, found = envelope.sparkSession, []
+    for name, rows in tables.items():
+        path = os.path.join(out, name)
+        rows.write.parquet(path)
+        label = "corrupt" if name == "quarantine" else name
+        found.append(spark.read.parquet(path).select(*ENVELOPE_KEYS, F.lit(label).alias("format")))
     formatted.unpersist()
+    return reduce(DataFrame.unionByName, found)
 
 
 _TYPED_SCHEMA = T.StructType([T.StructField(w, T.VariantType()) for w in WIRE_NAMES])
@@ -92,13 +111,18 @@ def validate(envelope: DataFrame) -> DataFrame:
     return parsed.select(*envelope.columns, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
 
 
-def route_validated(envelope: DataFrame, out: str) -> None:
+def route_validated(envelope: DataFrame, out: str) -> DataFrame:
     """Write valid posts to ``out/clean`` and invalid ones, with reason and envelope, to
-    ``out/quarantine``.  The folders must not exist yet."""
+    ``out/quarantine``; return every checked record's key, ``valid`` and ``reason``.  The folders must
+    not exist yet."""
     checked = validate(envelope).persist()
-    checked.where("valid").drop("reason", "valid").write.parquet(os.path.join(out, "clean"))
-    checked.where("NOT valid").write.parquet(os.path.join(out, "quarantine"))
+    clean, quarantine = os.path.join(out, "clean"), os.path.join(out, "quarantine")
+    checked.where("valid").drop("reason", "valid").write.parquet(clean)
+    checked.where("NOT valid").write.parquet(quarantine)
     checked.unpersist()
+    read = envelope.sparkSession.read
+    valid = read.parquet(clean).select(*ENVELOPE_KEYS, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    return valid.unionByName(read.parquet(quarantine).select(*ENVELOPE_KEYS, "valid", "reason"))
 
 
 __all__ = ["route_validated", "route_wire_formats", "validate", "wire_format"]

@@ -395,6 +395,29 @@ REFETCH_LOCATION_CHANGES = """
 """
 
 # Job name -> reference SQL.
+TOPIC_LOSS_AUDIT = """
+    WITH present AS (
+        SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS gap
+        FROM (SELECT topic, "partition", "offset", count(*) AS n_rows FROM topic_records GROUP BY ALL)
+    )
+    SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n_records,
+        CAST(coalesce(sum(gap), 0) AS BIGINT) AS n_missing, count(*) FILTER (gap > 0) AS n_gaps,
+        CAST(sum(n_rows - 1) AS BIGINT) AS n_copies
+    FROM present GROUP BY ALL
+"""
+
+RELATED_TAGS = """
+    WITH single AS (
+        SELECT DISTINCT id, tag
+        FROM (SELECT id, lower(unnest(entities.hashtags).text) AS tag FROM search_results) WHERE tag <> ''
+    ), posts AS (SELECT tag, count(*) AS n FROM single GROUP BY tag)
+    SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both, any_value(pa.n) AS n_a, any_value(pb.n) AS n_b,
+        count(*) / (any_value(pa.n) + any_value(pb.n) - count(*)) AS overlap
+    FROM single a JOIN single b ON a.id = b.id AND a.tag < b.tag
+    JOIN posts pa ON pa.tag = a.tag JOIN posts pb ON pb.tag = b.tag
+    GROUP BY a.tag, b.tag
+"""
+
 BY_JOB = {
     "decode_json": DECODE_JSON,
     "project_tag_location": PROJECT_TAG_LOCATION,
@@ -444,4 +467,6 @@ BY_JOB = {
     "dedupe_refetched_posts": DEDUPE_REFETCHED_POSTS,
     "hourly_tag_velocity": HOURLY_TAG_VELOCITY,
     "refetch_location_changes": REFETCH_LOCATION_CHANGES,
+    "topic_loss_audit": TOPIC_LOSS_AUDIT,
+    "related_tags": RELATED_TAGS,
 }

@@ -15,7 +15,7 @@ from tagpulse.functions.text import stringify_field as stringify
 from tagpulse.functions.text import truncate_text as truncate
 from tagpulse.functions.time import normalize_timestamp as normalize
 from tagpulse.functions.time import utc_minute_label
-from tagpulse.operators import filters, records
+from tagpulse.operators import filters, records, trends
 from tagpulse.operators.dedupe import first_fetch_per_post
 from tagpulse.sources.tables import read_table
 
@@ -126,3 +126,8 @@ def refetch_location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("_first.v").alias("first_location"),
         F.col("_last.v").alias("last_location"),
     )
+
+
+def related_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags used together in searched posts, each post counted once however often it was fetched."""
+    return trends.related_tags(_results(spark, base_dir).select("id", tags_of(F.col("entities")).alias("tags")))

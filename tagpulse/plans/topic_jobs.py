@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
 from tagpulse.functions.time import utc_day, utc_minute_label
 from tagpulse.operators import filters, records, trends
-from tagpulse.operators.dedupe import drop_resent
+from tagpulse.operators.dedupe import drop_resent, payload_digest
 from tagpulse.operators.fill import carry_forward
-from tagpulse.operators.validate import validate, wire_format
+from tagpulse.operators.offsets import audit_offsets
+from tagpulse.operators.validate import route_validated, route_wire_formats
 from tagpulse.plans.trending import (
     TRACKED_TAG,
     located_tag_tokens,
+    located_tagged_posts,
     run_tokens,
     squash_tokens,
     trending_tags as trending_tags_of,
 )
+from tagpulse.sources.tables import work_dir
 from tagpulse.sources.topic import landed_topic
 
 KEYS = ("topic", "partition", "offset")
@@ -83,8 +87,15 @@ def trending_tags(spark: SparkSession, base_dir: str, needle: str = TRACKED_TAG,
 
 def trending_tags_deduped(spark: SparkSession, base_dir: str, needle: str = TRACKED_TAG, k: int = 5) -> DataFrame:
     """``trending_tags`` after dropping records whose payload was already sent within the
-    previous 24 hours, so a post re-sent by a re-polling producer counts once per day."""
-    return trending_tags_of(drop_resent(landed_topic(spark, base_dir)), (needle,), k)
+    previous 24 hours, so a post re-sent by a re-polling producer counts once per day.
+
+    Copies of a payload all pass the post filters or all fail, so the filters run first and only
+    the tags and a digest of the remaining payloads are shuffled.
+    """
+    order = ("timestamp", *KEYS)
+    posts = located_tagged_posts(landed_topic(spark, base_dir), (needle,), keep=("value", *order), columns=())
+    posts = posts.select(*order, "hashtags", payload_digest(F.col("value")).alias("_key"))
+    return trends.top_tags(trends.tag_counts(trends.explode_runs(drop_resent(posts, key="_key"), "hashtags")), k)
 
 
 def trending_tags_any_case(spark: SparkSession, base_dir: str, needle: str = TRACKED_TAG, k: int = 5) -> DataFrame:
@@ -144,14 +155,16 @@ def approx_distinct_tags(spark: SparkSession, base_dir: str, relative_error: flo
 
 
 def split_wire_formats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wire format of every topic record: json, kv, tombstone or corrupt."""
-    return wire_format(landed_topic(spark, base_dir)).select(*KEYS, "format")
+    """Wire format of every topic record: json, kv, tombstone or corrupt.  Each record is written to
+    the table of its format, decoded, or quarantined, in a new folder under the checkpoint root."""
+    return route_wire_formats(landed_topic(spark, base_dir), work_dir(spark, "split_wire_formats"))
 
 
 def validate_flat_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every single-object JSON post checked against the flat wire format, with the first
-    failing check as ``reason``."""
-    return validate(landed_topic(spark, base_dir)).select(*KEYS, "valid", "reason")
+    failing check as ``reason``.  Valid and quarantined posts are written to a table each, in a new
+    folder under the checkpoint root."""
+    return route_validated(landed_topic(spark, base_dir), work_dir(spark, "validate_flat_posts"))
 
 
 def utc_hour_label(hours_since_epoch):
@@ -178,3 +191,9 @@ def hourly_tag_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
         previous_n.cast("long").alias("previous_n"),
         (F.col("n") - previous_n).cast("long").alias("change"),
     )
+
+
+def topic_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offsets missing from each topic partition.  Each run of missing offsets is also written to a
+    table in a new folder under the checkpoint root."""
+    return audit_offsets(landed_topic(spark, base_dir), work_dir(spark, "topic_loss_audit"))

@@ -48,41 +48,9 @@ FEED_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Nested raw post as the service delivers it.  Members whose presence matters
-# (text, user.lang, delete and limit notices) are VARIANT so that an absent key
-# (SQL NULL) stays distinguishable from a JSON null (a variant null).
-RAW_POST_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("text", T.VariantType()),
-        T.StructField(
-            "user",
-            T.StructType(
-                [
-                    T.StructField("screen_name", T.StringType()),
-                    T.StructField("location", T.StringType()),
-                    T.StructField("lang", T.VariantType()),
-                ]
-            ),
-        ),
-        T.StructField(
-            "entities",
-            T.StructType(
-                [
-                    T.StructField(
-                        "hashtags",
-                        T.ArrayType(T.StructType([T.StructField("text", T.StringType())])),
-                    )
-                ]
-            ),
-        ),
-        T.StructField("lang", T.StringType()),
-        T.StructField("delete", T.VariantType()),
-        T.StructField("limit", T.VariantType()),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
-)
+# Members read from a raw post, all as text whose first character tells the kind of value
+# (see functions.json.mark_kinds), so no value of an unexpected type spoils the post.
+RAW_POST_MEMBERS = ("id", "created_at", "text", "user", "entities", "lang", "delete", "limit")
 
 # Headerless staging CSV rows.
 STAGING_SCHEMA = T.StructType(
