@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -174,49 +175,60 @@ def duplicate_groups(
     sides = [known.select(F.col("doc_id").alias(c), F.col("signature").alias(f"{c}_signature")) for c in ("doc_id", "leader")]
     near = pairs.join(sides[0], "doc_id").join(sides[1], "leader").mapInArrow(promising, "doc_id long, leader long")
     links = verified(stored(near, "near"), "links")
-    groups = connected_components(links)
-    # Then those that a bucket still holds in separate groups meet each other, by signature within the
-    # bucket's tasks.  Crowded buckets are dealt out in pairs of parts.
-    placed = members.where("doc_id <> leader").join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    placed = placed.select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    parted = placed.groupBy("band", "key").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / group_rows).cast("int").alias("parts")
-    )
-    rest = placed.join(parted.where("x < y").select("band", "key", "parts"), ["band", "key"])
-    rest = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rest = rest.withColumn("bucket", F.xxhash64("band", "key", F.least("part", "other"), F.greatest("part", "other")))
-    rest = rest.join(known, "doc_id").select("bucket", "doc_id", "component", "signature")
 
-    def within_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Then those that a bucket still holds in separate groups meet by signature within the bucket's tasks.
+    # Crowded buckets are dealt out in pairs of parts.
+    def apart(groups: DataFrame) -> DataFrame:
+        placed = members.where("doc_id <> leader").join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+        placed = placed.select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        parted = placed.groupBy("band", "key").agg(
+            F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / group_rows).cast("int").alias("parts")
+        )
+        rest = placed.join(parted.where("x < y").select("band", "key", "parts"), ["band", "key"])
+        rest = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+        rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        rest = rest.withColumn("bucket", F.xxhash64("band", "key", F.least("part", "other"), F.greatest("part", "other")))
+        rest = rest.join(known, "doc_id").select("bucket", "doc_id", "component", "signature")
+        return rest.repartition("bucket").sortWithinPartitions("bucket")
+
+    def close_pairs(held: list, closest_only: bool) -> pa.RecordBatch:
+        ids, components = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
+        signatures = np.frombuffer(b"".join(row[2] for row in held), "<u2").reshape(len(held), -1)
+        names, sizes = np.unique(components, return_counts=True)
+        in_largest = components == names[sizes.argmax()]
+        found = []
+        # Members of the largest component are already linked, so only the others look around.
+        for i in np.flatnonzero(~in_largest).tolist():
+            others = np.flatnonzero((components != components[i]) & (in_largest | (np.arange(len(ids)) < i)))
+            shared = (signatures[others] == signatures[i]).mean(1)
+            others, shared = others[shared >= least], shared[shared >= least]
+            if closest_only:
+                sides = [np.flatnonzero(in_largest[others] == side) for side in (True, False)]
+                others = others[[side[shared[side].argmax()] for side in sides if len(side)]]
+            found.append(np.stack([np.maximum(ids[others], ids[i]), np.minimum(ids[others], ids[i])]))
+        pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["doc_id", "leader"])
+
+    def within_buckets(batches: Iterator[pa.RecordBatch], closest_only: bool) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
-
-        def close_pairs() -> pa.RecordBatch:
-            ids, components = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
-            signatures = np.frombuffer(b"".join(row[2] for row in held), "<u2").reshape(len(held), -1)
-            names, sizes = np.unique(components, return_counts=True)
-            largest, found = names[sizes.argmax()], []
-            # Members of the largest component are already linked, so only the others look around.
-            for i in np.flatnonzero(components != largest).tolist():
-                apart = (components != components[i]) & ((components == largest) | (np.arange(len(ids)) < i))
-                apart = ids[apart][(signatures[apart] == signatures[i]).mean(1) >= least]
-                found.append(np.stack([np.maximum(apart, ids[i]), np.minimum(apart, ids[i])]))
-            pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["doc_id", "leader"])
-
         for batch in batches:
             for key, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if key != bucket:
                     if len(held) > 1:
-                        yield close_pairs()
+                        yield close_pairs(held, closest_only)
                     bucket, held = key, []
                 held.append(row)
         if len(held) > 1:
-            yield close_pairs()
-
-    near = rest.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(within_buckets, "doc_id long, leader long")
-    late = verified(stored(near.distinct(), "late-near"), "late-links")
-    groups = connected_components(links.unionByName(late))
+            yield close_pairs(held, closest_only)
+
+    # A document first meets only its closest there, which joins most of a large group at little cost;
+    # whatever is still apart afterwards meets in full.
+    for name, closest_only in (("closest", True), ("remaining", False)):
+        near = apart(connected_components(links)).mapInArrow(
+            partial(within_buckets, closest_only=closest_only), "doc_id long, leader long"
+        )
+        links = links.unionByName(verified(stored(near.distinct(), name), f"{name}-links"))
+    groups = connected_components(links)
 
     by_text = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     by_text = by_text.select("text_md5", F.coalesce("component", "first").alias("group_id"))
