@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,12 +79,29 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float((1 / (from_a / x + from_b / y)).sum())
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one ``bucket`` after the other, from batches sorted by it."""
+    held, bucket = [], None
+    for batch in batches:
+        keys = batch.column("bucket").to_numpy()
+        cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True]))) if len(keys) else []
+        for start, stop in pairwise(cuts):
+            if held and keys[start] != bucket:
+                yield pa.Table.from_batches(held)
+                held = []
+            bucket = keys[start]
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def duplicate_groups(
     documents: DataFrame,
     threshold: float = 0.8,
     bands: int = 40,
     rows: int = 8,
     group_rows: int = 2000,
+    group_words: int = 4_000_000,
 ) -> DataFrame:
     """``doc_id``, ``text_md5`` and ``group_id`` for every row of ``documents(doc_id, text)``.
 
@@ -92,7 +109,8 @@ def duplicate_groups(
     ``threshold``; ``group_id`` is the smallest id that links reach.  Equal texts always share a
     group.  With the default bands a pair at a similarity of 0.8 meets with 99.9 % probability, a
     closer one more surely; every pair that meets is settled exactly.  A text without words is
-    alone, as is a row without an id, whose group is null.
+    alone, as is a row without an id, whose group is null.  ``group_rows`` and ``group_words`` bound
+    what one task holds of a crowded bucket; more is dealt out over several tasks.
     """
     spark = documents.sparkSession
     root = work_dir(spark, "near-duplicates")
@@ -117,19 +135,22 @@ def duplicate_groups(
                     keys = np.stack(keys, 1).view(np.int64)
                     part = part.take(pa.array(full))
                     columns = [part.column("doc_id"), part.column("text_md5"), pa.array(list(keys), pa.list_(pa.int64()))]
-                    columns.append(pa.array([(r >> np.uint64(48)).astype("<u2").tobytes() for r in found], pa.binary()))
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "bands", "signature"])
+                    short = (found >> np.uint64(48)).astype("<u2")
+                    columns.append(pa.array([r.tobytes() + k.tobytes() for r, k in zip(short, keys, strict=True)], pa.binary()))
+                    columns.append(pa.array([int(sets[i][1].sum()) for i in full], pa.int64()))
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "bands", "signature", "n_shingles"])
 
     hashed = docs.where("doc_id IS NOT NULL").select("doc_id", "text_md5", word_hashes(F.col("text")).alias("words"))
-    table = stored(hashed.mapInArrow(signed, "doc_id long, text_md5 string, bands array<long>, signature binary"), "signatures")
+    table = stored(hashed.mapInArrow(signed, "doc_id long, text_md5 string, bands array<long>, signature binary, n_shingles long"), "signatures")
     # One document stands for all with its text.
     classes = stored(table.groupBy("text_md5").agg(F.min("doc_id").alias("first")), "texts")
     firsts = table.join(classes.select("text_md5", F.col("first").alias("doc_id")), ["text_md5", "doc_id"]).dropDuplicates(["text_md5"])
-    firsts = firsts.select("doc_id", "text_md5", "bands", "signature")
-    buckets = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    buckets = firsts.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     leaders = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
     members = stored(buckets.join(leaders, ["band", "key"]), "buckets")
-    known = firsts.select("doc_id", "text_md5", "signature")
+    known = firsts.select("doc_id", "signature")
+    texts = docs.join(classes.select("text_md5", F.col("first").alias("doc_id")), ["text_md5", "doc_id"])
+    texts = texts.select("doc_id", "text").dropDuplicates(["doc_id"])
 
     def verified(near: DataFrame, name: str) -> DataFrame:
         """Of the stored ``near(doc_id, leader)``, the pairs whose texts are similar enough."""
@@ -137,8 +158,7 @@ def duplicate_groups(
         sizes = near.groupBy("leader").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("groups"))
         own = sizes.select("leader", F.col("leader").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
         dealt = near.join(sizes, "leader").select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), "groups").cast("int").alias("group"))
-        texts = docs.join(classes.select("text_md5", F.col("first").alias("doc_id")), ["text_md5", "doc_id"]).select("doc_id", "text")
-        read = dealt.unionByName(own).join(texts.dropDuplicates(["doc_id"]), "doc_id")
+        read = dealt.unionByName(own).join(texts, "doc_id")
         read = read.withColumn("is_member", F.col("doc_id") != F.col("leader"))
         read = read.repartition("leader", "group").sortWithinPartitions("leader", "group", "is_member")
         return stored(read.select("leader", "group", "doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(compared, "a long, b long"), name)
@@ -147,12 +167,14 @@ def duplicate_groups(
     # Seven standard deviations below the threshold: an estimate that no similar pair falls under.
     least = threshold - 7 * (threshold * (1 - threshold) / registers) ** 0.5
 
+    def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Registers and band keys, one row per document."""
+        packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * registers + 8 * bands)
+        return packed[:, : 2 * registers].view("<u2"), packed[:, 2 * registers :].view("<i8")
+
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, registers)
-                for c in ("doc_id_signature", "leader_signature")
-            )
+            left, right = (unpacked(batch.column(c))[0] for c in ("doc_id_signature", "leader_signature"))
             close = pa.array((left == right).mean(1) >= least)
             yield batch.select(["doc_id", "leader"]).filter(close)
 
@@ -176,58 +198,78 @@ def duplicate_groups(
     near = pairs.join(sides[0], "doc_id").join(sides[1], "leader").mapInArrow(promising, "doc_id long, leader long")
     links = verified(stored(near, "near"), "links")
 
-    # Then those that a bucket still holds in separate groups meet by signature within the bucket's tasks.
+    # Then those that a bucket still holds in separate groups meet within the bucket's tasks.
     # Crowded buckets are dealt out in pairs of parts.
     def apart(groups: DataFrame) -> DataFrame:
-        placed = members.where("doc_id <> leader").join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-        placed = placed.select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        placed = members.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+        placed = placed.where("doc_id <> leader").withColumn("component", F.coalesce("component", "doc_id"))
+        load = F.greatest(F.count("*") / group_rows, F.sum("n_shingles") / group_words)
         parted = placed.groupBy("band", "key").agg(
-            F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / group_rows).cast("int").alias("parts")
+            F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(load).cast("int").alias("parts")
         )
         rest = placed.join(parted.where("x < y").select("band", "key", "parts"), ["band", "key"])
         rest = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
         rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         rest = rest.withColumn("bucket", F.xxhash64("band", "key", F.least("part", "other"), F.greatest("part", "other")))
-        rest = rest.join(known, "doc_id").select("bucket", "doc_id", "component", "signature")
+        rest = rest.join(known, "doc_id").select("bucket", "band", "doc_id", "component", "signature")
         return rest.repartition("bucket").sortWithinPartitions("bucket")
 
-    def close_pairs(held: list, closest_only: bool) -> pa.RecordBatch:
-        ids, components = (np.array([row[i] for row in held], np.int64) for i in (0, 1))
-        signatures = np.frombuffer(b"".join(row[2] for row in held), "<u2").reshape(len(held), -1)
+    def candidates(bucket: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A row, rows of other components that may be similar, closest first, and which of those are in the largest component.
+
+        A pair comes up only in the first band that it shares.
+        """
+        components, band = bucket["component"].to_numpy(), bucket["band"][0].as_py()
+        registered, keys = unpacked(bucket["signature"])
         names, sizes = np.unique(components, return_counts=True)
         in_largest = components == names[sizes.argmax()]
-        found = []
         # Members of the largest component are already linked, so only the others look around.
         for i in np.flatnonzero(~in_largest).tolist():
-            others = np.flatnonzero((components != components[i]) & (in_largest | (np.arange(len(ids)) < i)))
-            shared = (signatures[others] == signatures[i]).mean(1)
-            others, shared = others[shared >= least], shared[shared >= least]
-            if closest_only:
-                sides = [np.flatnonzero(in_largest[others] == side) for side in (True, False)]
-                others = others[[side[shared[side].argmax()] for side in sides if len(side)]]
-            found.append(np.stack([np.maximum(ids[others], ids[i]), np.minimum(ids[others], ids[i])]))
-        pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["doc_id", "leader"])
-
-    def within_buckets(batches: Iterator[pa.RecordBatch], closest_only: bool) -> Iterator[pa.RecordBatch]:
-        bucket, held = None, []
-        for batch in batches:
-            for key, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                if key != bucket:
-                    if len(held) > 1:
-                        yield close_pairs(held, closest_only)
-                    bucket, held = key, []
-                held.append(row)
-        if len(held) > 1:
-            yield close_pairs(held, closest_only)
-
-    # A document first meets only its closest there, which joins most of a large group at little cost;
-    # whatever is still apart afterwards meets in full.
-    for name, closest_only in (("closest", True), ("remaining", False)):
-        near = apart(connected_components(links)).mapInArrow(
-            partial(within_buckets, closest_only=closest_only), "doc_id long, leader long"
-        )
-        links = links.unionByName(verified(stored(near.distinct(), name), f"{name}-links"))
+            others = np.flatnonzero((components != components[i]) & (in_largest | (np.arange(len(components)) < i)))
+            others = others[(keys[others] == keys[i]).argmax(1) == band]
+            shared = (registered[others] == registered[i]).mean(1)
+            others = others[np.argsort(-shared, kind="stable")][: np.count_nonzero(shared >= least)]
+            if len(others):
+                yield i, others, in_largest[others]
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _buckets(batches):
+            ids = bucket["doc_id"].to_numpy()
+            pairs = [(ids[i], ids[o[side][0]]) for i, o, large in candidates(bucket) for side in (large, ~large) if side.any()]
+            if pairs:
+                ends = np.array(pairs)
+                yield pa.RecordBatch.from_arrays([pa.array(ends.max(1)), pa.array(ends.min(1))], names=["doc_id", "leader"])
+
+    def with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _buckets(batches):
+            needed = np.zeros(bucket.num_rows, bool)
+            for i, others, _ in candidates(bucket):
+                needed[i] = needed[others] = True
+            yield from bucket.filter(pa.array(needed)).to_batches()
+
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _buckets(batches):
+            ids, component = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy().copy()
+            sets = [shingles(row.values.to_numpy(zero_copy_only=False)) for row in bucket["words"]]
+            found = []
+            for i, others, _ in candidates(bucket):
+                for j in others.tolist():
+                    # Once two components are linked here, their other pairs have nothing to add.
+                    if component[i] != component[j] and similarity(sets[i], sets[j]) >= threshold:
+                        found.append((ids[i], ids[j]))
+                        component[component == component[j]] = component[i]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(found).T], names=["a", "b"])
+
+    # A document first meets only its closest there, which joins most of a large group at little cost.
+    near = apart(connected_components(links)).mapInArrow(closest, "doc_id long, leader long")
+    links = links.unionByName(verified(stored(near.distinct(), "closest"), "closest-links"))
+    # Whatever is still apart is settled where it meets, so no pairs are written out.
+    schema = "bucket long, band int, doc_id long, component long, signature binary"
+    rest = stored(apart(connected_components(links)).mapInArrow(with_candidates, schema), "remaining")
+    rest = rest.join(texts, "doc_id").withColumn("words", word_hashes(F.col("text"))).drop("text")
+    rest = rest.repartition("bucket").sortWithinPartitions("bucket")
+    links = links.unionByName(stored(rest.mapInArrow(settled, "a long, b long"), "remaining-links"))
     groups = connected_components(links)
 
     by_text = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
