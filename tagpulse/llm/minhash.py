@@ -135,8 +135,8 @@ def duplicate_groups(
                     keys = np.stack(keys, 1).view(np.int64)
                     part = part.take(pa.array(full))
                     columns = [part.column("doc_id"), part.column("text_md5"), pa.array(list(keys), pa.list_(pa.int64()))]
-                    short = (found >> np.uint64(48)).astype("<u2")
-                    columns.append(pa.array([r.tobytes() + k.tobytes() for r, k in zip(short, keys, strict=True)], pa.binary()))
+                    packed = zip((found >> np.uint64(56)).astype(np.uint8), keys.astype("<i4"), strict=True)
+                    columns.append(pa.array([r.tobytes() + k.tobytes() for r, k in packed], pa.binary()))
                     columns.append(pa.array([int(sets[i][1].sum()) for i in full], pa.int64()))
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "bands", "signature", "n_shingles"])
 
@@ -168,9 +168,9 @@ def duplicate_groups(
     least = threshold - 7 * (threshold * (1 - threshold) / registers) ** 0.5
 
     def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Registers and band keys, one row per document."""
-        packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * registers + 8 * bands)
-        return packed[:, : 2 * registers].view("<u2"), packed[:, 2 * registers :].view("<i8")
+        """Short forms of the registers and band keys, one row per document."""
+        packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, registers + 4 * bands)
+        return packed[:, :registers], packed[:, registers:].view("<i4")
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,7 +245,7 @@ def duplicate_groups(
             needed = np.zeros(bucket.num_rows, bool)
             for i, others, _ in candidates(bucket):
                 needed[i] = needed[others] = True
-            yield from bucket.filter(pa.array(needed)).to_batches()
+            yield from bucket.drop_columns("signature").filter(pa.array(needed)).to_batches()
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in _buckets(batches):
@@ -265,10 +265,11 @@ def duplicate_groups(
     near = apart(connected_components(links)).mapInArrow(closest, "doc_id long, leader long")
     links = links.unionByName(verified(stored(near.distinct(), "closest"), "closest-links"))
     # Whatever is still apart is settled where it meets, so no pairs are written out.
-    schema = "bucket long, band int, doc_id long, component long, signature binary"
+    schema = "bucket long, band int, doc_id long, component long"
     rest = stored(apart(connected_components(links)).mapInArrow(with_candidates, schema), "remaining")
-    rest = rest.join(texts, "doc_id").withColumn("words", word_hashes(F.col("text"))).drop("text")
-    rest = rest.repartition("bucket").sortWithinPartitions("bucket")
+    # Texts are shuffled as they are, because like texts compress well beside each other.
+    rest = rest.join(texts, "doc_id").join(known, "doc_id").repartition("bucket").sortWithinPartitions("bucket")
+    rest = rest.withColumn("words", word_hashes(F.col("text"))).drop("text")
     links = links.unionByName(stored(rest.mapInArrow(settled, "a long, b long"), "remaining-links"))
     groups = connected_components(links)
 
