@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m tagpulse JOB BASE_DIR [--out PATH] [--show N] [--master local[8]] [--work DIR]
+                       [--servers HOST:PORT] [--interval SECONDS]
 
 BASE_DIR holds the landed tables (``topic_records.parquet``, ``feed_lines.parquet``,
 ``search_results.parquet``).  With ``--out`` the result is written as parquet; otherwise the
@@ -38,14 +39,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master for a local run, for example local[8]")
     parser.add_argument("--work", help="checkpoint and output folder of a streaming job (resumes when reused)")
+    parser.add_argument("--servers", help="broker of the live topic, for jobs that take one")
+    parser.add_argument("--interval", type=float, help="seconds between micro-batches of a job that keeps running")
     args = parser.parse_args(argv)
 
+    fn = available[args.job]
+    given = {name: getattr(args, name) for name in ("work", "servers", "interval") if getattr(args, name) is not None}
+    if unknown := given.keys() - inspect.signature(fn).parameters.keys():
+        parser.error(f"{args.job} does not take --{', --'.join(sorted(unknown))}")
+
     from tagpulse.session import build_session
 
     spark = build_session(args.master)
-    fn = available[args.job]
-    kwargs = {"work": args.work} if args.work and "work" in inspect.signature(fn).parameters else {}
-    result = fn(spark, args.base_dir, **kwargs)
+    result = fn(spark, args.base_dir, **given)
     if args.out:
         result.write.parquet(args.out)  # refuses an existing folder rather than replacing it
     else:

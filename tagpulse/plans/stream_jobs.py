@@ -34,7 +34,7 @@ from tagpulse.sources.staging import read_staged, stage_rows
 from tagpulse.sources.tables import stream_table, table_path, work_dir
 from tagpulse.sources.topic import landed_topic_stream, read_topic
 from tagpulse.streaming import trends
-from tagpulse.streaming.runner import CATCH_UP, read_batches, run_to_end, sink_parquet
+from tagpulse.streaming.runner import CATCH_UP, every, read_batches, run_to_end, sink_parquet
 from tagpulse.streaming.dedupe import start_drop_resent
 from tagpulse.streaming.sinks import start_publish, start_routed
 from tagpulse.streaming.fill import filled_stream, start_carry_forward
@@ -206,7 +206,13 @@ def source_topic(
     """Records of one topic read as a stream from ``start``, landed with checkpointed offsets."""
     out, checkpoint = _dirs(spark, "source_topic", work)
     records = read_topic(
-        spark, topic, location=table_path(base_dir, "topic_records"), start=start, fail_on_loss=fail_on_loss, stream=True
+        spark,
+        topic,
+        location=table_path(base_dir, "topic_records"),
+        start=start,
+        fail_on_loss=fail_on_loss,
+        stream=True,
+        start_offsets=os.path.join(os.path.dirname(out), "start_offsets"),
     )
     run_to_end(sink_parquet(records, out, checkpoint))
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
@@ -308,15 +314,20 @@ def _search_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(spark, base_dir, "search_results", schema)
 
 
+def _search_posts(spark: SparkSession, base_dir: str, wire_format: str) -> DataFrame:
+    """The flat posts that the producer of ``wire_format`` publishes, with their ``fetch_id``."""
+    results = _search_stream(spark, base_dir).withColumn("tags", extract_hashtags(F.col("entities")))
+    chosen = search_hashtag(results, "#omicron") if wire_format == "json" else search_keyword(results, "omicron")
+    return flatten_posts(chosen, keep=("fetch_id",))
+
+
 def publish_posts_of(
     spark: SparkSession, base_dir: str, wire_format: str, topic: str = "posts", work: str | None = None
 ) -> tuple[DataFrame, str]:
     """Publish selected search results in ``wire_format``; returns the published rows and the
     output folder."""
     out, checkpoint = _dirs(spark, f"publish_posts_{wire_format}", work)
-    results = _search_stream(spark, base_dir).withColumn("tags", extract_hashtags(F.col("entities")))
-    chosen = search_hashtag(results, "#omicron") if wire_format == "json" else search_keyword(results, "omicron")
-    flat = flatten_posts(chosen, keep=("fetch_id",))
+    flat = _search_posts(spark, base_dir, wire_format)
     run_to_end(start_publish(flat, "fetch_id", topic, out, checkpoint, wire_format))
     return _published(spark, out, flat.schema), out
 
@@ -331,6 +342,49 @@ def publish_posts_kv(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_posts_of(spark, base_dir, "kv")[0]
 
 
+def live_hashtag_trends(
+    spark: SparkSession,
+    base_dir: str,
+    k: int = 5,
+    topic: str = "posts",
+    servers: str | None = None,
+    interval: float | None = None,
+    work: str | None = None,
+) -> DataFrame:
+    """Publish searched posts to a topic and rank the tags that arrive on it, interval by interval.
+
+    Two checkpointed queries meet only at the topic: on the broker ``servers``, or landed in the
+    work folder.  Both first catch up.  With ``interval`` (seconds, for example 60) they then go on,
+    with one ranking per interval, until either is stopped.  Returns the ranking over all intervals.
+    """
+    root = work or work_dir(spark, "live_hashtag_trends")
+    published, ranked = os.path.join(root, "topic"), os.path.join(root, "trends")
+
+    def publish(trigger: dict):
+        flat = _search_posts(spark, base_dir, "json")
+        return start_publish(flat, "fetch_id", topic, published, os.path.join(root, "publish_checkpoint"), "json", servers, trigger)
+
+    def rank(trigger: dict):
+        landed = None if servers else os.path.join(published, "records")
+        posts = located_tagged_posts(
+            read_topic(spark, topic, servers=servers, location=landed, stream=True), columns=("location", "hashtags")
+        )
+        checkpoint = os.path.join(root, "trends_checkpoint")
+        return trends.start_interval_trends(explode_runs(posts, "hashtags"), ranked, checkpoint, k, trigger)
+
+    run_to_end(publish(CATCH_UP))
+    run_to_end(rank(CATCH_UP))
+    if interval:
+        running = [publish(every(interval)), rank(every(interval))]
+        try:
+            while not any(query.awaitTermination(1) for query in running):  # raises a failed query's error
+                pass
+        finally:
+            for query in running:
+                query.stop()
+    return trends.ranking_of_all_intervals(spark, ranked, k)
+
+
 def sink_topic(spark: SparkSession, base_dir: str, topic: str = "posts") -> DataFrame:
     """The topic records written by the JSON publish job: (key, value, topic)."""
     _, out = publish_posts_of(spark, base_dir, "json", topic)

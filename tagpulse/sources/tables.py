@@ -46,7 +46,8 @@ def write_folder(df: DataFrame, path: str) -> None:
     its folder stands.
     """
     folder, name = os.path.split(path.rstrip("/"))
-    hidden = os.path.join(folder, f"_{name}-{uuid.uuid4().hex}")
+    # Spark's readers skip names with a leading dot, but not "_key=value", which may be a partition.
+    hidden = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
     df.write.parquet(hidden)
     to_path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = to_path(path).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())

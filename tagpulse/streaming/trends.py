@@ -38,9 +38,9 @@ def _start(frame: DataFrame, mode: str, handler, checkpoint: str, trigger: dict
 
 
 def _last_batch_rows(frame: DataFrame) -> DataFrame:
-    """Rows of the highest ``batch_id`` only (an equi-join with the one-row maximum)."""
-    last = frame.agg(F.max("batch_id").alias("batch_id"))
-    return frame.join(last, "batch_id")
+    """Rows of the highest ``batch_id`` only; the literal prunes the folders of all others."""
+    last = frame.agg(F.max("batch_id")).first()[0]
+    return frame.where(F.col("batch_id") == F.lit(last).cast("long"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -108,6 +108,29 @@ def per_batch_rankings(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, RANKING_SCHEMA).select("batch_id", "rank", "tag", "n")
 
 
+def start_interval_trends(
+    tokens: DataFrame, out: str, checkpoint: str, k: int = 5, trigger: dict | None = None
+) -> StreamingQuery:
+    """``start_per_batch_top_tags`` that also keeps every interval's counts, so they can be added up.
+
+    Writes ``out/counts/batch_id=N`` and ``out/ranking/batch_id=N``.
+    """
+    counts_root, ranking_root = os.path.join(out, "counts"), os.path.join(out, "ranking")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(tag_counts(batch), counts_root, batch_id)
+        counts = read_batch(batch.sparkSession, counts_root, batch_id, COUNT_SCHEMA)
+        write_batch(top_tags(counts, k), ranking_root, batch_id, files=1)
+
+    return _start(tokens, "append", handle, checkpoint, trigger)
+
+
+def ranking_of_all_intervals(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
+    """The top ``k`` over all intervals that ``start_interval_trends`` has written: (rank, tag, n)."""
+    counts = read_batches(spark, os.path.join(out, "counts"), COUNT_SCHEMA)
+    return top_tags(counts.groupBy("tag").agg(F.sum("n").alias("n")), k)
+
+
 # ---------------------------------------------------------------------------------------------
 # Daily rankings by event time
 
