@@ -3,7 +3,7 @@
 Each language has its own model, trained on all of its trusted text but a held-out fifth.  The counts stay sharded: joins
 of four-grams with their counts and contexts give every four-gram of the corpus its log-probability,
 and a document's perplexity follows from those.  A document is rejected when its perplexity exceeds
-a high quantile of trusted documents of its language that the model was not trained on.
+what is usual, for its length, among trusted documents of its language that the model was not trained on.
 
 A four-gram is one 64-bit integer of four UTF-16 units, the last in the lowest bits, so its shorter
 endings are masks and its context is a shift.  Three zero units stand before each text.
@@ -27,6 +27,9 @@ ORDER = 4
 # Values of the ``trusted`` column.
 TRAINED, HELD_OUT = 1, 2
 
+# Differences by chance shrink with a text's length; from about this many units on, those of subject and style remain.
+SETTLED_UNITS = 3000
+
 
 def four_grams(text: str | None) -> np.ndarray:
     """One packed four-gram per UTF-16 unit of ``text``, ending there."""
@@ -111,7 +114,7 @@ def log_probabilities(grams: DataFrame) -> DataFrame:
 
 
 def _scored_by_lookup(documents: DataFrame, model: pa.Table) -> DataFrame:
-    """Mean log-probability per document, with the whole model in each task."""
+    """Mean log-probability and length in units per document, with the whole model in each task."""
     tables = {}
     for lang in model["lang"].unique().to_pylist():
         own = model.filter(pa.compute.equal(model["lang"], lang)).sort_by("gram")
@@ -120,23 +123,25 @@ def _scored_by_lookup(documents: DataFrame, model: pa.Table) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            means = []
+            means, units = [], []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
                 text = text.as_py()
+                asked = np.sort(four_grams(text).view(np.int64))
+                units.append(len(asked))
                 grams, logp = shared.value.get(lang, (None, None))
                 if not text or grams is None:
                     means.append(None)
                 else:
-                    asked = np.sort(four_grams(text).view(np.int64))
                     means.append(float(logp[np.searchsorted(grams, asked)].mean(dtype=np.float64)))
             kept = [batch.column(c) for c in ("doc_id", "lang", "trusted")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(means, pa.float64())], names=["doc_id", "lang", "trusted", "mean"])
+            found = [pa.array(means, pa.float64()), pa.array(units, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*kept, *found], names=["doc_id", "lang", "trusted", "mean", "units"])
 
-    return documents.mapInArrow(scored, "doc_id long, lang string, trusted int, mean double")
+    return documents.mapInArrow(scored, "doc_id long, lang string, trusted int, mean double, units long")
 
 
 def _scored_by_join(documents: DataFrame, model: DataFrame) -> DataFrame:
-    """Mean log-probability per document, with the model left sharded by four-gram."""
+    """Mean log-probability and length in units per document, with the model left sharded by four-gram."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,16 +154,25 @@ def _scored_by_join(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     rows = documents.mapInArrow(listed, "doc_id long, lang string, trusted int, gram long, times long")
     mean = F.try_divide(F.sum(F.col("times") * F.col("logp")), F.sum(F.when(F.col("logp").isNotNull(), F.col("times"))))
-    return rows.join(model, ["lang", "gram"], "left").groupBy("doc_id", "lang", "trusted").agg(mean.alias("mean"))
+    return rows.join(model, ["lang", "gram"], "left").groupBy("doc_id", "lang", "trusted").agg(mean.alias("mean"), F.sum("times").alias("units"))
+
+
+def _limits(scored: DataFrame, quantile: float) -> DataFrame:
+    """``usual`` log-perplexity per language, and the ``quantile`` of the distance from it in units of ``spread``."""
+    held_out = scored.where((F.col("trusted") == HELD_OUT) & F.col("level").isNotNull())
+    usual = held_out.groupBy("lang").agg(F.percentile_approx("level", 0.5, 100_000).alias("usual"))
+    distance = (F.col("level") - F.col("usual")) / F.col("spread")
+    return held_out.join(usual, "lang").groupBy("lang", "usual").agg(F.percentile_approx(distance, quantile, 100_000).alias("distance"))
 
 
 def score_quality(
-    documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999, lookup_grams: int = 8_000_000, broadcast_ids: int = 2_000_000
+    documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, lookup_grams: int = 8_000_000, broadcast_ids: int = 2_000_000
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, its ``limit`` and ``kept`` for ``documents(doc_id, text, lang)``.
 
     ``trusted_ids(doc_id)`` names trusted documents.  A fifth of them, drawn by hash, is held out from
-    training; ``limit`` is the ``quantile`` of its perplexity within a language.  Up to ``lookup_grams`` four-grams the model goes to every task;
+    training.  ``limit`` lets the ``quantile`` of it pass within a language, and is wider for short texts, whose
+    perplexity varies more by chance.  Up to ``lookup_grams`` four-grams the model goes to every task;
     a larger one is joined in shards, with equal results.  A null language counts as one of its own.
     Without evidence a document is kept: when it has no text, or its language no trusted text to train on and to hold out.
     """
@@ -180,10 +194,13 @@ def score_quality(
     model = stored(log_probabilities(stored(count_four_grams(docs), "counts")), "model")
     small = model.count() <= lookup_grams
     scored = stored(_scored_by_lookup(docs, model.toArrow()) if small else _scored_by_join(docs, model), "scores")
-    scored = scored.select("doc_id", "lang", "trusted", F.exp(-F.col("mean")).alias("perplexity"))
-    limits = scored.where(F.col("trusted") == HELD_OUT).groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 100_000).alias("limit"))
+    spread = F.sqrt(1 / F.greatest("units", F.lit(1)) + 1 / SETTLED_UNITS)
+    scored = scored.select("doc_id", "lang", "trusted", (-F.col("mean")).alias("level"), spread.alias("spread"))
+    scored = scored.join(_limits(scored, quantile), "lang", "left")
+    # The small addend keeps rounding from rejecting the very document that sets the limit.
+    scored = scored.withColumn("limit", F.exp(F.col("usual") + F.col("distance") * F.col("spread") + 1e-9)).withColumn("perplexity", F.exp("level"))
     within = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
-    return scored.join(limits, "lang", "left").select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "perplexity", "limit", within.alias("kept"))
+    return scored.select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "perplexity", "limit", within.alias("kept"))
 
 
 def drop_low_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
