@@ -3,11 +3,13 @@
 Documents of a source form blocks of equal size, and each slot of the mix takes one block.  A source
 with weight ``w`` releases its block ``k`` at slot ``floor(k / w)`` and must have placed it before slot
 ``ceil((k + 1) / w)``.  Taking the released block with the earliest deadline meets them all, so at any
-point of the mix a source is less than one block away from its share.
+point of the mix a source is less than one block away from its share, until it is used up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,43 +27,67 @@ def tempered_weights(documents: DataFrame, power: float = 0.5) -> DataFrame:
     return documents.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
-def schedule(weights: DataFrame, slots: int = 1000) -> DataFrame:
-    """One frame of the mix: ``key``, ``share`` (its blocks per frame), ``nth`` (from 0) and ``slot`` of each block.
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def schedule(sources: DataFrame, frame: int = 1000) -> DataFrame:
+    """``key``, ``number`` (from 0), ``slot``, ``turn``, ``release`` and ``deadline`` of every block of ``sources(key, weight, blocks)``.
 
-    Weights are rounded to whole blocks per frame, at least one each; ``frame`` is the length that
-    results.  The mix repeats the frame.  The sources, which are few, meet in one row.
+    ``turn`` counts the slots taken before.  What a source has placed is carried through the whole mix, so nothing is rounded.
+    The sources, which are few, meet in one row; blocks are placed ``frame`` at a time to keep the growing lists short.
     """
-    total = weights.agg(F.sum("weight").alias("total"))
-    share = F.greatest(F.round(slots * F.col("weight") / F.col("total")), F.lit(1)).cast("int")
-    listed = weights.crossJoin(F.broadcast(total)).select(_key(F.col("source")).alias("key"), share.alias("share"))
-    frame = listed.agg(F.array_sort(F.collect_list(F.struct("key", "share"))).alias("sources"), F.sum("share").cast("int").alias("frame"))
-
-    def place(state: Column, slot: Column) -> Column:
-        # Deadline and number of each source whose next block is released by now.
-        ready = F.filter(
-            F.transform(
-                F.arrays_zip(state["placed"].alias("done"), F.col("sources").alias("s")),
-                lambda x, i: F.struct(
-                    F.ceil((x["done"] + 1) * F.col("frame") / x["s"]["share"]).alias("deadline"),
-                    i.alias("source"),
-                    F.floor(x["done"] * F.col("frame") / x["s"]["share"]).alias("release"),
-                ),
-            ),
-            lambda x: x["release"] <= slot,
-        )
-        chosen = F.array_min(ready)["source"]
+    listed = sources.agg(F.array_sort(F.collect_list(F.struct("key", "weight", "blocks"))).alias("sources"))
+    total = F.aggregate("sources", F.lit(0.0), lambda t, s: t + s["weight"])
+    listed = listed.select("sources", total.alias("total"), F.aggregate("sources", F.lit(0).cast("long"), lambda n, s: n + s["blocks"]).alias("blocks"))
+
+    def block(source: Column, number: Column, weight: Column, blocks: Column) -> Column:
         return F.struct(
-            F.transform(state["placed"], lambda n, i: n + (i == chosen).cast("int")).alias("placed"),
-            F.concat(state["order"], F.array(F.struct(chosen.alias("source"), F.element_at(state["placed"], chosen + 1).alias("nth")))).alias("order"),
+            F.ceil((number + 1) * F.col("total") / weight).alias("deadline"),
+            source.alias("source"),
+            F.floor(number * F.col("total") / weight).alias("release"),
+            number.alias("number"),
+            weight.alias("weight"),
+            blocks.alias("blocks"),
         )
 
-    start = F.struct(
-        F.transform("sources", lambda s: F.lit(0)).alias("placed"), F.array().cast("array<struct<source int, nth int>>").alias("order")
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.col("frame") - 1), start, place, lambda s: s["order"])
-    placed = frame.where("frame > 0").select("sources", "frame", F.posexplode(order).alias("slot", "block"))
-    source = F.element_at("sources", F.col("block.source") + 1)
-    return placed.select(source["key"].alias("key"), source["share"].alias("share"), "frame", F.col("block.nth").alias("nth"), "slot")
+    def place(state: Column, _: Column) -> Column:
+        def take(now: Column) -> Column:
+            return _let(F.array_min(F.filter(state["next"], lambda x: x["release"] <= now)), lambda chosen: put(now, chosen))
+
+        def put(now: Column, chosen: Column) -> Column:
+            following = F.transform(
+                state["next"],
+                lambda x: F.when(x["source"] == chosen["source"], block(x["source"], x["number"] + 1, x["weight"], x["blocks"])).otherwise(x),
+            )
+            placed = F.struct(*[chosen[c].alias(c) for c in ("source", "number", "release", "deadline")], now.alias("slot"))
+            return F.struct(
+                (now + 1).alias("slot"),
+                F.filter(following, lambda x: x["number"] < x["blocks"]).alias("next"),
+                F.concat(state["order"], F.array(placed)).alias("order"),
+            )
+
+        # Slots of used-up sources are passed over when no other block is released.
+        return _let(F.greatest(state["slot"], F.array_min(state["next"]["release"])), take)
+
+    nothing = F.array().cast("array<struct<source:int,number:bigint,release:bigint,deadline:bigint,slot:bigint>>")
+
+    def place_frame(state: Column, first: Column) -> Column:
+        turns = F.sequence(first, F.least(first + frame, F.col("blocks")) - 1)
+        start = F.struct(state["slot"].alias("slot"), state["next"].alias("next"), nothing.alias("order"))
+        return _let(
+            F.aggregate(turns, start, place),
+            lambda s: F.struct(s["slot"].alias("slot"), s["next"].alias("next"), F.concat(state["order"], s["order"]).alias("order")),
+        )
+
+    zero = F.lit(0).cast("long")
+    first = F.transform("sources", lambda s, i: block(i, zero, s["weight"], s["blocks"]))
+    start = F.struct(zero.alias("slot"), first.alias("next"), nothing.alias("order"))
+    order = F.aggregate(F.sequence(zero, F.col("blocks") - 1, F.lit(frame).cast("long")), start, place_frame, lambda s: s["order"])
+    placed = listed.where("blocks > 0").select("sources", F.posexplode(order).alias("turn", "block"))
+    key = F.element_at("sources", F.col("block.source") + 1)["key"]
+    return placed.select(key.alias("key"), F.col("turn").cast("long").alias("turn"), *[F.col(f"block.{c}") for c in ("number", "slot", "release", "deadline")])
 
 
 def mix_sources(
@@ -70,15 +96,14 @@ def mix_sources(
     """Every row of ``documents(doc_id, source, ...)`` with its place in the mix: ``slot``, then ``place`` within it.
 
     ``weights(source, weight)`` default to ``tempered_weights``.  Also returned are the block's number
-    within its source and the slots at which it is released and due.  Within a source, documents come
+    within its source, the slots at which it is released and due, and its ``turn``: how many blocks come before it.  Within a source, documents come
     in an order drawn by hash.  No row is dropped or repeated: once a source is used up its slots stay
     empty, and the others keep their proportions to each other.  A null source is one of its own, a
-    source without a positive weight takes one slot per frame, and an empty table gives no rows.
+    source without a positive weight takes about one slot in ``slots``, and an empty table gives no rows.
     """
     weights = tempered_weights(documents) if weights is None else weights
     named = documents.select("source").distinct().join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")), "left")
     weights = named.groupBy("source").agg(F.greatest(F.coalesce(F.max("weight"), F.lit(0)), F.lit(0)).cast("double").alias("weight"))
-    frame = schedule(weights, slots)
     # Rows are numbered in buckets, so that no task has to order a whole source.
     buckets = max(1, -(-documents.count() // bucket_rows))
     draw = F.xxhash64(documents["doc_id"])
@@ -86,20 +111,30 @@ def mix_sources(
     sizes = documents.select(_key(F.col("source")).alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"))
     sizes = sizes.groupBy("key", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("key", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    offsets = sizes.select("key", "bucket", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # A source without a weight gets a small one; the others keep their proportions to each other.
+    least = weights.agg(F.coalesce(F.nullif(F.sum("weight"), F.lit(0.0)) / slots, F.lit(1.0)).alias("least"))
+    weights = weights.crossJoin(F.broadcast(least)).select(
+        _key(F.col("source")).alias("key"), F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.col("least")).alias("weight")
+    )
+    blocks = sizes.groupBy("key").agg(F.ceil(F.sum("n") / block_rows).alias("blocks"))
+    order = schedule(weights.join(blocks, "key"))
+    # Each bucket gets the places of the few blocks it has rows of, so that whole rows are shuffled once.
+    reached = F.sequence(F.floor(F.col("before") / block_rows), F.floor((F.col("before") + F.col("n") - 1) / block_rows))
+    met = offsets.select("key", "bucket", "before", F.explode(reached).alias("number")).join(order, ["key", "number"])
+    place = F.struct("number", "slot", "turn", "release", "deadline")
+    offsets = met.groupBy("key", "bucket", "before").agg(F.array_sort(F.collect_list(place)).alias("blocks"))
     within = F.row_number().over(Window.partitionBy("key", "bucket").orderBy("draw", "doc_id")) - 1
-    numbered = rows.withColumn("within", within).join(offsets, ["key", "bucket"]).withColumn("n", F.col("before") + F.col("within"))
-    numbered = numbered.withColumn("number", F.floor(F.col("n") / block_rows))
-    shares = frame.select("key", "share").distinct()
-    numbered = numbered.join(shares, "key").withColumn("nth", (F.col("number") % F.col("share")).cast("int"))
-    placed = numbered.join(frame.drop("share"), ["key", "nth"])
-    k, share, length = F.col("number"), F.col("share"), F.col("frame")
+    placed = rows.withColumn("within", within).join(offsets, ["key", "bucket"]).withColumn("n", F.col("before") + F.col("within"))
+    own = F.floor(F.col("n") / block_rows) - F.floor(F.col("before") / block_rows)
+    placed = placed.withColumn("block", F.element_at("blocks", (own + 1).cast("int")))
     return unnest(
         placed,
         documents.columns,
-        slot=(F.floor(k / share) * length + F.col("slot")).cast("long"),
+        slot=F.col("block.slot"),
         place=(F.col("n") % block_rows).cast("int"),
-        block=k.cast("long"),
-        release=F.floor(k * length / share).cast("long"),
-        deadline=F.ceil((k + 1) * length / share).cast("long"),
+        block=F.col("block.number"),
+        release=F.col("block.release"),
+        deadline=F.col("block.deadline"),
+        turn=F.col("block.turn"),
     )
