@@ -10,11 +10,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.llm import jobs, minhash, mixing, packing, quality, secret_scan
 from tagpulse.llm.tokens import default_tokenizer
 from tagpulse.sources.tables import read_table, work_dir
 
+# Blocks of the source mix that are packed together: enough to fill sequences well, few enough to keep the mix.
+STRETCH_BLOCKS = 16
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language model score is far from trusted text."""
@@ -32,13 +36,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents into the order of the source mix, which the written files keep."""
-    return mixing.mix_sources(docs).orderBy("slot", "place").select(docs.columns)
+    """Put the documents into the order of the source mix; ``turn`` and ``place`` keep it."""
+    return mixing.mix_sources(docs).orderBy("turn", "place").select(*docs.columns, "turn", "place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences; each draws on one stretch of the mix."""
-    return packing.pack_documents(docs, default_tokenizer())
+    """Pack the documents into sequences, which follow the source mix stretch by stretch."""
+    return packing.pack_documents(docs, default_tokenizer(), stretch=F.floor(F.col("turn") / STRETCH_BLOCKS))
 
 
 STAGES = [
