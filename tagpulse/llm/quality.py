@@ -30,6 +30,9 @@ TRAINED, HELD_OUT = 1, 2
 # Differences by chance shrink with a text's length; from about this many units on, those of subject and style remain.
 SETTLED_UNITS = 3000
 
+# Documents whose four-grams are counted together in a task's memory.
+COUNTED_ROWS = 1000
+
 
 def four_grams(text: str | None) -> np.ndarray:
     """One packed four-gram per UTF-16 unit of ``text``, ending there."""
@@ -52,7 +55,8 @@ def count_four_grams(documents: DataFrame) -> DataFrame:
     """``lang``, ``gram`` and ``n``, its count in the text trained on, for every four-gram of ``documents(lang, trusted, text)``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few rows at a time: every unit of their text takes eight bytes, several times over while they are sorted.
+        for batch in (whole.slice(at, COUNTED_ROWS) for whole in batches for at in range(0, whole.num_rows, COUNTED_ROWS)):
             held: dict[tuple, list[np.ndarray]] = {}
             for lang, trusted, text in zip(*[batch.column(c) for c in ("lang", "trusted", "text")], strict=True):
                 held.setdefault((lang.as_py(), trusted.as_py()), []).append(four_grams(text.as_py()))
