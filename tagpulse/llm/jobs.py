@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import grammar, minhash, mixing, packing, passages, quality, secret_scan, vector_dedup, vector_search, words
-from tagpulse.llm.tokens import default_tokenizer
+from tagpulse.llm import (
+    alignment,
+    grammar,
+    lexical_search,
+    minhash,
+    mixing,
+    packing,
+    passages,
+    quality,
+    repeated_bytes,
+    secret_scan,
+    vector_dedup,
+    vector_search,
+    words,
+)
+from tagpulse.llm.tokens import default_tokenizer, tokenizer_file
 from tagpulse.sources.tables import read_table, work_dir
 
 
@@ -79,6 +93,34 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by weighted shared terms."""
+    return lexical_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes per document, and how many go because 200 bytes around them occur elsewhere too."""
+    documents = read_table(spark, base_dir, "documents")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    whole = documents.select(
+        "doc_id", F.md5(text).alias("text_md5"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256")
+    )
+    cut = repeated_bytes.shortened_texts(documents)
+    cut = cut.select("text_md5", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("cut_sha256"))
+    return whole.join(cut, "text_md5", "left").select(
+        "doc_id",
+        "n_bytes",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")],
+        F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary fall together in every document."""
+    files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_documents(read_table(spark, base_dir, "documents"), *files)
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to, and which document stands for it."""
     groups = minhash.duplicate_groups(read_table(spark, base_dir, "documents"))

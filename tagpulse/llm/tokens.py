@@ -81,6 +81,11 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The word-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level BPE file."""
+    return tokenizer_file("word_bpe_49k.json")
