@@ -161,7 +161,7 @@ def repeated_windows(contexts: list[bytes], before: np.ndarray, count: np.ndarra
 
 
 def anchor_ranges(texts: list[bytes], window: int) -> pa.Array:
-    """For each text, its anchors and the first and last window that each looks after."""
+    """For each text, its anchors, the first window that each looks after, their distance, and the number of windows."""
     lengths = np.array([len(t) for t in texts])
     starts = np.cumsum(lengths) - lengths
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -177,11 +177,10 @@ def anchor_ranges(texts: list[bytes], window: int) -> pa.Array:
         inside = anchor[first] >= 0
         first, last = first[inside], last[inside]
         place, owner = anchor[first], owner[first]
-        moved = begin - starts[owner]
-        parts.append(np.stack((owner, hashes[place].view(np.int64), place + moved, first + moved, last + moved)))
-    owner, hashes, place, first, last = np.concatenate(parts, 1)
-    fields = [pa.array(hashes), *[pa.array(c.astype(np.int32)) for c in (place, first, last)]]
-    rows = pa.StructArray.from_arrays(fields, names=["anchor", "at", "first", "last"])
+        parts.append(np.stack((owner, hashes[place].view(np.int64), first + begin - starts[owner], place - first, last - first + 1)))
+    owner, hashes, first, before, count = np.concatenate(parts, 1)
+    fields = [pa.array(hashes), *[pa.array(c.astype(np.int32)) for c in (first, before, count)]]
+    rows = pa.StructArray.from_arrays(fields, names=["anchor", "first", "before", "count"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32()), rows)
 
 
@@ -200,7 +199,7 @@ def shortened_texts(documents: DataFrame, window: int = 200, group_rows: int = 5
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(root, name)
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         return spark.read.parquet(path)
 
     text = F.coalesce(documents["text"].cast("string"), F.lit(""))
@@ -214,27 +213,30 @@ def shortened_texts(documents: DataFrame, window: int = 200, group_rows: int = 5
                 columns = [part.column("row"), part.column("text_md5"), pa.array([len(t) for t in texts], pa.int64()), anchor_ranges(texts, window)]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "text_md5", "n_bytes", "ranges"])
 
-    place = "anchor: bigint, at: int, first: int, last: int"
+    place = "anchor: bigint, first: int, before: int, count: int"
     marked = stored(docs.mapInArrow(ranged, f"row long, text_md5 string, n_bytes long, ranges array<struct<{place}>>"), "anchors")
     classes = marked.groupBy("text_md5").agg(F.min("row").alias("row"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies"))
     classes = stored(classes, "classes")
     anchors = marked.select("row", F.inline("ranges"))
     common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     common = common.select("anchor", (F.col("n") > group_rows).alias("is_hot"))
-    places = F.collect_list(F.struct("anchor", "at", "first", "last", "is_hot"))
+    places = F.collect_list(F.struct("anchor", "first", "before", "count", "is_hot"))
     listed = anchors.join(common, "anchor").groupBy("row").agg(places.alias("ranges"))
     listed = listed.join(classes.select("row", "text_md5"), "row")
     texts = docs.groupBy("text_md5").agg(F.first("text").alias("text"))
     involved = stored(texts.join(listed, "text_md5"), "involved")
+    # The anchors take about a third of the input's size, and no later step reads them.
+    anchors_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "anchors"))
+    anchors_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(anchors_path, True)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, ranges in zip(*[batch.column(c) for c in ("row", "text", "ranges")], strict=True):
                 text, ranges = text.as_py(), ranges.values
-                at, first, last = (ranges.field(c).to_numpy() for c in ("at", "first", "last"))
-                cut = [text[a:b] for a, b in zip(first.tolist(), (last + window).tolist(), strict=True)]
-                columns = [ranges.field("anchor"), pa.array(np.full(len(at), row.as_py())), ranges.field("first")]
-                columns += [pa.array(at - first), pa.array(last - first + 1), pa.array(cut, pa.binary())]
+                first, count = (ranges.field(c).to_numpy() for c in ("first", "count"))
+                cut = [text[a:b] for a, b in zip(first.tolist(), (first + count + window - 1).tolist(), strict=True)]
+                columns = [ranges.field("anchor"), pa.array(np.full(len(first), row.as_py())), *[ranges.field(c) for c in ("first", "before", "count")]]
+                columns.append(pa.array(cut, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=["anchor", "row", "first", "before", "count", "context"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,26 +258,31 @@ def shortened_texts(documents: DataFrame, window: int = 200, group_rows: int = 5
         for batch in batches:
             for row, text, ranges in zip(*[batch.column(c) for c in ("row", "text", "ranges")], strict=True):
                 data = np.frombuffer(text.as_py(), np.uint8)
-                first, last = (ranges.values.field(c).to_numpy() for c in ("first", "last"))
+                first, count = (ranges.values.field(c).to_numpy() for c in ("first", "count"))
                 keys, starts = [], []
-                for a, b in zip(first.tolist(), last.tolist(), strict=True):
-                    part = data[a : b + window]
+                for a, n in zip(first.tolist(), count.tolist(), strict=True):
+                    part = data[a : a + n + window - 1]
                     keys.append(np.stack([rolling_hashes(part, window, seed) for seed in (1, 2)], 1))
-                    starts.append(np.arange(a, b + 1, dtype=np.int32))
-                # One row for equal windows of a text, with all their places.
+                    starts.append(np.arange(a, a + n, dtype=np.int32))
+                # One row for equal windows of a text, with the runs of bytes that they cover.
                 keys, starts = np.concatenate(keys).view(np.int64), np.concatenate(starts)
                 order = np.lexsort((starts, keys[:, 1], keys[:, 0]))
                 keys, starts = keys[order], starts[order]
-                new = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(1))))
+                new = np.concatenate(([True], (keys[1:] != keys[:-1]).any(1)))
+                apart = np.flatnonzero(new | np.concatenate(([True], np.diff(starts) > window)))
+                new = np.flatnonzero(new)
+                stops = starts[np.append(apart[1:], len(starts)) - 1] + window
+                runs = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (starts[apart], stops)], names=["start", "stop"])
+                runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(apart, np.append(new, len(starts))), pa.int32()), runs)
                 columns = [pa.array(np.full(len(new), row.as_py())), pa.array(keys[new, 0]), pa.array(keys[new, 1])]
-                columns.append(pa.ListArray.from_arrays(pa.array(np.append(new, len(keys)), pa.int32()), pa.array(starts)))
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "check", "starts"])
+                columns += [pa.array(np.diff(np.append(new, len(starts)))), runs]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "check", "places", "runs"])
 
     hot = involved.select("row", "text", F.filter("ranges", lambda r: r["is_hot"]).alias("ranges")).where("size(ranges) > 0")
-    hot = stored(hot.mapInArrow(hashed, "row long, key long, check long, starts array<int>"), "hot")
+    hot = stored(hot.mapInArrow(hashed, "row long, key long, check long, places long, runs array<struct<start: int, stop: int>>"), "hot")
     shared = hot.groupBy("key", "check").agg(F.count("*").alias("n")).where("n > 1")
-    hot = hot.join(shared, ["key", "check"], "left").where("n > 1 OR size(starts) > 1").select("row", F.explode("starts").alias("start"))
-    found = found.unionByName(hot.withColumn("stop", F.col("start") + window))
+    hot = hot.join(shared, ["key", "check"], "left").where("n > 1 OR places > 1").select("row", F.inline("runs"))
+    found = found.unionByName(hot)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
