@@ -253,7 +253,7 @@ def decode_raw_posts(lines: DataFrame, keep: Sequence[str] = ("line_id", "value"
 
     ``text``, ``user_lang``, ``delete`` and ``limit`` are marked members, null only when absent; read
     them with ``member_string``, ``member_text`` and ``member_is_null``.  ``id`` and ``deleted_id`` are
-    integers, ``created_at`` is a string, ``hashtags`` lists ``entities.hashtags[].text``
+    integers (``integer_id`` only when sent as one), ``created_at`` is a string, ``hashtags`` lists ``entities.hashtags[].text``
     in order, with null for a tag that is no string.
     """
     names = [*(f"'{name}" for name in RAW_POST_MEMBERS), CORRUPT_FIELD]
@@ -284,5 +284,6 @@ def decode_raw_posts(lines: DataFrame, keep: Sequence[str] = ("line_id", "value"
         "delete",
         "limit",
         member_text(F.col("deleted")).try_cast("long").alias("deleted_id"),
+        F.when(F.col("id").rlike(r"^=-?\d+\z"), F.substr("id", F.lit(2)).try_cast("long")).alias("integer_id"),
         "corrupt",
     )

@@ -125,3 +125,22 @@ def related_tags(tagged: DataFrame) -> DataFrame:
         pairs = pairs.join(posts.select(F.col("tag").alias(f"tag_{side}"), F.col("n").alias(f"n_{side}")), f"tag_{side}")
     overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return pairs.select("tag_a", "tag_b", "n_both", "n_a", "n_b", overlap.alias("overlap"))
+
+
+WORD = r"[\p{L}\p{N}_]+"
+
+
+def untagged_mentions(posts: DataFrame) -> DataFrame:
+    """Per tag, the posts that carry it, those that only have it as a word of their text, and the share of these.
+
+    ``posts`` has a post ``id``, its ``tags`` and ``text``; an id may repeat, and then counts once with the tags and words
+    of all its rows.  Tags and words are compared in lower case.  Only words that are somebody's tag are
+    kept before anything is shuffled by post.
+    """
+    tagged = posts.select("id", F.explode("tags").alias("tag")).select("id", F.lower("tag").alias("tag")).where("tag <> ''").distinct()
+    carried = tagged.groupBy("tag").agg(F.count("*").alias("n_tagged"))
+    words = posts.select("id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("tag"))
+    named = words.select("id", F.lower("tag").alias("tag")).join(carried.select("tag"), "tag", "left_semi").distinct()
+    missed = named.join(tagged, ["id", "tag"], "left_anti").groupBy("tag").agg(F.count("*").alias("n_untagged"))
+    counts = carried.join(missed, "tag", "left").select("tag", "n_tagged", F.coalesce("n_untagged", F.lit(0)).alias("n_untagged"))
+    return counts.withColumn("missed", F.col("n_untagged") / (F.col("n_tagged") + F.col("n_untagged")))

@@ -15,7 +15,7 @@ from tagpulse.functions.text import stringify_field as stringify
 from tagpulse.functions.text import truncate_text as truncate
 from tagpulse.functions.time import normalize_timestamp as normalize
 from tagpulse.functions.time import utc_minute_label
-from tagpulse.operators import filters, records, trends
+from tagpulse.operators import filters, influence, records, trends
 from tagpulse.operators.dedupe import first_fetch_per_post
 from tagpulse.sources.tables import read_table
 
@@ -131,3 +131,14 @@ def refetch_location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def related_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tags used together in searched posts, each post counted once however often it was fetched."""
     return trends.related_tags(_results(spark, base_dir).select("id", tags_of(F.col("entities")).alias("tags")))
+
+
+def repost_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts scored by how far reposting leads back to them, directly and through other accounts."""
+    results = _results(spark, base_dir).select(F.col("user.screen_name").alias("author"), "text")
+    return influence.link_influence(influence.repost_links(results))
+
+
+def untagged_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many posts name each tag in their text without carrying it."""
+    return trends.untagged_mentions(_results(spark, base_dir).select("id", "text", tags_of(F.col("entities")).alias("tags")))
