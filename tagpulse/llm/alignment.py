@@ -3,11 +3,13 @@
 Each tokenizer gives the byte positions at which its tokens end.  Positions where both end cut a text
 into groups, and within a group the tokens whose bytes overlap are linked.  No token of either
 tokenizer reaches over the start of white space, so each distinct piece between such starts is
-aligned once per worker, and texts are put together from aligned pieces.
+aligned once per worker, and texts are put together from aligned pieces.  The same holds for a stop
+after a plain word.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -20,16 +22,20 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tagpulse.sources.tables import work_dir
 
 # White space as the byte-level tokenizer's split pattern sees it.
 _BLANK = r"[^\S\x1c-\x1f]"
-# A blank or line end with the white space after it, then everything up to the next such start.
-_PIECES = re.compile(rf"[ \n]{_BLANK}*(?:[\S\x1c-\x1f]+|[^\S \n\x1c-\x1f]{_BLANK}*)*")
+_REST = rf"(?:[\S\x1c-\x1f]+|[^\S \n\x1c-\x1f]{_BLANK}*)*"
+# A blank or line end with the white space after it, then everything up to the next such start; a stop
+# right after a plain word starts a piece of its own.
+_PIECES = re.compile(rf"[ \n]{_BLANK}*[A-Za-z]+(?=[.,;:?!])|(?<=[A-Za-z])[.,;:?!]{_REST}|[ \n]{_BLANK}*{_REST}")
+# The split pattern of byte-level vocabularies of this kind.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def align(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
@@ -43,13 +49,18 @@ def align(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int
     return [(a1, a2, b1, b2) for (a1, b1), (a2, b2) in pairwise(cuts)]
 
 
-def overlaps(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
+def overlaps(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
     """The token numbers of both sides of one group whose bytes overlap."""
     a = b = 0
-    while a < len(a_ends) and b < len(b_ends):
-        yield a, b
-        end = min(a_ends[a], b_ends[b])
-        a, b = a + (a_ends[a] == end), b + (b_ends[b] == end)
+    links = [(0, 0)]
+    while a < len(a_ends) - 1 or b < len(b_ends) - 1:
+        # Inside a group no two tokens end together.
+        if a_ends[a] < b_ends[b]:
+            a += 1
+        else:
+            b += 1
+        links.append((a, b))
+    return links
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,47 +77,62 @@ class PieceAlignments(dict):
     table fills itself and starts afresh at ``limit`` pieces.
     """
 
-    def __init__(self, byte_level: str, sentence_piece: str, limit: int = 300_000):
+    def __init__(self, byte_level: str, sentence_piece: str, limit: int = 500_000):
         super().__init__()
         self.limit = limit
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
+        with open(byte_level, encoding="utf-8") as file:
+            vocabulary = json.load(file)
         self.b = sentencepiece.SentencePieceProcessor(model_file=sentence_piece)
         letters = _byte_letters()
-        size = self.a.get_vocab_size()
-        self.a_bytes = [bytes(letters.get(c, 0x3F) for c in self.a.id_to_token(i) or "") for i in range(size)]
+        special = {token["content"] for token in vocabulary["added_tokens"]}
+        # Ids rise in the order of merging, so they serve as ranks.
+        ranks = {bytes(map(letters.get, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
+        self.a = tiktoken.Encoding(byte_level, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {i: token for token, i in ranks.items()}
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
         ]
-        if any("\n" in name or "▁" in name.lstrip("▁") for name in names):
-            raise ValueError("the second vocabulary has pieces that reach over the start of white space")
-
-    def __missing__(self, piece: str) -> tuple[str, bytes, int, int, int] | None:
-        if len(self) >= self.limit:
-            self.clear()
-        a = self.a.encode(piece, add_special_tokens=False).ids
-        # After a line end, which never joins other characters, the piece is read as inside a text.
-        b = self.b.encode("\n" + piece, num_threads=1)[2:]
+        if any("\n" in name or "▁" in name.lstrip("▁") or re.search("[A-Za-z][.,;:?!]", name) for name in names):
+            raise ValueError("the second vocabulary has pieces that reach over the start of white space or a stop")
+
+    def add(self, pieces: list[str]) -> None:
+        """Align pieces that the table lacks."""
+        ids_a = map(self.a.encode_ordinary, pieces)
+        # After a line end, which never joins other characters, a piece is read as inside a text.
+        ids_b = self.b.encode(["\n" + piece for piece in pieces], num_threads=1)
+        for piece, a, b in zip(pieces, ids_a, ids_b, strict=True):
+            self[piece] = self._aligned(piece.encode(), a, b[2:])
+
+    def _aligned(self, piece: bytes, a: list[int], b: list[int]) -> tuple[str, bytes, int, int, int] | None:
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        value = None
-        if b"".join(a_bytes) == b"".join(b_bytes) == piece.encode():
-            a_ends, b_ends = (list(accumulate(map(len, tokens))) for tokens in (a_bytes, b_bytes))
-            groups, links = [], array("q")
-            for a1, a2, b1, b2 in align(a_ends, b_ends):
+        if not b"".join(a_bytes) == b"".join(b_bytes) == piece:
+            return None
+        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
+        groups, links = [], []
+        for a1, a2, b1, b2 in align(a_ends, b_ends):
+            if a2 - a1 == b2 - b1 == 1:
+                groups.append(f"{a[a1]}|{b[b1]}")
+                links.append((a[a1] << 32) + b[b1])
+            else:
                 groups.append(f"{','.join(map(str, a[a1:a2]))}|{','.join(map(str, b[b1:b2]))}")
-                links.extend((a[a1 + i] << 32) + b[b1 + j] for i, j in overlaps(a_ends[a1:a2], b_ends[b1:b2]))
-            value = ";".join(groups), links.tobytes(), len(a), len(b), len(groups)
-        if len(piece) <= 64:
-            self[piece] = value
-        return value
+                links += [(a[a1 + i] << 32) + b[b1 + j] for i, j in overlaps(a_ends[a1:a2], b_ends[b1:b2])]
+        return ";".join(groups), array("q", links).tobytes(), len(a), len(b), len(groups)
 
     def text(self, text: str | None) -> tuple[str, bytes, int, int, int]:
         """The same over a whole text after one blank; nothing for null, empty and changed texts."""
-        pieces = [self[p] for p in _PIECES.findall(f" {text}")] if text else [None]
-        if None in pieces:
+        pieces = _PIECES.findall(f" {text}") if text else []
+        if len(self) >= self.limit:
+            self.clear()
+        if new := [piece for piece in set(pieces) if piece not in self]:
+            self.add(new)
+        found = [self[piece] for piece in pieces]
+        for piece in new:
+            if len(piece) > 64:  # rarely met again
+                del self[piece]
+        if not found or None in found:
             return "", b"", 0, 0, 0
-        groups, links, n_a, n_b, n_groups = zip(*pieces, strict=True)
+        groups, links, n_a, n_b, n_groups = zip(*found, strict=True)
         return ";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)
 
 
