@@ -135,7 +135,7 @@ def windowed_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, work:
     dated = timely.withColumn("day", utc_day(F.col("created_ts")))
     tokens = explode_runs(dated, "hashtags", keep=("day", "record_time"))
     run_to_end(trends.start_daily_top_tags(tokens, out, checkpoint, k))
-    return trends.daily_rankings(spark, out)
+    return trends.daily_rankings(spark, out, k)
 
 
 def approx_trending_tags(spark: SparkSession, base_dir: str, k: int = 5, capacity: int = 2000, work: str | None = None) -> DataFrame:

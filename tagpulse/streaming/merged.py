@@ -50,8 +50,8 @@ def add_changes(changes: DataFrame, root: str, batch_id: int, merge: Merge) -> N
     write_batch(merge(changes), os.path.join(root, "changes"), batch_id)
     copies = _batches(spark, os.path.join(root, "merged"))
     last = max(copies, default=-1)
-    later = sum(size for n, size in _batches(spark, os.path.join(root, "changes")).items() if n > last)
-    if later * 2 > copies.get(last, 0):
+    later = [size for n, size in _batches(spark, os.path.join(root, "changes")).items() if n > last]
+    if len(later) > 1 and sum(later) * 2 > copies.get(last, 0):
         merge_now(spark, root, schema, merge)
 
 

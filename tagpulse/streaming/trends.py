@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.operators.trends import tag_counts, top_tags, top_tags_per_group
 from tagpulse.schemas import RANKING_SCHEMA
+from tagpulse.streaming.merged import add_changes, read_merged
 from tagpulse.streaming.runner import CATCH_UP, read_batch, read_batches, write_batch
 
 COUNT_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())])
@@ -47,12 +48,17 @@ def _last_batch_rows(frame: DataFrame) -> DataFrame:
 # Running counts and running top k
 
 
+def _largest_counts(counts: DataFrame) -> DataFrame:
+    """The current count per tag; counts only grow."""
+    return counts.groupBy("tag").agg(F.max("n").alias("n"))
+
+
 def start_running_counts(
     tokens: DataFrame, out: str, checkpoint: str, k: int | None = 5, trigger: dict | None = None
 ) -> StreamingQuery:
     """Count ``tag`` occurrences since the stream started and keep the top ``k`` current.
 
-    Writes ``out/counts/batch_id=N`` (tags whose count changed in batch N, with new totals)
+    Adds the tags whose count changed, with new totals, to the merged table ``out/counts``
     and, when ``k`` is set, ``out/ranking/batch_id=N`` (the top k after batch N).
     """
     counts = tag_counts(tokens)
@@ -60,10 +66,10 @@ def start_running_counts(
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        write_batch(updated, counts_root, batch_id)
+        add_changes(updated, counts_root, batch_id, _largest_counts)
         if not k:
             return
-        changed = read_batch(spark, counts_root, batch_id, COUNT_SCHEMA)
+        changed = read_batch(spark, os.path.join(counts_root, "changes"), batch_id, COUNT_SCHEMA)
         previous = read_batch(spark, ranking_root, batch_id - 1, RANKING_SCHEMA) if batch_id else None
         if previous is None and batch_id:
             # No ranking recorded for the previous batch: rebuild it from every count update.
@@ -77,8 +83,7 @@ def start_running_counts(
 
 def final_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current running count per tag: its total from the latest batch that changed it."""
-    batches = read_batches(spark, os.path.join(out, "counts"), COUNT_SCHEMA)
-    return batches.groupBy("tag").agg(F.max("n").alias("n"))
+    return read_merged(spark, os.path.join(out, "counts"), COUNT_SCHEMA, _largest_counts)
 
 
 def final_ranking(spark: SparkSession, out: str) -> DataFrame:
@@ -137,6 +142,30 @@ def ranking_of_all_intervals(spark: SparkSession, out: str, k: int = 5) -> DataF
 
 # Largest arrival time seen so far, in microseconds since the epoch.
 HORIZON_SCHEMA = T.StructType([T.StructField("horizon", T.LongType())])
+_ARRIVED = [T.StructField("arrived", T.TimestampType()), T.StructField("last_arrival", T.TimestampType())]
+_ARRIVAL_COUNT_SCHEMA = T.StructType([*DAY_COUNT_SCHEMA.fields, *_ARRIVED])
+
+
+def _latest_counts(counts: DataFrame, after: int | None = None) -> DataFrame:
+    """The latest count per creation day, tag and arrival day; only of days ``after`` one, when given."""
+    if after is not None:
+        counts = counts.where(F.unix_date("day") > after)
+    return counts.groupBy("day", "tag", "arrived").agg(F.max("n").alias("n"), F.max("last_arrival").alias("last_arrival")).select(
+        *_ARRIVAL_COUNT_SCHEMA.fieldNames()
+    )
+
+
+def _ranked_days(counts: DataFrame, k: int) -> DataFrame:
+    return top_tags_per_group(counts.groupBy("day", "tag").agg(F.sum("n").alias("n")), ("day",), k)
+
+
+def _last_closed_day(spark: SparkSession, out: str, lateness_days: int, before: int | None = None) -> tuple[int | None, int | None]:
+    """The horizon up to a batch, and the last day (since the epoch) that it closes."""
+    horizons = read_batches(spark, os.path.join(out, "horizon"), HORIZON_SCHEMA)
+    if before is not None:
+        horizons = horizons.where(F.col("batch_id") < before)
+    horizon = horizons.agg(F.max("horizon")).first()[0]
+    return horizon, None if horizon is None else horizon // 86_400_000_000 - 1 - lateness_days
 
 
 def start_daily_top_tags(
@@ -145,73 +174,55 @@ def start_daily_top_tags(
     checkpoint: str,
     k: int = 5,
     lateness_days: int = 1,
+    disorder: str = "1 day",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Top ``k`` tokens per ``day`` (a column of ``tokens``), from a stream whose rows also carry
     their arrival time ``record_time``.
 
-    Counts per (day, tag) live in the state store.  Rows are expected to have passed the
-    lateness rule already (arrival less than ``lateness_days`` after creation), so day D can
-    only change while the arrival clock is before D + 1 + ``lateness_days`` days.  The largest
-    arrival time seen so far is the horizon; a day before it is closed.  Creation times are
-    not used as the watermark because posts can be dated ahead of their arrival, which would
-    close days that are still receiving records.
+    Rows are expected to have passed the lateness rule already (arrival less than ``lateness_days``
+    after creation), so day D is closed once an arrival reaches D + 1 + ``lateness_days`` days.  Creation
+    times close nothing, because posts can be dated ahead of their arrival.
 
-    Each batch writes ``out/ranking/batch_id=N`` with the rankings of the open days and of the
-    days it touched, re-ranked from their previous top k plus the changed counts (counts only
-    grow), and ``out/horizon/batch_id=N``.  Work per batch is bounded by the open days.
+    The state store counts by arrival day as well, under a watermark on arrival, so it forgets each
+    arrival day ``disorder`` after its end.  Every batch adds the counts it changed to ``out/counts``.  A day's
+    ranking is written once, to ``out/closed/batch_id=N``, by the batch that closes it; then its counts go too.
     """
-    counts = tokens.groupBy("day", "tag").agg(
-        F.count(F.lit(1)).alias("n"), F.max("record_time").alias("last_arrival")
+    counts = (
+        tokens.withWatermark("record_time", disorder)
+        .groupBy(F.window("record_time", "1 day").alias("window"), "day", "tag")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("record_time").alias("last_arrival"))
+        .select("day", "tag", "n", F.col("window.start").alias("arrived"), "last_arrival")
     )
-    ranking_root, counts_root, horizon_root = (os.path.join(out, p) for p in ("ranking", "counts", "horizon"))
-    counts_schema = T.StructType([*DAY_COUNT_SCHEMA.fields, T.StructField("last_arrival", T.TimestampType())])
+    counts_root, closed_root, horizon_root = (os.path.join(out, p) for p in ("counts", "closed", "horizon"))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        write_batch(updated, counts_root, batch_id)
-        changed = read_batch(spark, counts_root, batch_id, counts_schema)
-        previous = read_batch(spark, ranking_root, batch_id - 1, DAY_RANKING_SCHEMA) if batch_id else None
-        old_horizon = read_batch(spark, horizon_root, batch_id - 1, HORIZON_SCHEMA) if batch_id else None
-        if batch_id and (previous is None or old_horizon is None):
-            previous, old_horizon = daily_rankings(spark, out), None
-        horizon_rows = changed.select(F.unix_micros("last_arrival").alias("horizon"))
-        if old_horizon is not None:
-            horizon_rows = horizon_rows.unionByName(old_horizon)
-        horizon = horizon_rows.agg(F.max("horizon")).first()[0]
-        write_batch(spark.createDataFrame([(horizon,)], HORIZON_SCHEMA), horizon_root, batch_id, files=1)
-
-        candidates = changed.select("day", "tag", "n")
-        if previous is not None:
-            touched = changed.select("day").distinct()
-            carried = previous.select("day", "tag", "n")
-            known = carried.select("day").distinct()
-            # A closed day touched again (an out-of-order arrival) starts from its last ranking.
-            reopened = touched.join(known, "day", "left_anti")
-            if batch_id and not reopened.isEmpty():
-                history = daily_rankings(spark, out).join(reopened, "day").select("day", "tag", "n")
-                carried = carried.unionByName(history)
-            candidates = candidates.unionByName(carried)
-        current = candidates.groupBy("day", "tag").agg(F.max("n").alias("n"))
-        ranked = top_tags_per_group(current, ("day",), k)
-        if horizon is not None:
-            closes = (F.unix_date(F.col("day")).cast("long") + 1 + lateness_days) * F.lit(86_400_000_000)
-            touched = changed.select("day").distinct().withColumn("_touched", F.lit(True))
-            ranked = (
-                ranked.join(touched, "day", "left")
-                .where((closes > F.lit(horizon)) | F.col("_touched").isNotNull())
-                .select(*DAY_RANKING_SCHEMA.fieldNames())
-            )
-        write_batch(ranked, ranking_root, batch_id)
+        horizon, closed = _last_closed_day(spark, out, lateness_days, before=batch_id)
+
+        def open_counts(rows: DataFrame) -> DataFrame:
+            return _latest_counts(rows, after=closed)
+
+        add_changes(updated, counts_root, batch_id, open_counts)
+        changed = read_batch(spark, os.path.join(counts_root, "changes"), batch_id, _ARRIVAL_COUNT_SCHEMA)
+        latest = changed.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+        if latest is None or (horizon is not None and latest <= horizon):
+            return
+        closing = latest // 86_400_000_000 - 1 - lateness_days
+        if closed is None or closing > closed:
+            known = read_merged(spark, counts_root, _ARRIVAL_COUNT_SCHEMA, open_counts, before=batch_id + 1)
+            write_batch(_ranked_days(known.where(F.unix_date("day") <= closing), k), closed_root, batch_id)
+        write_batch(spark.createDataFrame([(latest,)], HORIZON_SCHEMA), horizon_root, batch_id, files=1)
 
     return _start(counts, "update", handle, checkpoint, trigger)
 
 
-def daily_rankings(spark: SparkSession, out: str) -> DataFrame:
-    """For every day, its most recent ranking: (day, rank, tag, n)."""
-    rankings = read_batches(spark, os.path.join(out, "ranking"), DAY_RANKING_SCHEMA)
-    latest = rankings.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    return rankings.join(latest, ["day", "batch_id"]).select("day", "rank", "tag", "n")
+def daily_rankings(spark: SparkSession, out: str, k: int = 5, lateness_days: int = 1) -> DataFrame:
+    """Every day's ranking, (day, rank, tag, n): closed days as written, open ones as they stand."""
+    _, closed = _last_closed_day(spark, out, lateness_days)
+    still_open = read_merged(spark, os.path.join(out, "counts"), _ARRIVAL_COUNT_SCHEMA, lambda rows: _latest_counts(rows, after=closed))
+    written = read_batches(spark, os.path.join(out, "closed"), DAY_RANKING_SCHEMA)
+    return written.select("day", "rank", "tag", "n").unionByName(_ranked_days(still_open, k))
 
 
 # ---------------------------------------------------------------------------------------------

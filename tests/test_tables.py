@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators.records import encode_json, encode_kv
 from tagpulse.plans import table_jobs
 from tagpulse.schemas import ENVELOPE_SCHEMA, FEED_LINE_SCHEMA, FLAT_COLUMNS
+from tagpulse.streaming import trends
 from tagpulse.streaming.merged import add_changes, merge_now, read_merged
 
 START = dt.datetime(2024, 3, 1)
@@ -107,3 +108,30 @@ def test_merged_copies_and_replays(spark, scratch):
     assert dict(read_merged(spark, root, rows.schema, merge, before=3).collect()) == {0: 3, 1: 2, 2: 1}
     assert dict(merge_now(spark, root, rows.schema, merge).collect()) == expected
     assert len(os.listdir(os.path.join(root, "merged"))) < 7
+
+
+def test_closed_days_leave_state_and_counts(spark, scratch):
+    def token(day, tag, hour):  # hours since START of the record time
+        return START.date() + dt.timedelta(days=day), tag, START + dt.timedelta(hours=hour)
+
+    # The third batch closes the first two days; "ahead" is dated long after its arrival.
+    batches = [
+        [token(0, "a", 1), token(0, "a", 2), token(9, "ahead", 3)],
+        [token(0, "b", 30), token(1, "b", 40), token(0, "a", 31)],
+        [token(3, "c", 75), token(3, "c", 76), token(4, "d", 97)],
+        [token(4, "d", 100), token(0, "straggler", 101), token(9, "ahead", 102)],
+    ]
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "out", "checkpoint"))
+    schema = "day date, tag string, record_time timestamp"
+    for batch in batches:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(landing)
+        query = trends.start_daily_top_tags(spark.readStream.schema(schema).parquet(landing), out, checkpoint)
+        query.awaitTermination()
+    found = {(r["day"].day, r["rank"], r["tag"], r["n"]) for r in trends.daily_rankings(spark, out).collect()}
+    assert found == {(1, 1, "a", 3), (1, 2, "b", 1), (2, 1, "b", 1), (4, 1, "c", 2), (5, 1, "d", 2), (10, 1, "ahead", 2)}
+    closed = spark.read.parquet(os.path.join(out, "closed")).where("rank = 1")
+    # Each closed day is written once, both by the same batch.
+    assert sorted(r["day"].day for r in closed.collect()) == [1, 2]
+    assert closed.select("batch_id").distinct().count() == 1
+    state = spark.read.format("statestore").load(checkpoint).select("key.*")
+    assert state.agg(F.min("window.start")).first()[0] >= START + dt.timedelta(days=2)
