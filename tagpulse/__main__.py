@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tagpulse.plans import feed_jobs, search_jobs, stream_jobs, table_jobs, topic_jobs
+from tagpulse.plans import feed_jobs, parsed_jobs, search_jobs, stream_jobs, table_jobs, topic_jobs
 
-MODULES = (topic_jobs, search_jobs, feed_jobs, stream_jobs, table_jobs)
+MODULES = (topic_jobs, search_jobs, feed_jobs, stream_jobs, table_jobs, parsed_jobs)
 
 
 def jobs() -> dict:
