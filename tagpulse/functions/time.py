@@ -69,7 +69,9 @@ def parse_created_at(text: Column) -> Column:
     ISO fractions are kept to the millisecond.  Anything else gives null, never an error.
     """
     service = F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit(SERVICE_DATE_PATTERN))
-    iso = F.timestamp_millis(F.unix_millis(text.try_cast("timestamp")))
+    # Spark reads no time without seconds.
+    to_the_second = F.regexp_replace(text, r"^(.{16})([Z+-])", "$1:00$2")
+    iso = F.timestamp_millis(F.unix_millis(to_the_second.try_cast("timestamp")))
     return F.when(text.rlike(ISO_WITH_OFFSET_REGEX), iso).when(
         text.rlike(SERVICE_DATE_REGEX), service
     )

@@ -6,7 +6,7 @@ nothing, so late, re-sent and replayed rows do no harm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.json import member_string
@@ -50,6 +50,40 @@ def merge_posts(changes: DataFrame) -> DataFrame:
     return merged.select("id", "deleted", F.when(~F.col("deleted"), F.col("post")).alias("post"))
 
 
+# ---------------------------------------------------------------------------------------------
+# Spells of activity per tag
+
+
+def tag_uses(lines: DataFrame) -> DataFrame:
+    """``tag``, ``id`` and ``at`` for each tag that a post with a readable creation time carries, in lower case."""
+    posts = decode_raw_posts(lines, keep=()).select("integer_id", parse_created_at(F.col("created_at")).alias("at"), "hashtags")
+    uses = posts.where("integer_id IS NOT NULL AND at IS NOT NULL").select(F.explode("hashtags").alias("tag"), F.col("integer_id").alias("id"), "at")
+    return uses.select(F.lower("tag").alias("tag"), "id", "at").where("tag <> ''")
+
+
+def tag_sessions(uses: DataFrame, gap: float) -> DataFrame:
+    """Series of uses of one tag that lie at most ``gap`` seconds apart: ``tag``, ``started_at``, ``ended_at`` and ``n_posts``.
+
+    Each tag's uses are put in order one day at a time, so a very common tag is no single group; a summary
+    of one row per tag and day tells which days go on with an earlier session.
+    """
+    micros = F.unix_micros("at")
+    timed = uses.select("tag", "id", micros.alias("at"), F.floor(micros / 86_400_000_000).alias("day"))
+    in_order = Window.partitionBy("tag", "day").orderBy("at")
+    before = F.lag("at").over(in_order)
+    # The first use of a day is judged by the summary.
+    starts = timed.withColumn("starts", F.coalesce(F.col("at") - before > gap * 1_000_000, F.lit(False)).cast("long"))
+    days = starts.groupBy("tag", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("starts").alias("inside"))
+    by_day = Window.partitionBy("tag").orderBy("day")
+    fresh = F.coalesce(F.col("first") - F.lag("last").over(by_day) > gap * 1_000_000, F.lit(True)).cast("long")
+    days = days.withColumn("fresh", fresh)
+    base = F.sum(F.col("inside") + F.col("fresh")).over(by_day) - F.col("inside")
+    numbered = starts.join(days.select("tag", "day", base.alias("base")), ["tag", "day"])
+    numbered = numbered.withColumn("session", F.col("base") + F.sum("starts").over(in_order))
+    sessions = numbered.groupBy("tag", "session").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count_distinct("id").alias("n_posts"))
+    return sessions.select("tag", F.timestamp_micros("first").alias("started_at"), F.timestamp_micros("last").alias("ended_at"), "n_posts")
+
+
 # ---------------------------------------------------------------------------------------------
 # Archive of all posts sent
 

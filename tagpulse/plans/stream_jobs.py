@@ -28,13 +28,13 @@ from tagpulse.plans.trending import (
     running_tokens,
     squash_tokens,
 )
-from tagpulse.schemas import ENVELOPE_SCHEMA
+from tagpulse.schemas import ENVELOPE_SCHEMA, FLAT_COLUMNS
 from tagpulse.sources.feed import landed_feed_stream
 from tagpulse.sources.staging import read_staged, stage_rows
 from tagpulse.sources.tables import stream_table, table_path, work_dir
 from tagpulse.sources.topic import landed_topic_stream, read_topic
 from tagpulse.streaming import trends
-from tagpulse.streaming.runner import CATCH_UP, every, read_batches, run_to_end, sink_parquet
+from tagpulse.streaming.runner import CATCH_UP, every, print_rows, read_batches, run_to_end, sink_parquet
 from tagpulse.streaming.dedupe import start_drop_resent
 from tagpulse.streaming.sinks import start_publish, start_routed
 from tagpulse.streaming.fill import filled_stream, start_carry_forward
@@ -258,6 +258,18 @@ def decoded_posts_feed(spark: SparkSession, base_dir: str, work: str | None = No
     return spark.read.schema(feed.schema).parquet(out)
 
 
+def sink_console(spark: SparkSession, base_dir: str, interval: float | None = None, work: str | None = None) -> DataFrame:
+    """Print every topic record decoded and in full, and return the printed rows.
+
+    The job prints what is there and stops; with ``interval`` (seconds, for example 5) it first goes on
+    printing what arrives until it is stopped.
+    """
+    out, checkpoint = _dirs(spark, "sink_console", work)
+    rows = decode_json(landed_topic_stream(spark, base_dir), keep=()).select(*FLAT_COLUMNS, "record_time")
+    run_to_end(print_rows(rows, out, checkpoint, every(interval) if interval else CATCH_UP))
+    return read_batches(spark, out, rows.schema).drop("batch_id")
+
+
 def stream_dedupe_posts(spark: SparkSession, base_dir: str, within_hours: int = 24, work: str | None = None) -> DataFrame:
     """Topic records minus re-sends of a payload seen within the previous ``within_hours``."""
     out, checkpoint = _dirs(spark, "stream_dedupe_posts", work)

@@ -7,13 +7,16 @@ table after the last record.  With the same ``work`` folder, a rerun goes on fro
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.operators import upkeep
 from tagpulse.sources.feed import landed_feed_stream
-from tagpulse.sources.tables import work_dir
+from tagpulse.sources.tables import read_table, stream_table, work_dir, write_folder
 from tagpulse.sources.topic import landed_topic_stream
+from tagpulse.streaming import delays
 from tagpulse.streaming.merged import add_changes, merge_now, read_merged
 from tagpulse.streaming.runner import CATCH_UP, run_to_end
 
@@ -37,6 +40,24 @@ def current_feed_posts(spark: SparkSession, base_dir: str, work: str | None = No
     return posts.select("id", *[f"post.{c}" for c in columns])
 
 
+def tag_sessions(
+    spark: SparkSession, base_dir: str, gap: float = 1800, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Each tag's spells of activity on the feed: series of uses at most ``gap`` seconds apart.
+
+    The stream keeps a table of distinct uses.  Each run writes the sessions anew from it, so a late post extends
+    or joins the sessions it belongs to.
+    """
+    root = work or work_dir(spark, "tag_sessions")
+    table = os.path.join(root, "uses")
+    uses = upkeep.tag_uses(landed_feed_stream(spark, base_dir, max_files=files_per_batch))
+    _run(uses, lambda batch, n: add_changes(batch, table, n, DataFrame.distinct), root)
+    sessions = upkeep.tag_sessions(merge_now(spark, table, uses.schema, DataFrame.distinct), gap)
+    path = os.path.join(root, "sessions", uuid.uuid4().hex)
+    write_folder(sessions, path)
+    return spark.read.schema(sessions.schema).parquet(path)
+
+
 def post_archive(spark: SparkSession, base_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Every distinct post ever sent on the topic, with how often and when it was sent.
 
@@ -58,3 +79,24 @@ def post_archive(spark: SparkSession, base_dir: str, work: str | None = None, fi
     _run(records, handle, root)
     schema = upkeep.archive_changes(upkeep.sent_posts(records)).schema
     return merge_now(spark, archive, schema, upkeep.merge_archive)
+
+
+def publishing_delay(
+    spark: SparkSession, base_dir: str, limit: float = 3600, work: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """How long each search result takes to reach the topic, in milliseconds; null if no message comes within ``limit`` seconds.
+
+    The job joins both tables as streams.  A result is written as missing once its limit has passed; results
+    that are still waiting when the job stops are returned as missing too, until a later run finds their message.
+    """
+    root = work or work_dir(spark, "publishing_delay")
+    table = os.path.join(root, "sent")
+    results = read_table(spark, base_dir, "search_results")
+    fetched = stream_table(spark, base_dir, "search_results", results.schema, files_per_batch)
+    records = landed_topic_stream(spark, base_dir, "published_records", files_per_batch)
+    sent = delays.sent_within(fetched, records, limit)
+    _run(sent, lambda batch, n: add_changes(batch, table, n, delays.merge_sent), root)
+    found = merge_now(spark, table, sent.schema, delays.merge_sent)
+    micros = F.unix_micros("sent_at") - F.unix_micros("fetched_at")
+    joined = results.select("fetch_id", "fetched_at").join(found, "fetch_id", "left")
+    return joined.select("fetch_id", "sent_at", F.floor(micros / 1000).alias("delay_ms"))

@@ -41,6 +41,21 @@ def sink_console(
     )
 
 
+def print_rows(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of each micro-batch, whole and once, and keep the printed rows in ``out/batch_id=N``.
+
+    Rows are fetched one partition at a time, so a large micro-batch never sits in memory as a whole.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+        printed = read_batch(batch.sparkSession, out, batch_id, batch.schema)
+        for row in printed.toLocalIterator():
+            print(*(f"{name}={value!r}" for name, value in row.asDict().items()), flush=False)
+
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**(trigger or every(5))).start()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Block until ``query`` stops; a failed query raises its error here."""
     query.awaitTermination()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.operators.records import encode_json, encode_kv
-from tagpulse.plans import table_jobs
+from tagpulse.plans import stream_jobs, table_jobs
 from tagpulse.schemas import ENVELOPE_SCHEMA, FEED_LINE_SCHEMA, FLAT_COLUMNS
 from tagpulse.streaming import trends
 from tagpulse.streaming.merged import add_changes, merge_now, read_merged
@@ -135,3 +135,65 @@ def test_closed_days_leave_state_and_counts(spark, scratch):
     assert closed.select("batch_id").distinct().count() == 1
     state = spark.read.format("statestore").load(checkpoint).select("key.*")
     assert state.agg(F.min("window.start")).first()[0] >= START + dt.timedelta(days=2)
+
+
+def test_sessions_join_when_a_late_post_fills_the_gap(spark, scratch):
+    def tagged(post_id, minute, *tags):
+        at = f"Fri Mar 01 {minute // 60 % 24:02}:{minute % 60:02}:00 +0000 2024" if minute < 1440 else f"2024-03-02T{minute // 60 - 24:02}:{minute % 60:02}Z"
+        return {"id": post_id, "created_at": at, "entities": {"hashtags": [{"text": t} for t in tags]}}
+
+    posts = [
+        tagged(1, 0, "a", "A", "b"), tagged(2, 30, "a"), tagged(3, 61, "a"), tagged(3, 62, "a"), tagged(4, 1430, "A"),
+        tagged(5, 1445, "a", ""), tagged(6, 200, "b"), tagged("7", 45, "a"), tagged(8, 230, "b"), {"id": 9, "created_at": "?"},
+    ]
+    lines = [line(i, post) for i, post in enumerate(posts)]
+    land(spark, scratch, "feed_lines", lines, FEED_LINE_SCHEMA)
+    work = os.path.join(scratch, "work")
+
+    def sessions():
+        rows = table_jobs.tag_sessions(spark, scratch, work=work).collect()
+        return {(r["tag"], *[int((r[c] - START).total_seconds() // 60) for c in ("started_at", "ended_at")], r["n_posts"]) for r in rows}
+
+    rest = {("a", 1430, 1445, 2), ("b", 0, 0, 1), ("b", 200, 230, 2)}
+    assert sessions() == {("a", 0, 30, 2), ("a", 61, 62, 1)} | rest
+    land(spark, scratch, "feed_lines", [line(50, tagged(10, 40, "a")), *lines[:3]], FEED_LINE_SCHEMA)
+    assert sessions() == {("a", 0, 62, 4)} | rest
+
+
+def test_delays_over_restarts(spark, scratch):
+    def result(fetch_id, minute, text):
+        user = {"screen_name": "ann", "location": None, "lang": "en"}
+        at = START + dt.timedelta(minutes=minute)
+        return {"fetch_id": fetch_id, "fetched_at": at, "created_at": START, "text": text, "user": user, "entities": {"hashtags": []}}
+
+    schema = (
+        "fetch_id long, fetched_at timestamp, created_at timestamp, text string, user struct<screen_name: string, location: string, lang: string>, "
+        "entities struct<hashtags: array<struct<text: string>>>"
+    )
+    results = [result(1, 0, "one"), result(2, 5, "one"), result(3, 6, "two"), result(4, 7, "three"), result(5, 8, "four"), result(6, 300, "five")]
+
+    def message(text, minute, kv=False, extra=""):
+        fields = {"Created_date": "2024-03-01 00:00", "Username": "ann", "User_location": "None", "Hashtags": "[]", "Text": text}
+        value = "\n".join(f"{k}:{v}" for k, v in fields.items()) + "\n\n" if kv else json.dumps(fields | ({"x": extra} if extra else {}), indent=1)
+        return None, value.encode(), "posts_search", 0, minute, START + dt.timedelta(minutes=minute), 0
+
+    messages = [
+        message("one", 4), message("one", 64), message("two", 6, kv=True), message("three", 68), message("four", 9, extra="y"),
+        (None, None, "posts_search", 0, 99, START, 0), message("five", 301),
+    ]
+    work = os.path.join(scratch, "work")
+    for part in (slice(0, 3), slice(3, None)):
+        land(spark, scratch, "search_results", results[part], schema)
+        land(spark, scratch, "published_records", messages[part], ENVELOPE_SCHEMA)
+        delays = table_jobs.publishing_delay(spark, scratch, work=work)
+    minutes = {r["fetch_id"]: r["delay_ms"] and r["delay_ms"] // 60_000 for r in delays.collect()}
+    assert minutes == {1: 4, 2: 59, 3: 0, 4: None, 5: None, 6: 1}
+
+
+def test_every_record_is_printed_whole(spark, scratch, capsys):
+    values = [b'{"Text": "' + b"long " * 100 + b'"}', b"junk", None]
+    rows = [(None, v, "posts", 0, i, START, 0) for i, v in enumerate(values)] * 2
+    land(spark, scratch, "topic_records", rows, ENVELOPE_SCHEMA)
+    assert stream_jobs.sink_console(spark, scratch).count() == 6
+    printed = capsys.readouterr().out
+    assert printed.count("long " * 100) == 2 and printed.count("record_time=") == 6
