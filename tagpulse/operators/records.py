@@ -244,7 +244,26 @@ _ENTITIES = "`'hashtags` array<struct<`'text`: string>>"
 _DELETE = "`'status` struct<`'id`: string>"
 
 
-def decode_raw_posts(lines: DataFrame, keep: Sequence[str] = ("line_id", "value")) -> DataFrame:
+# The member of a raw post that each decoded column comes from.
+_RAW_COLUMNS = {
+    "id": "id",
+    "created_at": "created_at",
+    "text": "text",
+    "screen_name": "user",
+    "location": "user",
+    "user_lang": "user",
+    "hashtags": "entities",
+    "lang": "lang",
+    "delete": "delete",
+    "limit": "limit",
+    "deleted_id": "delete",
+    "integer_id": "id",
+}
+
+
+def decode_raw_posts(
+    lines: DataFrame, keep: Sequence[str] = ("line_id", "value"), columns: Sequence[str] = tuple(_RAW_COLUMNS)
+) -> DataFrame:
     """Parse raw post lines (``value``) into columns, one row per line.
 
     A line is judged by the JSON object it starts with; text after that object is ignored.  Blank,
@@ -254,36 +273,37 @@ def decode_raw_posts(lines: DataFrame, keep: Sequence[str] = ("line_id", "value"
     ``text``, ``user_lang``, ``delete`` and ``limit`` are marked members, null only when absent; read
     them with ``member_string``, ``member_text`` and ``member_is_null``.  ``id`` and ``deleted_id`` are
     integers (``integer_id`` only when sent as one), ``created_at`` is a string, ``hashtags`` lists ``entities.hashtags[].text``
-    in order, with null for a tag that is no string.
+    in order, with null for a tag that is no string.  Only the members behind ``columns`` are converted.
     """
-    names = [*(f"'{name}" for name in RAW_POST_MEMBERS), CORRUPT_FIELD]
+    wanted = [name for name in RAW_POST_MEMBERS if name in {_RAW_COLUMNS[c] for c in columns}]
+    names = [*(f"'{name}" for name in wanted), CORRUPT_FIELD]
     top = T.StructType([T.StructField(name, T.StringType()) for name in names])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}
     parsed = parse_once(lines, F.from_json(mark_kinds(F.col("value")), top, options), keep)
     post = F.col("_parsed")
     ok = F.coalesce(post.isNotNull() & post.getField(CORRUPT_FIELD).isNull(), F.lit(False))
-    members = {name: F.when(ok, post.getField(f"'{name}")) for name in RAW_POST_MEMBERS}
+    members = {name: F.when(ok, post.getField(f"'{name}")) for name in wanted}
+    inner = {
+        "user": lambda user: F.from_json(user, _USER).alias("author"),
+        "entities": lambda entities: F.from_json(entities, _ENTITIES).getField("'hashtags").getField("'text").alias("tags"),
+        "delete": lambda notice: F.from_json(notice, _DELETE).getField("'status").getField("'id").alias("deleted"),
+    }
     nested = F.struct(
         (~ok).alias("corrupt"),
         *[member.alias(name) for name, member in members.items()],
-        F.from_json(members["user"], _USER).alias("author"),
-        F.from_json(members["entities"], _ENTITIES).getField("'hashtags").getField("'text").alias("tags"),
-        F.from_json(members["delete"], _DELETE).getField("'status").getField("'id").alias("deleted"),
+        *[parse(members[name]) for name, parse in inner.items() if name in members],
     )
     row = parse_once(parsed, nested, keep, "_post").select(*keep, "_post.*")
-    return row.select(
-        *keep,
-        member_text(F.col("id")).try_cast("long").alias("id"),
-        member_string(F.col("created_at")).alias("created_at"),
-        "text",
-        member_text(F.col("author").getField("'screen_name")).alias("screen_name"),
-        member_text(F.col("author").getField("'location")).alias("location"),
-        F.col("author").getField("'lang").alias("user_lang"),
-        F.transform("tags", member_string).alias("hashtags"),
-        member_text(F.col("lang")).alias("lang"),
-        "delete",
-        "limit",
-        member_text(F.col("deleted")).try_cast("long").alias("deleted_id"),
-        F.when(F.col("id").rlike(r"^=-?\d+\z"), F.substr("id", F.lit(2)).try_cast("long")).alias("integer_id"),
-        "corrupt",
-    )
+    decoded = {
+        "id": lambda: member_text(F.col("id")).try_cast("long"),
+        "created_at": lambda: member_string(F.col("created_at")),
+        "screen_name": lambda: member_text(F.col("author").getField("'screen_name")),
+        "location": lambda: member_text(F.col("author").getField("'location")),
+        "user_lang": lambda: F.col("author").getField("'lang"),
+        "hashtags": lambda: F.transform("tags", member_string),
+        "lang": lambda: member_text(F.col("lang")),
+        "deleted_id": lambda: member_text(F.col("deleted")).try_cast("long"),
+        "integer_id": lambda: F.when(F.col("id").rlike(r"^=-?\d+\z"), F.substr("id", F.lit(2)).try_cast("long")),
+    }
+    outputs = [(decoded[c]() if c in decoded else F.col(c)).alias(c) for c in _RAW_COLUMNS if c in columns]
+    return row.select(*keep, *outputs, "corrupt")

@@ -56,7 +56,7 @@ def merge_posts(changes: DataFrame) -> DataFrame:
 
 def tag_uses(lines: DataFrame) -> DataFrame:
     """``tag``, ``id`` and ``at`` for each tag that a post with a readable creation time carries, in lower case."""
-    posts = decode_raw_posts(lines, keep=()).select("integer_id", parse_created_at(F.col("created_at")).alias("at"), "hashtags")
+    posts = decode_raw_posts(lines, keep=(), columns=("integer_id", "created_at", "hashtags")).select("integer_id", parse_created_at(F.col("created_at")).alias("at"), "hashtags")
     uses = posts.where("integer_id IS NOT NULL AND at IS NOT NULL").select(F.explode("hashtags").alias("tag"), F.col("integer_id").alias("id"), "at")
     return uses.select(F.lower("tag").alias("tag"), "id", "at").where("tag <> ''")
 
