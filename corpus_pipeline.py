@@ -8,6 +8,7 @@ costs no more than the stage it worked on.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents into the order of the source mix; ``turn`` and ``place`` keep it."""
-    return mixing.mix_sources(docs).orderBy("turn", "place").select(*docs.columns, "turn", "place")
+    own = [c for c in docs.columns if c.lower() not in ("turn", "place")]
+    return mixing.mix_sources(docs).orderBy("turn", "place").select(*own, "turn", "place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def source_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first three stages do to each source: documents rejected, found to be duplicates, and masked.
+
+    Every count comes with its share of the source's documents.  Documents without a source are a group of their own.
+    """
+    root = work_dir(spark, "source-report")
+    docs = read_table(spark, sf_dir, "documents")
+
+    def counted(df: DataFrame, sign: dict[str, int]) -> DataFrame:
+        counts = df.groupBy("source").agg(F.count("*").alias("n"))
+        names = ("n_documents", "n_rejected", "n_duplicates", "n_masked")
+        return counts.select("source", *[(F.col("n") * sign.get(name, 0)).alias(name) for name in names])
+
+    parts = [counted(docs, {"n_documents": 1, "n_rejected": 1})]
+    for (name, stage), sign in zip(STAGES[:2], ({"n_rejected": -1, "n_duplicates": 1}, {"n_duplicates": -1}), strict=True):
+        path = os.path.join(root, name)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        parts.append(counted(docs, sign))
+    parts.append(counted(secret_scan.scan_secrets(docs).where(F.size("secrets") > 0), {"n_masked": 1}))
+    rows = reduce(DataFrame.unionByName, parts)
+    kinds = ("rejected", "duplicates", "masked")
+    totals = rows.groupBy("source").agg(*[F.sum(c).alias(c) for c in ("n_documents", *[f"n_{kind}" for kind in kinds])])
+    return totals.select("*", *[(F.col(f"n_{kind}") / F.col("n_documents")).alias(f"share_{kind}") for kind in kinds])
