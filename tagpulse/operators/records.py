@@ -259,10 +259,11 @@ _RAW_COLUMNS = {
     "deleted_id": "delete",
     "integer_id": "id",
 }
+RAW_COLUMNS = tuple(c for c in _RAW_COLUMNS if c != "integer_id")
 
 
 def decode_raw_posts(
-    lines: DataFrame, keep: Sequence[str] = ("line_id", "value"), columns: Sequence[str] = tuple(_RAW_COLUMNS)
+    lines: DataFrame, keep: Sequence[str] = ("line_id", "value"), columns: Sequence[str] = RAW_COLUMNS
 ) -> DataFrame:
     """Parse raw post lines (``value``) into columns, one row per line.
 
@@ -272,7 +273,7 @@ def decode_raw_posts(
 
     ``text``, ``user_lang``, ``delete`` and ``limit`` are marked members, null only when absent; read
     them with ``member_string``, ``member_text`` and ``member_is_null``.  ``id`` and ``deleted_id`` are
-    integers (``integer_id`` only when sent as one), ``created_at`` is a string, ``hashtags`` lists ``entities.hashtags[].text``
+    integers (``integer_id``, given on request, only when sent as one), ``created_at`` is a string, ``hashtags`` lists ``entities.hashtags[].text``
     in order, with null for a tag that is no string.  Only the members behind ``columns`` are converted.
     """
     wanted = [name for name in RAW_POST_MEMBERS if name in {_RAW_COLUMNS[c] for c in columns}]

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.json import member_string
 from tagpulse.functions.time import parse_created_at
-from tagpulse.operators.records import ENVELOPE_KEYS, decode_raw_posts, flat_fields, kv_fields, parse_flat_json, parse_kv, parse_once
+from tagpulse.operators.records import (
+    ENVELOPE_KEYS,
+    RAW_COLUMNS,
+    decode_raw_posts,
+    flat_fields,
+    kv_fields,
+    parse_flat_json,
+    parse_kv,
+    parse_once,
+)
 from tagpulse.operators.validate import wire_format
 from tagpulse.schemas import FLAT_COLUMNS
 
@@ -25,7 +34,7 @@ def post_changes(lines: DataFrame) -> DataFrame:
     A delete notice names a post that is gone; any other object with an integer id, unless it is a limit
     notice, is a version of that post.  Other lines say nothing.
     """
-    rows = decode_raw_posts(lines, keep=("line_id", "landed_at"))
+    rows = decode_raw_posts(lines, keep=("line_id", "landed_at"), columns=(*RAW_COLUMNS, "integer_id"))
     post = F.struct(
         "landed_at",
         "line_id",
