@@ -100,7 +100,7 @@ def duplicate_groups(
     threshold: float = 0.8,
     bands: int = 40,
     rows: int = 8,
-    group_rows: int = 2000,
+    group_rows: int = 1000,
     group_words: int = 4_000_000,
 ) -> DataFrame:
     """``doc_id``, ``text_md5`` and ``group_id`` for every row of ``documents(doc_id, text)``.
@@ -198,35 +198,61 @@ def duplicate_groups(
     near = pairs.join(sides[0], "doc_id").join(sides[1], "leader").mapInArrow(promising, "doc_id long, leader long")
     links = verified(stored(near, "near"), "links")
 
-    # Then those that a bucket still holds in separate groups meet within the bucket's tasks.
-    # Crowded buckets are dealt out in pairs of parts.
-    def apart(groups: DataFrame) -> DataFrame:
+    # Then those that buckets still hold in separate groups meet within tasks.
+    def apart(groups: DataFrame, name: str) -> DataFrame:
+        """Documents beside others of their buckets that are in other components, one ``bucket`` per task's share.
+
+        Buckets with the same largest component hold much the same documents, so they are joined into
+        one block, where each document stands once, unless that would send more rows than the buckets
+        do.  Crowded blocks are dealt out in pairs of parts.
+        """
         placed = members.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
         placed = placed.where("doc_id <> leader").withColumn("component", F.coalesce("component", "doc_id"))
-        load = F.greatest(F.count("*") / group_rows, F.sum("n_shingles") / group_words)
-        parted = placed.groupBy("band", "key").agg(
-            F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(load).cast("int").alias("parts")
+        placed = stored(placed.drop("leader"), f"{name}-placed")
+        load = F.ceil(F.greatest(F.count("*") / group_rows, F.sum("n_shingles") / group_words)).cast("int")
+        shares = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("words"))
+        several = shares.groupBy("band", "key").agg(
+            F.max_by("component", F.struct("n", "component")).alias("largest"),
+            (F.sum("n") * F.ceil(F.greatest(F.sum("n") / group_rows, F.sum("words") / group_words))).alias("rows_apart"),
+            F.count("*").alias("components"),
         )
-        rest = placed.join(parted.where("x < y").select("band", "key", "parts"), ["band", "key"])
-        rest = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+        several = several.where("components > 1").drop("components")
+        once = placed.join(several.drop("rows_apart"), ["band", "key"]).groupBy("largest", "doc_id", "component", "n_shingles")
+        once = stored(once.agg(F.collect_list(F.struct("band", "key")).alias("met")), f"{name}-met")
+        joined = once.groupBy("largest").agg((F.count("*") * load).alias("rows_joined"))
+        joined = joined.join(several.groupBy("largest").agg(F.sum("rows_apart").alias("rows_apart")), "largest")
+        once = once.join(joined.select("largest", (F.col("rows_joined") <= F.col("rows_apart")).alias("is_joined")), "largest")
+        whole = F.array(F.struct(F.xxhash64("largest").alias("block"), F.col("met.band").alias("bands")))
+        single = F.transform("met", lambda m: F.struct(F.xxhash64(m["band"], m["key"]).alias("block"), F.array(m["band"]).alias("bands")))
+        rest = once.select("doc_id", "component", "n_shingles", F.inline(F.when(F.col("is_joined"), whole).otherwise(single)))
+        rest = stored(rest, f"{name}-blocks")
+        rest = rest.join(rest.groupBy("block").agg(load.alias("parts")), "block")
+        rest = rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).join(known, "doc_id")
         rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        rest = rest.withColumn("bucket", F.xxhash64("band", "key", F.least("part", "other"), F.greatest("part", "other")))
-        rest = rest.join(known, "doc_id").select("bucket", "band", "doc_id", "component", "signature")
+        rest = rest.withColumn("bucket", F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")))
+        rest = rest.select("bucket", "part", "bands", "doc_id", "component", "signature")
         return rest.repartition("bucket").sortWithinPartitions("bucket")
 
     def candidates(bucket: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """A row, rows of other components that may be similar, closest first, and which of those are in the largest component.
 
-        A pair comes up only in the first band that it shares.
+        A pair comes up only where the first band that it shares was dealt, and rows of one part only
+        where that part is alone.
         """
-        components, band = bucket["component"].to_numpy(), bucket["band"][0].as_py()
+        components, part = bucket["component"].to_numpy(), bucket["part"].to_numpy()
         registered, keys = unpacked(bucket["signature"])
+        dealt = np.zeros((bucket.num_rows, bands), bool)
+        for row, some in zip(dealt, bucket["bands"].to_pylist(), strict=True):
+            row[some] = True
         names, sizes = np.unique(components, return_counts=True)
         in_largest = components == names[sizes.argmax()]
+        across = part.min() != part.max()
         # Members of the largest component are already linked, so only the others look around.
         for i in np.flatnonzero(~in_largest).tolist():
-            others = np.flatnonzero((components != components[i]) & (in_largest | (np.arange(len(components)) < i)))
-            others = others[(keys[others] == keys[i]).argmax(1) == band]
+            met = (components != components[i]) & (in_largest | (np.arange(len(components)) < i))
+            others = np.flatnonzero(met & (part != part[i]) if across else met)
+            same = keys[others] == keys[i]
+            others = others[same.any(1) & dealt[i, same.argmax(1)]]
             shared = (registered[others] == registered[i]).mean(1)
             others = others[np.argsort(-shared, kind="stable")][: np.count_nonzero(shared >= least)]
             if len(others):
@@ -262,11 +288,11 @@ def duplicate_groups(
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(found).T], names=["a", "b"])
 
     # A document first meets only its closest there, which joins most of a large group at little cost.
-    near = apart(connected_components(links)).mapInArrow(closest, "doc_id long, leader long")
+    near = apart(connected_components(links), "near").mapInArrow(closest, "doc_id long, leader long")
     links = links.unionByName(verified(stored(near.distinct(), "closest"), "closest-links"))
     # Whatever is still apart is settled where it meets, so no pairs are written out.
-    schema = "bucket long, band int, doc_id long, component long"
-    rest = stored(apart(connected_components(links)).mapInArrow(with_candidates, schema), "remaining")
+    schema = "bucket long, part int, bands array<int>, doc_id long, component long"
+    rest = stored(apart(connected_components(links), "last").mapInArrow(with_candidates, schema), "remaining")
     # Texts are shuffled as they are, because like texts compress well beside each other.
     rest = rest.join(texts, "doc_id").join(known, "doc_id").repartition("bucket").sortWithinPartitions("bucket")
     rest = rest.withColumn("words", word_hashes(F.col("text"))).drop("text")
