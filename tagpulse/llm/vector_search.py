@@ -21,6 +21,7 @@ from tagpulse.llm.vectors import matrix, usable
 
 FOUND = "query_id long, vec_id long, score double, leaf int"
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("leaf", pa.int32())])
+_REACHED = pa.list_(pa.struct([("shelf", pa.int32()), ("visits", pa.list_(pa.int32()))]))
 
 
 def squared_distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -73,37 +74,54 @@ class Tree:
                 at[rows] = children[squared_distances(vectors[rows], self.centres[children]).argmin(1)]
         return at
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves best bin first: always open the nearest node seen so far."""
+    def visits(self, query: np.ndarray, most: int, sizes: dict[int, int] | None = None, least_rows: int = 0) -> list[int]:
+        """The first ``most`` leaves best bin first: always open the nearest node seen so far.
+
+        With the ``sizes`` of leaves it goes on until those visited hold ``least_rows``.
+        """
         near = ((self.centres - query) ** 2).sum(1).tolist()
-        queue, order = [(0.0, 0)], []
-        while queue and len(order) < most:
+        queue, order, held = [(0.0, 0)], [], 0
+        while queue and (len(order) < most or held < least_rows):
             _, node = heapq.heappop(queue)
             if not len(self.children[node]):
                 order.append(node)
+                held += sizes.get(node, 0) if sizes else 0
             for child in self.children[node].tolist():
                 heapq.heappush(queue, (near[child], child))
         return order
 
 
-def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` nearest of ``vectors`` to each query but itself, ties to the smaller id.
+def nearest(
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    leaves: np.ndarray,
+    k: int,
+    visits: list[list[int]] | None = None,
+) -> pa.RecordBatch:
+    """The ``k`` nearest of ``vectors`` to each query but rows of its own id, ties to the smaller id.
 
-    Distances by matrix product pick the candidates, with a margin for rounding; those kept are
-    measured again directly.
+    With ``visits``, each query sees the rows of its own leaves only.  Distances by matrix product pick
+    the candidates, with a margin for rounding; those kept are measured again directly.
     """
     found = []
     for at in range(0, len(queries), 512):
         some = queries[at : at + 512]
         rough = squared_distances(some, vectors)
         rough[query_ids[at : at + 512, None] == ids[None, :]] = np.inf
+        if visits is not None:
+            visited = np.zeros((len(some), leaves.max() + 1), bool)
+            for row, own in zip(visited, visits[at : at + 512], strict=True):
+                row[[leaf for leaf in own if leaf < len(row)]] = True
+            rough[~visited[:, leaves]] = np.inf
         if len(ids) > k:
             margin = 1e-9 * ((some**2).sum(1) + (vectors**2).sum(1).max())
             limit = np.partition(rough, k - 1, axis=1)[:, k - 1] + margin
         else:
             limit = np.full(len(some), np.finfo(float).max)
         for i, query in enumerate(some):
-            close = np.flatnonzero(rough[i] <= limit[i])
+            close = np.flatnonzero((rough[i] <= limit[i]) & (rough[i] < np.inf))
             score = np.sqrt(((vectors[close] - query) ** 2).sum(1))
             best = np.lexsort((ids[close], score))[:k]
             found.append((np.full(len(best), query_ids[at + i]), ids[close[best]], score[best], leaves[close[best]]))
@@ -120,7 +138,7 @@ def search(
     vectors: DataFrame,
     is_query: Column,
     k: int = 10,
-    recall: float = 0.97,
+    recall: float = 0.95,
     sample_rows: int = 20_000,
     calibration_rows: int = 200,
     block_rows: int = 8192,
@@ -130,9 +148,11 @@ def search(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the distance.  Only the tree
     is fitted on a sample, of at most ``sample_rows`` vectors; every row is indexed.  Visits are
     widened until ``calibration_rows`` sample vectors find the share ``recall`` of their true
-    neighbours.  Vectors that are null, zero, of an unusual length, or hold null or non-finite
-    components take no part, nor do rows without an id.  With fewer than ``k`` other rows all are
-    returned, and an empty table gives none.
+    neighbours, and for each query until they hold ``k`` other rows.  Vectors that are null, zero, of an
+    unusual length, or hold null or non-finite components take no part, nor do rows without an id.
+    With fewer than ``k`` other rows all are returned, and an empty table gives none.  An id that several
+    rows share is one query, by the smallest of their vectors, and none of them is its own neighbour; for
+    other queries each counts.
     """
     spark = vectors.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
@@ -161,30 +181,50 @@ def search(
     needed = sorted(orders[row.query_id][row.leaf] for row in truth)
     visits = needed[min(int(np.ceil(recall * len(needed))), len(needed)) - 1] if needed else 1
 
+    # Neighbouring leaves share a shelf of up to block_rows rows, which one task searches; a larger leaf
+    # has a shelf of its own, dealt out in blocks.  One row per leaf comes back here.
+    sizes = {row.leaf: row["count"] for row in index.groupBy("leaf").count().collect()}
+    shelf_of, filled = {}, [0]
+    for leaf in sorted(sizes):
+        if filled[-1] and filled[-1] + sizes[leaf] > block_rows:
+            filled.append(0)
+        shelf_of[leaf] = len(filled) - 1
+        filled[-1] += sizes[leaf]
+    shelves = F.create_map(*[F.lit(x) for pair in shelf_of.items() for x in pair])
+    blocks = F.array(*[F.lit(-(-n // block_rows)) for n in filled])
+
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders = [tree.visits(q, visits) for q in matrix(batch.column("embedding"))]
+            own = batch.column("own_rows").to_pylist()
+            orders = [tree.visits(q, visits, sizes, k + n) for q, n in zip(matrix(batch.column("embedding")), own, strict=True)]
+            reached = []
+            for order in orders:
+                leaves = {}
+                for leaf in order:
+                    if leaf in shelf_of:
+                        leaves.setdefault(shelf_of[leaf], []).append(leaf)
+                reached.append([{"shelf": shelf, "visits": some} for shelf, some in leaves.items()])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), batch.column("embedding"), pa.array(orders, pa.list_(pa.int32()))],
-                names=["query_id", "embedding", "leaf"],
+                [batch.column("query_id"), batch.column("embedding"), pa.array(reached, _REACHED)],
+                names=["query_id", "embedding", "reached"],
             )
 
-    # A crowded leaf is dealt out in blocks, each met by the leaf's queries; one row per leaf comes back here.
-    sizes = {r.leaf: r for r in index.groupBy("leaf").agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).collect()}
-    blocks = F.create_map(*[F.lit(x) for leaf, r in sizes.items() for x in (leaf, -(-r.n // block_rows))])
-    queries = index.where("is_query").mapInArrow(visited, "query_id long, embedding array<float>, leaf array<int>")
-    queries = queries.withColumn("leaf", F.explode("leaf")).where(F.col("leaf").isin(list(sizes)))
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), (blocks[F.col("leaf")] - 1).cast("int"))))
-    dealt = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("leaf")]).cast("int"))
+    asked = rows.where("is_query").groupBy(F.col("vec_id").alias("query_id"))
+    asked = asked.agg(F.min("embedding").alias("embedding"), F.count("*").alias("own_rows"))
+    queries = asked.mapInArrow(visited, "query_id long, embedding array<float>, reached array<struct<shelf: int, visits: array<int>>>")
+    queries = queries.select("query_id", "embedding", F.inline("reached"))
+    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("shelf")] - 1)))
+    dealt = index.withColumn("shelf", shelves[F.col("leaf")])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), blocks[F.col("shelf")]).cast("int"))
 
     def compared(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return _FOUND.empty_table()
         candidates, leaves = matrix(left["embedding"]), left["leaf"].to_numpy()
-        return pa.Table.from_batches(
-            [nearest(right["query_id"].to_numpy(), matrix(right["embedding"]), left["vec_id"].to_numpy(), candidates, leaves, k)]
-        )
+        query_ids, visits = right["query_id"].to_numpy(), right["visits"].to_pylist()
+        found = nearest(query_ids, matrix(right["embedding"]), left["vec_id"].to_numpy(), candidates, leaves, k, visits)
+        return pa.Table.from_batches([found])
 
-    key = ("leaf", "block")
+    key = ("shelf", "block")
     found = dealt.groupBy(*key).cogroup(queries.groupBy(*key)).applyInArrow(compared, FOUND)
     return _best(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -36,6 +36,24 @@ def test_search_finds_the_nearest(spark):
     assert vector_search.search(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_with_repeated_ids_and_sparse_leaves(spark):
+    """Rows that share an id are one query and never its neighbours; far-off vectors still get ``k`` rows."""
+    rng = np.random.default_rng(2)
+    base = rng.standard_normal((400, 8)).astype(np.float32)
+    base[::40] += 50 * rng.standard_normal((10, 8)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(base)] + [(0, base[0].tolist()), (0, base[0].tolist()), (40, base[41].tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for block_rows in (8192, 30):
+        found = {}
+        for r in vector_search.search(df, F.col("vec_id") % 40 == 0, recall=0.01, block_rows=block_rows).collect():
+            found.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+        assert set(found) == set(range(0, 400, 40))
+        assert all(sorted(rank for rank, _ in got) == list(range(1, 11)) for got in found.values())
+        assert all(query not in {v for _, v in got} for query, got in found.items())
+    few = vector_search.search(df.where("vec_id < 5"), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert sorted(r.vec_id for r in few) == [1, 2, 3, 4]
+
+
 def test_links_between_vectors(spark):
     base, df = vectors(spark)
     units = base / np.linalg.norm(base.astype(float), axis=1)[:, None]
