@@ -142,7 +142,11 @@ def piece_alignments(byte_level: str, sentence_piece: str) -> PieceAlignments:
     return PieceAlignments(byte_level, sentence_piece)
 
 
-_DOCUMENT = "doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string, pairs: array<int>, uses: array<int>"
+_DOCUMENT = {
+    **dict.fromkeys(("doc_id", "n_a", "n_b", "n_groups", "n_links"), pa.int64()),
+    "groups_sha256": pa.string(),
+    **dict.fromkeys(("pairs", "uses"), pa.list_(pa.int32())),
+}
 
 
 def align_documents(documents: DataFrame, byte_level: str, sentence_piece: str, block_links: int = 1_000_000) -> DataFrame:
@@ -157,26 +161,27 @@ def align_documents(documents: DataFrame, byte_level: str, sentence_piece: str,
     """
     spark = documents.sparkSession
     root = work_dir(spark, "alignment")
+    fields = pa.schema({"block": pa.int64(), "place": pa.int32(), "pair": pa.int64(), "n": pa.int64(), **_DOCUMENT})
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(root, name)
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    def block(rows: list[tuple], links: list[np.ndarray]) -> pa.RecordBatch:
+    def block(rows: list[tuple], links: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """A row for each distinct pair of the block, then one for each document, so that no row grows with the block."""
         pairs, place, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
         documents, start = [], 0
         for row, own in zip(rows, links, strict=True):
             used, uses = np.unique(place[start : start + len(own)], return_counts=True)
             documents.append((*row, used.astype(np.int32), uses.astype(np.int32)))
             start += len(own)
-        names = [field.split(":")[0] for field in _DOCUMENT.split(", ")]
-        kinds = [*[pa.int64()] * 5, pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
-        fields = [pa.array(c, k) for c, k in zip(zip(*documents, strict=True), kinds, strict=True)]
-        rows = pa.StructArray.from_arrays(fields, names=names)
-        columns = [pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays([0, len(rows)], rows)]
-        columns += [pa.ListArray.from_arrays([0, len(c)], pa.array(c, pa.int64())) for c in (pairs, counts)]
-        return pa.RecordBatch.from_arrays(columns, names=["block", "documents", "pairs", "counts"])
+        name = uuid.uuid4().int >> 65
+        listed = {"place": np.arange(len(pairs), dtype=np.int32), "pair": pairs, "n": counts}
+        for columns in (listed, dict(zip(_DOCUMENT, zip(*documents, strict=True), strict=True))):
+            size = len(next(iter(columns.values())))
+            columns["block"] = np.full(size, name)
+            yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in fields], schema=fields)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_alignments(byte_level, sentence_piece)
@@ -189,37 +194,50 @@ def align_documents(documents: DataFrame, byte_level: str, sentence_piece: str,
                 links.append(np.frombuffer(linked, np.int64))
                 size += len(links[-1]) + 1
                 if size >= block_links:
-                    yield block(rows, links)
+                    yield from block(rows, links)
                     rows, links, size = [], [], 0
         if rows:
-            yield block(rows, links)
+            yield from block(rows, links)
 
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = f"block string, documents array<struct<{_DOCUMENT}>>, pairs array<bigint>, counts array<bigint>"
+    counts = "n_a long, n_b long, n_groups long, n_links long"
+    schema = f"block long, place int, pair long, n long, doc_id long, {counts}, groups_sha256 string, pairs array<int>, uses array<int>"
     blocks = stored(docs.mapInArrow(aligned, schema), "blocks")
 
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "p"))
-    listed = listed.select("block", "place", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n"))
+    listed = blocks.where("place IS NOT NULL").select("block", "place", "pair", "n")
     totals = stored(listed.groupBy("pair").agg(F.sum("n").alias("n")), "totals")
     second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     totals = totals.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(second)))
-    known = listed.select("block", "place", "pair").join(totals, "pair")
-    known = known.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("known"))
+    known = listed.drop("n").join(totals, "pair").drop("pair")
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, values = None, [], []
         for batch in batches:
-            for documents, known in zip(batch.column("documents"), batch.column("known"), strict=True):
-                rows = documents.values
-                n, best = (known.values.field(c).to_numpy(zero_copy_only=False) if known.is_valid else np.empty(0, int) for c in ("n", "best"))
-                pairs, uses = rows.field("pairs"), rows.field("uses").flatten().to_numpy()
+            blocks = batch.column("block").to_numpy()
+            cuts = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1], [True]))) if len(blocks) else []
+            for start, stop in pairwise(cuts):
+                if blocks[start] != block:
+                    block, held, values = blocks[start], [], []
+                part = batch.slice(start, stop - start)
+                # The pairs of a block come first, in order of their places.
+                n_pairs = len(part) - part.column("place").null_count
+                if n_pairs:
+                    held.append([part.column(c).slice(0, n_pairs).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("best", "n")])
+                rows = part.slice(n_pairs)
+                if not len(rows):
+                    continue
+                if not values:
+                    values = [np.concatenate(v) for v in zip(*held, strict=True)] or [np.empty(0, np.int64)] * 2
+                pairs, uses = rows.column("pairs"), rows.column("uses").flatten().to_numpy()
                 ends = pairs.offsets.to_numpy() - pairs.offsets[0].as_py()
                 pairs = pairs.flatten().to_numpy()
-                sums = [np.concatenate(([0], np.cumsum(uses * values[pairs]))) for values in (best, n)]
+                sums = [np.concatenate(([0], np.cumsum(uses * v[pairs]))) for v in values]
                 n_best, count_sum = (pa.array((s[ends[1:]] - s[ends[:-1]]).astype(np.int64)) for s in sums)
-                own = [rows.field(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
+                own = [rows.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
                 names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-                yield pa.RecordBatch.from_arrays([*own, n_best, count_sum, rows.field("groups_sha256")], names=names)
+                yield pa.RecordBatch.from_arrays([*own, n_best, count_sum, rows.column("groups_sha256")], names=names)
 
-    counts = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    joined = blocks.select("block", "documents").join(known, "block", "left").select("documents", "known")
-    return joined.mapInArrow(summed, f"doc_id long, {counts}, groups_sha256 string")
+    aligned_rows = blocks.where("place IS NULL").select("block", "place", *_DOCUMENT)
+    joined = aligned_rows.unionByName(known, allowMissingColumns=True).repartition("block")
+    joined = joined.sortWithinPartitions("block", F.col("place").asc_nulls_last())
+    return joined.mapInArrow(summed, f"doc_id long, {counts}, n_best long, count_sum long, groups_sha256 string")

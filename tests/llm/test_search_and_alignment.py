@@ -138,3 +138,13 @@ def test_tokens_align_like_whole_texts(spark):
             n_groups = groups.count(";") + 1 if groups else 0
             assert tuple(r)[1:] == (n_a, n_b, n_groups, len(links), n_best, sum(uses[link] for link in links), digest)
     assert alignment.align_documents(documents(spark, texts).limit(0), *files).count() == 0
+
+
+def test_stored_alignments_have_a_row_per_document(spark, scratch, monkeypatch):
+    monkeypatch.setattr(alignment, "work_dir", lambda *_: scratch)
+    files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rng = random.Random(8)
+    texts = [sentence(rng, 30) for _ in range(50)]
+    assert alignment.align_documents(documents(spark, texts), *files).count() == 50
+    rows = spark.read.parquet(f"{scratch}/blocks").where("place IS NULL")
+    assert sorted(r["doc_id"] for r in rows.collect()) == list(range(50))
