@@ -14,11 +14,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.llm.columns import ROW, nest
+from tagpulse.llm.columns import nest, unnest
 from tagpulse.llm.components import connected_components
+from tagpulse.llm.listed_ids import possibly_listed, without_listed
 from tagpulse.llm.words import mixed, run_hashes, word_hashes
 from tagpulse.sources.tables import work_dir
 
@@ -144,13 +145,20 @@ def duplicate_groups(
     table = stored(hashed.mapInArrow(signed, "doc_id long, text_md5 string, bands array<long>, signature binary, n_shingles long"), "signatures")
     # One document stands for all with its text.
     classes = stored(table.groupBy("text_md5").agg(F.min("doc_id").alias("first")), "texts")
-    firsts = table.join(classes.select("text_md5", F.col("first").alias("doc_id")), ["text_md5", "doc_id"]).dropDuplicates(["text_md5"])
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        return rows.join(classes.select("text_md5", F.col("first").alias("doc_id")), ["text_md5", "doc_id"])
+
+    firsts = first_of_each(table.select("doc_id", "text_md5", "bands", "n_shingles")).dropDuplicates(["text_md5"])
     buckets = firsts.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    leaders = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
-    members = stored(buckets.join(leaders, ["band", "key"]), "buckets")
-    known = firsts.select("doc_id", "signature")
-    texts = docs.join(classes.select("text_md5", F.col("first").alias("doc_id")), ["text_md5", "doc_id"])
-    texts = texts.select("doc_id", "text").dropDuplicates(["doc_id"])
+    bucket = Window.partitionBy("band", "key")
+    buckets = buckets.withColumn("leader", F.min("doc_id").over(bucket)).withColumn("last", F.max("doc_id").over(bucket))
+    members = stored(buckets.where("leader < last").drop("last"), "buckets")
+    # Most documents meet no other, so their signatures and texts stay where they are.
+    known = first_of_each(possibly_listed(table, "doc_id", members.select("doc_id"))).dropDuplicates(["text_md5"])
+    known = stored(known.select("doc_id", "signature"), "known")
+    texts = first_of_each(possibly_listed(docs, "doc_id", members.select("doc_id")))
+    texts = stored(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "known-texts")
 
     def verified(near: DataFrame, name: str) -> DataFrame:
         """Of the stored ``near(doc_id, leader)``, the pairs whose texts are similar enough."""
@@ -312,7 +320,6 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows without an id and texts without words all stay.  An id names one document: its rows stay or go together.
     """
     groups = duplicate_groups(documents)
-    gone = groups.where("doc_id <> group_id").select(F.col("doc_id").alias("gone_id")).distinct()
+    gone = groups.where("doc_id <> group_id").select("doc_id").distinct()
     rows = nest(documents, own_id=documents["doc_id"].cast("long"))
-    left = rows.join(gone, rows["own_id"] == gone["gone_id"], "left_anti")
-    return left.select(*[F.col(ROW)[c].alias(c) for c in documents.columns])
+    return unnest(without_listed(rows, "own_id", gone), documents.columns)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.columns import ROW, nest, unnest
+from tagpulse.llm.listed_ids import without_listed
 from tagpulse.sources.tables import work_dir
 
 ORDER = 4
@@ -209,7 +210,6 @@ def score_quality(
 
 def drop_low_quality(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``documents(doc_id, text, lang, ...)`` without those that ``score_quality`` rejects; rows without an id stay."""
-    rejected = score_quality(documents, trusted_ids).where("NOT kept").select(F.col("doc_id").alias("rejected_id")).distinct()
+    rejected = score_quality(documents, trusted_ids).where("NOT kept").select("doc_id").distinct()
     rows = nest(documents, own_id=documents["doc_id"].cast("long"))
-    left = rows.join(rejected, rows["own_id"] == rejected["rejected_id"], "left_anti")
-    return unnest(left, documents.columns)
+    return unnest(without_listed(rows, "own_id", rejected), documents.columns)
