@@ -11,6 +11,7 @@ from tagpulse.operators.trends import rank_tags
 from tagpulse.plans.trending import trending_tags
 from tagpulse.schemas import FLAT_COLUMNS
 from tagpulse.sources.topic import landed_topic
+from tagpulse.streaming import delays
 
 
 def test_trending_plan_has_one_exchange_and_no_python(spark, data_dir):
@@ -90,3 +91,9 @@ def test_dedupe_memory_reads_only_live_batches_within_the_window(spark, scratch)
     assert folders == {"batch_id=2", "batch_id=3"}
     assert "GreaterThanOrEqual(timestamp" in seen._jdf.queryExecution().executedPlan().toString()
     assert sorted(r["offset"] for r in seen.collect()) == [2, 3]
+
+
+def test_messages_are_parsed_once_for_the_delay(spark, data_dir):
+    records = spark.read.parquet(os.path.join(data_dir, "sf0.001", "published_records.parquet"))
+    plan = delays.message_keys(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 2
