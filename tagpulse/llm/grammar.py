@@ -35,33 +35,25 @@ BLOCK = T.StructType(
 )
 
 
-def _pair_counts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct neighbouring pairs, as left << 32 | right, and how often each occurs."""
-    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    pairs.sort()
-    first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
-    return pairs[first], np.diff(np.append(first, len(pairs)))
-
-
-def _separable(pairs: np.ndarray) -> np.ndarray:
-    """The pairs, most frequent first, whose occurrences cannot overlap those of an earlier one.
+def _separable(left: np.ndarray, right: np.ndarray) -> list[int]:
+    """Which of the pairs, most frequent first, cannot overlap an occurrence of an earlier one.
 
     Two occurrences overlap only when a symbol ends one pair and starts another.
     """
     lefts: set[int] = set()
     rights: set[int] = set()
     chosen = []
-    for pair in pairs.tolist():
-        left, right = pair >> 32, pair & 0xFFFFFFFF
-        if left == right:
-            free = left not in lefts and left not in rights
-        else:
-            free = left not in rights and right not in lefts
-        if free:
-            lefts.add(left)
-            rights.add(right)
-            chosen.append(pair)
-    return np.array(chosen, dtype=np.uint64)
+    for i, (a, b) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
+        if a not in rights and b not in lefts and (a != b or a not in lefts and a not in rights):
+            lefts.add(a)
+            rights.add(b)
+            chosen.append(i)
+    return chosen
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def compress(ids: np.ndarray, min_count: int = 16, rounds: int = 12, batch: int = 4096) -> dict[str, np.ndarray]:
@@ -69,37 +61,57 @@ def compress(ids: np.ndarray, min_count: int = 16, rounds: int = 12, batch: int
 
     Each round replaces up to ``batch`` of the most frequent pairs that cannot overlap.  The count
     of rounds bounds the work; what is left after the last stays as it is, so nothing is lost.
+
+    A replacement never makes two older symbols neighbours, so a pair that is too rare stays too
+    rare.  Each round therefore counts only at places whose pair was frequent before or is new.
     """
-    alphabet = np.unique(ids)
-    symbols = np.searchsorted(alphabet, ids).astype(np.uint32)
+    seen = np.zeros(int(ids.max(initial=0)) + 1, bool)
+    seen[ids] = True
+    alphabet = np.flatnonzero(seen)
+    symbols = (np.cumsum(seen, dtype=np.uint32) - np.uint32(1))[ids]
     lengths = np.ones(len(alphabet), np.int64)
     rules = np.empty(0, np.uint64)
+    countable = np.ones(len(symbols), bool)
     for _ in range(rounds):
-        if len(symbols) < 2:
+        # Pair and place share one 64-bit number, so that one sort groups the places by pair.
+        # With 50,000 token ids that holds for blocks of a billion ids; larger ones stay as they are.
+        wide, deep = len(lengths).bit_length(), len(symbols).bit_length()
+        if len(symbols) < 2 or 2 * wide + deep > 64:
             break
-        pairs, counts = _pair_counts(symbols)
+        at = np.flatnonzero(countable[:-1])
+        places = symbols[at].astype(np.uint64)
+        places <<= wide
+        places |= symbols[1:][at]
+        places <<= deep
+        places |= at.view(np.uint64)
+        places.sort()
+        pairs = places >> deep
+        first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))[: len(pairs)]
+        counts = np.diff(np.append(first, len(pairs)))
+        pairs = pairs[first]
+        places &= (1 << deep) - 1
+        places = places.view(np.int64)
         often = np.flatnonzero(counts >= min_count)
         if not len(often):
             break
         order = often[np.lexsort((pairs[often], -counts[often]))][:batch]
-        chosen = _separable(pairs[order])
-        new = len(lengths) + np.arange(len(chosen))
-        left, right = (chosen >> np.uint64(32)).astype(np.int64), (chosen & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        starts, ends = np.zeros(len(lengths), bool), np.zeros(len(lengths), bool)
-        starts[left], ends[right] = True, True
-        at = np.flatnonzero(starts[symbols[:-1]] & ends[symbols[1:]])
-        found = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        sorter = np.argsort(chosen)
-        where = np.minimum(np.searchsorted(chosen, found, sorter=sorter), len(chosen) - 1)
-        hit = chosen[sorter[where]] == found
-        at, rule = at[hit], sorter[where[hit]]
+        left, right = (pairs[order] >> wide).astype(np.int64), (pairs[order] & ((1 << wide) - 1)).astype(np.int64)
+        chosen = _separable(left, right)
+        order, left, right = order[chosen], left[chosen], right[chosen]
+        at, rule = places[_ranges(first[order], counts[order])], np.repeat(np.arange(len(order)), counts[order])
         # In a run such as "a a a a" the pairs overlap: keep every second one.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
         keep = (np.arange(len(at)) - run) % 2 == 0
         at, rule = at[keep], rule[keep]
-        symbols[at] = new[rule]
-        symbols = np.delete(symbols, at + 1)
-        rules = np.concatenate((rules, chosen))
+        countable[:] = False
+        countable[places[np.repeat(counts >= min_count, counts)]] = True
+        countable[at] = countable[at - 1] = True
+        symbols[at] = len(lengths) + rule
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        kept = np.flatnonzero(kept)
+        symbols, countable = symbols[kept], countable[kept]
+        rules = np.concatenate((rules, left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)))
         lengths = np.concatenate((lengths, lengths[left] + lengths[right]))
     positions = np.concatenate(([0], np.cumsum(lengths[symbols])))[:-1][::SAMPLE]
     return {
@@ -118,20 +130,26 @@ def expand(block: dict[str, np.ndarray], start: int = 0, stop: int | None = None
         return np.empty(0, "<u4")
     first = max(int(np.searchsorted(positions, start, "right")) - 1, 0)
     last = len(positions) if stop is None else int(np.searchsorted(positions, stop, "left"))
-    part, skipped = symbols[first * SAMPLE : max(last, first) * SAMPLE].astype(np.int64), start - int(positions[first])
+    part, skipped = symbols[first * SAMPLE : max(last, first) * SAMPLE], start - int(positions[first])
     terminals = len(block["alphabet"])
     rules = block["rules"].astype(np.uint64)
     left, right = (rules >> np.uint64(32)).astype(np.int64), (rules & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    while len(at := np.flatnonzero(part >= terminals)):
-        rule = part[at] - terminals
-        wide = np.ones(len(part), np.int64)
+    # Each symbol in use is expanded once; the part then copies the expansions.
+    used = np.zeros(len(lengths), bool)
+    used[part] = True
+    words = np.flatnonzero(used)
+    begins = np.zeros(len(lengths), np.int64)
+    begins[words] = np.cumsum(lengths[words]) - lengths[words]
+    while len(at := np.flatnonzero(words >= terminals)):
+        rule = words[at] - terminals
+        wide = np.ones(len(words), np.int64)
         wide[at] = 2
         to = np.cumsum(wide) - wide
-        out = np.empty(len(part) + len(at), np.int64)
-        out[to] = part
+        out = np.empty(len(words) + len(at), np.int64)
+        out[to] = words
         out[to[at]], out[to[at] + 1] = left[rule], right[rule]
-        part = out
-    ids = block["alphabet"][part]
+        words = out
+    ids = block["alphabet"][words][_ranges(begins[part], lengths[part])]
     return ids[skipped : None if stop is None else skipped + max(stop - start, 0)]
 
 

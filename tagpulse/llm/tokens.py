@@ -54,15 +54,18 @@ class WordIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if self.fast and "<|" not in piece and _PLAIN.fullmatch(piece):
+        # Most new pieces are lone ASCII words, which need no pattern and no respelling.
+        word = piece.isalpha()
+        if self.fast and (word and piece.isascii() or "<|" not in piece and _PLAIN.fullmatch(piece)):
             low = piece.lower()
-            parts = _PARTS.findall(low)
+            parts = () if word else _PARTS.findall(low)
             if len(parts) > 1:
                 value = b"".join([self[p] for p in parts])
             elif low != piece and low in self:
                 value = self[low]
             else:
-                value = array("I", [t.id for t in self.bpe(low.translate(self.spelling))]).tobytes()
+                spelled = low if low.isascii() else low.translate(self.spelling)
+                value = array("I", [t.id for t in self.bpe(spelled)]).tobytes()
         else:
             value = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) <= 64:
