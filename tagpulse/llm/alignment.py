@@ -13,11 +13,10 @@ import json
 import os
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,37 +29,33 @@ from tagpulse.sources.tables import work_dir
 
 # White space as the byte-level tokenizer's split pattern sees it.
 _BLANK = r"[^\S\x1c-\x1f]"
-_REST = rf"(?:[\S\x1c-\x1f]+|[^\S \n\x1c-\x1f]{_BLANK}*)*"
+_REST = rf"(?:[\S\x1c-\x1f]++|[^\S \n\x1c-\x1f]{_BLANK}*+)*+"
 # A blank or line end with the white space after it, then everything up to the next such start; a stop
 # right after a plain word starts a piece of its own.
-_PIECES = re.compile(rf"[ \n]{_BLANK}*[A-Za-z]+(?=[.,;:?!])|(?<=[A-Za-z])[.,;:?!]{_REST}|[ \n]{_BLANK}*{_REST}")
+_PIECES = re.compile(rf"[ \n]{_BLANK}*+(?:[A-Za-z]++(?:(?=[.,;:?!])|{_REST})|{_REST})|(?<=[A-Za-z])[.,;:?!]{_REST}")
+# Stands between pieces that are encoded together.  No piece holds it, as a line end after a letter starts a new one.
+_BETWEEN = "a\na"
 # The split pattern of byte-level vocabularies of this kind.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def align(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
-    """The groups between positions where a token of each side ends, as slices ``a1:a2`` and ``b1:b2``.
+def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token numbers of both sides whose bytes overlap, in order, and whether both tokens end together there.
 
-    Both lists hold the rising positions at which tokens end, and end at the same position.
+    Both arrays hold the rising positions at which tokens end, and end at the same position.
     """
-    upto_a = {end: i for i, end in enumerate(a_ends, 1)}
-    upto_b = {end: i for i, end in enumerate(b_ends, 1)}
-    cuts = [(0, 0), *((upto_a[end], upto_b[end]) for end in sorted(upto_a.keys() & upto_b.keys()))]
-    return [(a1, a2, b1, b2) for (a1, b1), (a2, b2) in pairwise(cuts)]
-
-
-def overlaps(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """The token numbers of both sides of one group whose bytes overlap."""
-    a = b = 0
-    links = [(0, 0)]
-    while a < len(a_ends) - 1 or b < len(b_ends) - 1:
-        # Inside a group no two tokens end together.
-        if a_ends[a] < b_ends[b]:
-            a += 1
-        else:
-            b += 1
-        links.append((a, b))
-    return links
+    sides = np.zeros(a_ends[-1] + 1, np.int8)
+    sides[a_ends] = 1
+    sides[b_ends] += 2
+    sides = sides[sides > 0]
+    a, b = sides & 1, sides >> 1
+    return np.cumsum(a, dtype=np.int64) - a, np.cumsum(b, dtype=np.int64) - b, sides == 3
+
+
+def _digits(n: int) -> np.ndarray:
+    """The decimal digits of the numbers below ``n`` as rows of bytes, with zero bytes after them."""
+    texts = np.arange(n).astype(f"S{len(str(n))}")
+    return texts.view(np.uint8).reshape(n, -1)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -87,53 +82,91 @@ class PieceAlignments(dict):
         special = {token["content"] for token in vocabulary["added_tokens"]}
         # Ids rise in the order of merging, so they serve as ranks.
         ranks = {bytes(map(letters.get, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
-        self.a = tiktoken.Encoding(byte_level, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.between = max(ranks.values()) + 1
+        self.a = tiktoken.Encoding(byte_level, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_BETWEEN: self.between})
+        self.a_bytes = [b""] * self.between
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
         ]
         if any("\n" in name or "▁" in name.lstrip("▁") or re.search("[A-Za-z][.,;:?!]", name) for name in names):
             raise ValueError("the second vocabulary has pieces that reach over the start of white space or a stop")
+        self.a_sizes, self.b_sizes = (np.array([len(token) for token in side]) for side in (self.a_bytes, self.b_bytes))
+        self.digits = _digits(max(len(self.a_bytes), len(self.b_bytes)))
 
     def add(self, pieces: list[str]) -> None:
-        """Align pieces that the table lacks."""
-        ids_a = map(self.a.encode_ordinary, pieces)
+        """Align pieces that the table lacks, all in one go."""
+        a = np.array(self.a.encode(_BETWEEN.join(pieces), allowed_special="all"), np.int64)
+        a_stops = np.append(np.flatnonzero(a == self.between), len(a)) - np.arange(len(pieces))
+        a = a[a != self.between]
         # After a line end, which never joins other characters, a piece is read as inside a text.
-        ids_b = self.b.encode(["\n" + piece for piece in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, ids_a, ids_b, strict=True):
-            self[piece] = self._aligned(piece.encode(), a, b[2:])
-
-    def _aligned(self, piece: bytes, a: list[int], b: list[int]) -> tuple[str, bytes, int, int, int] | None:
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == piece:
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, links = [], []
-        for a1, a2, b1, b2 in align(a_ends, b_ends):
-            if a2 - a1 == b2 - b1 == 1:
-                groups.append(f"{a[a1]}|{b[b1]}")
-                links.append((a[a1] << 32) + b[b1])
-            else:
-                groups.append(f"{','.join(map(str, a[a1:a2]))}|{','.join(map(str, b[b1:b2]))}")
-                links += [(a[a1 + i] << 32) + b[b1 + j] for i, j in overlaps(a_ends[a1:a2], b_ends[b1:b2])]
-        return ";".join(groups), array("q", links).tobytes(), len(a), len(b), len(groups)
-
-    def text(self, text: str | None) -> tuple[str, bytes, int, int, int]:
-        """The same over a whole text after one blank; nothing for null, empty and changed texts."""
-        pieces = _PIECES.findall(f" {text}") if text else []
+        ids_b = [ids[2:] for ids in self.b.encode(["\n" + piece for piece in pieces], num_threads=1)]
+        b = np.array([i for ids in ids_b for i in ids], np.int64)
+        b_stops = np.cumsum([len(ids) for ids in ids_b])
+
+        whole = "".join(pieces).encode()
+        if not all(b"".join([names[i] for i in ids.tolist()]) == whole for names, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            kept = []
+            for piece, a1, a2, ids in zip(pieces, [0, *a_stops], a_stops, ids_b, strict=False):
+                if b"".join([self.a_bytes[i] for i in a[a1:a2]]) == b"".join([self.b_bytes[i] for i in ids]) == piece.encode():
+                    kept.append(piece)
+                else:
+                    self[piece] = None
+            if kept:
+                self.add(kept)
+            return
+
+        link_a, link_b, cut = align(np.cumsum(self.a_sizes[a]) - 1, np.cumsum(self.b_sizes[b]) - 1)
+        links = ((a[link_a] << 32) + b[link_b]).tobytes()
+        last_a, last_b = link_a[cut], link_b[cut]
+        # Each group lists its ids of the first side, then those of the second.
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        at_a = np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)
+        at_b = np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)
+        listed = np.zeros((len(a) + len(b), self.digits.shape[1] + 1), np.uint8)
+        listed[at_a, :-1], listed[at_b, :-1] = self.digits[a], self.digits[b]
+        listed[:, -1] = ord(",")
+        listed[at_a[last_a], -1], listed[at_b[last_b], -1] = ord("|"), ord(";")
+        written = np.cumsum(np.count_nonzero(listed, axis=1))
+        groups = listed[listed > 0].tobytes().decode("ascii")
+
+        n_groups = np.searchsorted(last_a, a_stops)
+        stops = (written[a_stops + b_stops - 1], (a_stops + b_stops - n_groups) * 8, a_stops, b_stops, n_groups)
+        g1 = l1 = a1 = b1 = n1 = 0
+        for piece, g2, l2, a2, b2, n2 in zip(pieces, *(s.tolist() for s in stops), strict=True):
+            self[piece] = groups[g1 : g2 - 1], links[l1:l2], a2 - a1, b2 - b1, n2 - n1
+            g1, l1, a1, b1, n1 = g2, l2, a2, b2, n2
+
+    def texts(self, texts: list[str | None]) -> Iterator[tuple[str, bytes, int, int, int]]:
+        """The alignment of each whole text after one blank; nothing for null, empty and changed texts."""
+        texts = [_PIECES.findall(f" {text}") if text else [] for text in texts]
         if len(self) >= self.limit:
             self.clear()
-        if new := [piece for piece in set(pieces) if piece not in self]:
+        if new := list(set().union(*texts).difference(self)):
             self.add(new)
-        found = [self[piece] for piece in pieces]
+        for pieces in texts:
+            found = list(map(self.__getitem__, pieces))
+            if not found or None in found:
+                yield "", b"", 0, 0, 0
+            else:
+                groups, links, n_a, n_b, n_groups = zip(*found, strict=True)
+                yield ";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)
         for piece in new:
             if len(piece) > 64:  # rarely met again
                 del self[piece]
-        if not found or None in found:
-            return "", b"", 0, 0, 0
-        groups, links, n_a, n_b, n_groups = zip(*found, strict=True)
-        return ";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)
+
+    def portions(self, texts: pa.Array, characters: int = 1_000_000) -> Iterator[tuple[str, bytes, int, int, int]]:
+        """The same over any number of texts, about so many ``characters`` at a time: new pieces cost less together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text.as_py())
+            size += len(held[-1] or "")
+            if size >= characters:
+                yield from self.texts(held)
+                held, size = [], 0
+        yield from self.texts(held)
 
 
 @lru_cache(maxsize=2)
@@ -187,8 +220,7 @@ def align_documents(documents: DataFrame, byte_level: str, sentence_piece: str,
         table = piece_alignments(byte_level, sentence_piece)
         rows, links, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                groups, linked, n_a, n_b, n_groups = table.text(text.as_py())
+            for doc_id, (groups, linked, n_a, n_b, n_groups) in zip(batch.column("doc_id").to_pylist(), table.portions(batch.column("text")), strict=True):
                 digest = sha256(groups.encode()).hexdigest() if groups else ""
                 rows.append((doc_id, n_a, n_b, n_groups, len(linked) // 8, digest))
                 links.append(np.frombuffer(linked, np.int64))

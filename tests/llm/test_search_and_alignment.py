@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from hashlib import md5, sha256
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -148,3 +149,15 @@ def test_stored_alignments_have_a_row_per_document(spark, scratch, monkeypatch):
     assert alignment.align_documents(documents(spark, texts), *files).count() == 50
     rows = spark.read.parquet(f"{scratch}/blocks").where("place IS NULL")
     assert sorted(r["doc_id"] for r in rows.collect()) == list(range(50))
+
+
+def test_new_pieces_of_many_texts_are_encoded_together():
+    table = alignment.PieceAlignments(*[tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    rng = random.Random(9)
+    texts = [*ODD, "a\na\na", "▁q", *(sentence(rng, 30) for _ in range(100))]
+    alone = [next(table.portions(pa.array([text]))) for text in texts]
+    table.clear()
+    calls, encode = [], table.b.encode
+    table.b.encode = lambda pieces, **options: calls.append(len(pieces)) or encode(pieces, **options)
+    assert list(table.portions(pa.array(texts))) == alone
+    assert len(calls) == 2  # once more without the piece whose bytes change
